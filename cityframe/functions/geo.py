@@ -82,6 +82,27 @@ def usable_lonlat(lon: Column, lat: Column) -> Column:
             & (F.abs(lon) <= 180.0) & (F.abs(lat) <= 90.0))
 
 
+def polar(lon: Column, lat: Column, proj: LambertConic = NY_LONG_ISLAND_FTUS) -> tuple[Column, Column]:
+    """Cone coordinates (rho, theta) of a lon/lat point; null rho for unusable input."""
+    n, af, _ = proj.constants
+    e = proj.e
+    ok = usable_lonlat(lon, lat) & (F.abs(lat) < 90.0)
+    phi = F.radians(lat)
+    esin = F.lit(e) * F.sin(phi)
+    t = F.tan(F.lit(math.pi / 4) - phi / 2) / F.pow((F.lit(1.0) - esin) / (F.lit(1.0) + esin), F.lit(e / 2))
+    rho = F.lit(af) * F.pow(t, F.lit(n))
+    theta = F.lit(n) * F.radians(lon - F.lit(proj.lon0))
+    return F.when(ok, rho), theta
+
+
+def plane_xy(rho: Column, theta: Column, proj: LambertConic = NY_LONG_ISLAND_FTUS) -> tuple[Column, Column]:
+    """Projected (x, y) from cone coordinates."""
+    _, _, rho0 = proj.constants
+    x = (F.lit(proj.false_easting) + rho * F.sin(theta)) / F.lit(proj.unit)
+    y = (F.lit(proj.false_northing + rho0) - rho * F.cos(theta)) / F.lit(proj.unit)
+    return x, y
+
+
 def project(lon: Column, lat: Column, proj: LambertConic = NY_LONG_ISLAND_FTUS) -> tuple[Column, Column]:
     """Projected (x, y) columns of lon/lat columns; null for unusable input.
 

@@ -25,7 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityframe.functions.geo import NY_LONG_ISLAND_FTUS, LambertConic, project
+from cityframe.functions.geo import NY_LONG_ISLAND_FTUS, LambertConic, plane_xy, polar, project
+from cityframe.session import cut_lineage
 
 # Grid cell sizes: state-plane feet, and degrees for unprojected layers.
 FEET_CELL = 2500.0
@@ -37,28 +38,45 @@ BROADCAST_MAX_EDGES = 2_000_000
 
 
 def project_zones(zones: DataFrame, proj: LambertConic = NY_LONG_ISLAND_FTUS) -> DataFrame:
-    """Zone table with every vertex projected; a vertex that cannot be projected voids the geometry."""
-    def vertex(v: Column) -> Column:
-        x, y = project(v[0], v[1], proj)
-        return F.when(x.isNotNull(), F.array(x, y))
+    """Zone table with every vertex projected; a vertex that cannot be projected voids the geometry.
 
-    projected = F.transform("polygons", lambda part: F.transform(
-        part, lambda ring: F.transform(ring, vertex)))
-    ok = F.forall(projected, lambda part: F.forall(
-        part, lambda ring: F.forall(ring, lambda v: v.isNotNull())))
-    return zones.withColumn("polygons", F.when(ok, projected))
+    Vertices are mapped in two passes (cone coordinates, then plane
+    coordinates) so each transcendental function runs once per vertex.
+    """
+    def cone(v: Column) -> Column:
+        rho, theta = polar(v[0], v[1], proj)
+        return F.struct(rho.alias("rho"), theta.alias("theta"))
+
+    def plane(p: Column) -> Column:
+        x, y = plane_xy(p["rho"], p["theta"], proj)
+        return F.when(p["rho"].isNotNull(), F.array(x, y))
+
+    def each_vertex(polygons: Column, fn) -> Column:
+        return F.transform(polygons, lambda part: F.transform(part, lambda ring: F.transform(ring, fn)))
+
+    staged = zones.withColumn("polygons", each_vertex(F.col("polygons"), cone))
+    staged = staged.withColumn("polygons", each_vertex(F.col("polygons"), plane))
+    ok = F.forall("polygons", lambda part: F.forall(part, lambda ring: F.forall(ring, lambda v: v.isNotNull())))
+    return staged.withColumn("polygons", F.when(ok, F.col("polygons")))
+
+
+def _ring_edges(ring: Column) -> Column:
+    """Edges (x1, y1, x2, y2) between consecutive vertices of a closed ring."""
+    return F.transform(F.sequence(F.lit(1), F.size(ring) - 1), lambda i: F.struct(
+        ring[i - 1][0].alias("x1"), ring[i - 1][1].alias("y1"),
+        ring[i][0].alias("x2"), ring[i][1].alias("y2")))
+
+
+def _part_edges(polygons: Column) -> Column:
+    """Per polygon part, the edges of all its rings (outer ring and holes)."""
+    return F.transform(polygons, lambda part: F.flatten(F.transform(part, _ring_edges)))
 
 
 def zone_edges(zones: DataFrame) -> DataFrame:
     """One row per polygon edge: ``zone_id, part_no, x1, y1, x2, y2``."""
     parts = zones.where(F.col("polygons").isNotNull()).select(
-        "zone_id", F.posexplode("polygons").alias("part_no", "rings"))
-    rings = parts.select("zone_id", "part_no", F.explode("rings").alias("ring"))
-    ring = F.col("ring")
-    edges = F.transform(F.sequence(F.lit(1), F.size(ring) - 1), lambda i: F.struct(
-        ring[i - 1][0].alias("x1"), ring[i - 1][1].alias("y1"),
-        ring[i][0].alias("x2"), ring[i][1].alias("y2")))
-    return rings.select("zone_id", "part_no", F.explode(edges).alias("e")).select(
+        "zone_id", F.posexplode(_part_edges(F.col("polygons"))).alias("part_no", "edges"))
+    return parts.select("zone_id", "part_no", F.explode("edges").alias("e")).select(
         "zone_id", "part_no", "e.x1", "e.y1", "e.x2", "e.y2")
 
 
@@ -73,45 +91,48 @@ class ZoneIndex:
     def edge_copies(self) -> int:
         """Number of edges stored in the index (its size bound), measured once."""
         if self._edge_copies is None:
-            self._edge_copies = self._count_edges()
+            row = self.cells.select(F.sum(F.aggregate(
+                "candidates", F.lit(0).cast("bigint"),
+                lambda acc, c: acc + F.aggregate(c["parts"], F.lit(0).cast("bigint"),
+                                                 lambda a, p: a + F.size(p))))).first()
+            self._edge_copies = int(row[0] or 0)
         return self._edge_copies
 
-    def _count_edges(self) -> int:
-        row = self.cells.select(F.sum(F.aggregate(
-            "candidates", F.lit(0).cast("bigint"),
-            lambda acc, c: acc + F.aggregate(c["parts"], F.lit(0).cast("bigint"),
-                                             lambda a, p: a + F.size(p))))).first()
-        return int(row[0] or 0)
-
 
 def build_zone_index(zones: DataFrame, cell_size: float) -> ZoneIndex:
-    """Grid-cell index of a zone table (``zone_id``, ``polygons`` in the target plane)."""
+    """Grid-cell index of a zone table (``zone_id``, ``polygons`` in the target plane).
+
+    Each zone row expands to the cells of its bounding box and keeps, per cell,
+    the edges of each part whose y-range overlaps the cell's row and which
+    reach the cell's left side; one shuffle then gathers the zones of each
+    cell, sorted by ``zone_id``.  The result is small reference data and is
+    materialised in the checkpoint folder so every join reuses one copy.
+    """
     s = F.lit(float(cell_size))
-    edges = zone_edges(zones).withColumns({
-        "ex_max": F.greatest("x1", "x2"),
-        "band_lo": F.floor(F.least("y1", "y2") / s),
-        "band_hi": F.floor(F.greatest("y1", "y2") / s),
-    })
-    boxes = edges.groupBy("zone_id").agg(
-        F.floor(F.min(F.least("x1", "x2")) / s).alias("cx_lo"),
-        F.floor(F.max("ex_max") / s).alias("cx_hi"))
-    # Edges listed under every row of cells (band) their y-range overlaps.
-    banded = edges.select(
-        "zone_id", "part_no", "x1", "y1", "x2", "y2", "ex_max",
-        F.explode(F.sequence("band_lo", "band_hi")).alias("cell_y"))
-    # Each band of a zone spans the zone's columns of cells.
-    band_cells = banded.select("zone_id", "cell_y").distinct().join(boxes, "zone_id").select(
-        "zone_id", "cell_y", F.explode(F.sequence("cx_lo", "cx_hi")).alias("cell_x"))
-    # Keep the edges that reach the cell's left side or further right.
-    kept = band_cells.join(banded, ["zone_id", "cell_y"]).where(
-        F.col("ex_max") >= F.col("cell_x") * s)
-    per_part = kept.groupBy("cell_x", "cell_y", "zone_id", "part_no").agg(
-        F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
-    per_zone = per_part.groupBy("cell_x", "cell_y", "zone_id").agg(
-        F.collect_list("edges").alias("parts"))
-    cells = per_zone.groupBy("cell_x", "cell_y").agg(
+    per_zone = zones.where(F.col("polygons").isNotNull()).select(
+        "zone_id", _part_edges(F.col("polygons")).alias("parts"))
+    all_edges = F.flatten("parts")
+    per_zone = per_zone.select(
+        "zone_id", "parts",
+        F.floor(F.array_min(F.transform(all_edges, lambda e: F.least(e["x1"], e["x2"]))) / s).alias("cx_lo"),
+        F.floor(F.array_max(F.transform(all_edges, lambda e: F.greatest(e["x1"], e["x2"]))) / s).alias("cx_hi"),
+        F.floor(F.array_min(F.transform(all_edges, lambda e: F.least(e["y1"], e["y2"]))) / s).alias("cy_lo"),
+        F.floor(F.array_max(F.transform(all_edges, lambda e: F.greatest(e["y1"], e["y2"]))) / s).alias("cy_hi"))
+    rows = per_zone.select("zone_id", "parts", "cx_lo", "cx_hi",
+                           F.explode(F.sequence("cy_lo", "cy_hi")).alias("cell_y"))
+    # Edges a ray cast towards +x from this row of cells can meet.
+    band_lo, band_hi = F.col("cell_y") * s, (F.col("cell_y") + 1) * s
+    rows = rows.select("zone_id", "cell_y", "cx_lo", "cx_hi", F.transform("parts", lambda p: F.filter(
+        p, lambda e: (F.least(e["y1"], e["y2"]) < band_hi) & (F.greatest(e["y1"], e["y2"]) >= band_lo)
+    )).alias("parts"))
+    cells = rows.select("zone_id", "cell_y", "parts", F.explode(F.sequence("cx_lo", "cx_hi")).alias("cell_x"))
+    left = F.col("cell_x") * s
+    cells = cells.select("zone_id", "cell_x", "cell_y", F.transform("parts", lambda p: F.filter(
+        p, lambda e: F.greatest(e["x1"], e["x2"]) >= left)).alias("parts"))
+    cells = cells.where(F.exists("parts", lambda p: F.size(p) > 0))
+    grouped = cells.groupBy("cell_x", "cell_y").agg(
         F.sort_array(F.collect_list(F.struct("zone_id", "parts"))).alias("candidates"))
-    return ZoneIndex(cells=cells, cell_size=float(cell_size))
+    return ZoneIndex(cells=cut_lineage(grouped), cell_size=float(cell_size))
 
 
 def _cross(e: Column, x: Column, y: Column) -> Column:
