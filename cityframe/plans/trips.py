@@ -156,7 +156,12 @@ def with_zone_names(pairs: DataFrame, zones: DataFrame) -> DataFrame:
 
 def od_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per (pickup borough, drop-off neighborhood name); shared names pool."""
-    named = with_zone_names(zone_pair_counts(trips), zones)
+    return flows_from_pairs(zone_pair_counts(trips), zones)
+
+
+def flows_from_pairs(pairs: DataFrame, zones: DataFrame) -> DataFrame:
+    """(pickup borough, drop-off neighborhood) flows from zone-pair ``trips`` counts."""
+    named = with_zone_names(pairs, zones)
     return named.groupBy(F.col("pickup_borough").alias("borough"),
                          F.col("dropoff_neighborhood").alias("neighborhood")).agg(F.sum("trips").alias("trips"))
 
