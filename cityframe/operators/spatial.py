@@ -29,8 +29,8 @@ from cityframe.functions.geo import NY_LONG_ISLAND_FTUS, LambertConic, plane_xy,
 from cityframe.session import cut_lineage
 
 # Grid cell sizes: state-plane feet, and degrees for unprojected layers.
-FEET_CELL = 2500.0
-DEGREE_CELL = 0.01
+FEET_CELL = 1200.0
+DEGREE_CELL = 0.005
 
 # Largest index, in stored edge copies, that is broadcast to every executor
 # (about 40 bytes each).  Larger indexes are joined with a shuffle instead.
@@ -84,7 +84,7 @@ def zone_edges(zones: DataFrame) -> DataFrame:
 class ZoneIndex:
     """Candidate zones per grid cell, and the cell size it was built with."""
 
-    cells: DataFrame  # cell_x, cell_y, candidates array<struct<zone_id, parts>>
+    cells: DataFrame  # cell_x, cell_y, owner, crossed, candidates array<struct<zone_id, parts>>
     cell_size: float
     _edge_copies: int | None = None
 
@@ -129,10 +129,25 @@ def build_zone_index(zones: DataFrame, cell_size: float) -> ZoneIndex:
     left = F.col("cell_x") * s
     cells = cells.select("zone_id", "cell_x", "cell_y", F.transform("parts", lambda p: F.filter(
         p, lambda e: F.greatest(e["x1"], e["x2"]) >= left)).alias("parts"))
-    cells = cells.where(F.exists("parts", lambda p: F.size(p) > 0))
+    # A cell no edge of this zone comes near is uniform for the zone: the
+    # containment of its centre holds for every point in it.
+    right = (F.col("cell_x") + 1) * s
+    touches = F.exists("parts", lambda p: F.exists(p, lambda e: (F.least(e["x1"], e["x2"]) < right)))
+    cx, cy = (F.col("cell_x") + 0.5) * s, (F.col("cell_y") + 0.5) * s
+    cells = cells.where(F.exists("parts", lambda p: F.size(p) > 0)).select(
+        "cell_x", "cell_y", "zone_id", "parts", touches.alias("touches"),
+        contains(F.struct(F.col("parts").alias("parts")), cx, cy).alias("holds_centre"))
     grouped = cells.groupBy("cell_x", "cell_y").agg(
-        F.sort_array(F.collect_list(F.struct("zone_id", "parts"))).alias("candidates"))
-    return ZoneIndex(cells=cut_lineage(grouped), cell_size=float(cell_size))
+        F.sort_array(F.collect_list(F.struct("zone_id", "parts"))).alias("all_candidates"),
+        F.max("touches").alias("crossed"),
+        F.min(F.when(F.col("holds_centre"), F.col("zone_id"))).alias("owner"))
+    # Cells no boundary crosses keep only their owner; the others keep every candidate.
+    index = grouped.select(
+        "cell_x", "cell_y", F.when(F.col("crossed"), F.lit(None)).otherwise(F.col("owner")).alias("owner"),
+        F.col("crossed"),
+        F.when(F.col("crossed"), F.col("all_candidates")).otherwise(
+            F.array().cast(grouped.schema["all_candidates"].dataType)).alias("candidates"))
+    return ZoneIndex(cells=cut_lineage(index), cell_size=float(cell_size))
 
 
 def _cross(e: Column, x: Column, y: Column) -> Column:
@@ -154,6 +169,18 @@ def contains(candidate: Column, x: Column, y: Column) -> Column:
     return inside & ~boundary
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a thin input over the cluster's cores before per-row heavy work.
+
+    Large inputs already arrive in many splits and pass through unchanged; a
+    single-split input would otherwise test every point in one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def assign_zone(points: DataFrame, index: ZoneIndex, x: str, y: str, out: str,
                 broadcast: bool | None = None) -> DataFrame:
     """Add column ``out``: the lowest ``zone_id`` strictly containing (x, y), or null.
@@ -163,6 +190,7 @@ def assign_zone(points: DataFrame, index: ZoneIndex, x: str, y: str, out: str,
     that it holds at most ``BROADCAST_MAX_EDGES`` edges.
     """
     s = F.lit(index.cell_size)
+    points = spread(points)
     cx, cy = f"__{out}_cx", f"__{out}_cy"
     cand = f"__{out}_cand"
     finite = (F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(x) & ~F.isnan(y)
@@ -172,6 +200,7 @@ def assign_zone(points: DataFrame, index: ZoneIndex, x: str, y: str, out: str,
         cy: F.when(finite, F.floor(F.col(y) / s)),
     })
     cells = index.cells.select(F.col("cell_x").alias(cx), F.col("cell_y").alias(cy),
+                               F.col("crossed").alias(f"{cand}_x"), F.col("owner").alias(f"{cand}_o"),
                                F.col("candidates").alias(cand))
     if broadcast is None:
         broadcast = index.edge_copies() <= BROADCAST_MAX_EDGES
@@ -179,8 +208,9 @@ def assign_zone(points: DataFrame, index: ZoneIndex, x: str, y: str, out: str,
         cells = F.broadcast(cells)
     joined = keyed.join(cells, [cx, cy], "left")
     px, py = F.col(x), F.col(y)
-    hit = F.get(F.filter(F.col(cand), lambda c: contains(c, px, py)), 0)
-    return joined.withColumn(out, hit["zone_id"]).drop(cx, cy, cand)
+    hit = F.get(F.filter(F.col(cand), lambda c: contains(c, px, py)), 0)["zone_id"]
+    zone = F.when(F.col(f"{cand}_x"), hit).otherwise(F.col(f"{cand}_o"))
+    return joined.withColumn(out, zone).drop(cx, cy, cand, f"{cand}_x", f"{cand}_o")
 
 
 def lonlat_index(zones: DataFrame, projected: bool = True, cell_size: float | None = None,

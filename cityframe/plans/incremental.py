@@ -25,10 +25,11 @@ from cityframe.streaming.sink import VersionedTable
 # Default load cutoffs: the start of each year 2015-2021, then the end of time.
 DEFAULT_CUTOFFS = [dt.datetime(y, 1, 1) for y in range(2015, 2022)] + [dt.datetime(9999, 12, 31, 23, 59, 59)]
 
-_ADDRESS = T.StructType.fromDDL("borocode int, street string, house_number int, " + ", ".join(
-    f"{year_column(y)} bigint" for y in TREND_YEARS) + ", tickets bigint")
-_TREND = T.StructType.fromDDL("physicalid bigint, " + ", ".join(
-    f"{year_column(y)} bigint" for y in TREND_YEARS) + ", ols_coef double")
+_YEARS = [T.StructField(year_column(y), T.LongType()) for y in TREND_YEARS]
+_ADDRESS = T.StructType([T.StructField("borocode", T.IntegerType()), T.StructField("street", T.StringType()),
+                         T.StructField("house_number", T.IntegerType()), *_YEARS,
+                         T.StructField("tickets", T.LongType())])
+_TREND = T.StructType([T.StructField("physicalid", T.LongType()), *_YEARS, T.StructField("ols_coef", T.DoubleType())])
 
 
 def load_batch(tickets: DataFrame, cutoffs: Sequence[dt.datetime], k: int) -> DataFrame:
