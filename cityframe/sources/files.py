@@ -56,8 +56,7 @@ def read_csv_positions(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def _cast_text(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast(dtype)
+    """Text to ``dtype``; timestamps accept ISO forms with a space or ``T`` and fractions."""
     return F.trim(c).try_cast(dtype)
 
 
