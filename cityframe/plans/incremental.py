@@ -51,7 +51,7 @@ def merge_segment_trend(spark: SparkSession, tickets: DataFrame, segments: DataF
     """
     addresses = VersionedTable(spark, f"{table_path}/address_counts", _ADDRESS)
     trend = VersionedTable(spark, f"{table_path}/segment_trend", _TREND)
-    sides = segment_plans.segment_sides(segment_plans.normalize_segments(segments))
+    sides = segment_plans.segment_sides(segment_plans.normalize_segments(segments, distinct=False))
     done = set(trend.committed())
     for k in (batches or range(1, len(cutoffs) + 1)):
         if k in done:

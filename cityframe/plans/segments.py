@@ -29,9 +29,15 @@ from cityframe.sources.tables import PARKING_TICKETS, STREET_SEGMENTS, read_tabl
 ADDRESS = ["borocode", "street", "house_number"]
 
 
-def normalize_segments(segments: DataFrame) -> DataFrame:
-    """Distinct segment rows with lower-cased names and integer range bounds."""
-    return segments.distinct().select(
+def normalize_segments(segments: DataFrame, distinct: bool = True) -> DataFrame:
+    """Segment rows with lower-cased names and integer range bounds.
+
+    ``distinct`` removes exact repeats first; matching skips it because the
+    distinct sides it builds already absorb repeated rows.
+    """
+    if distinct:
+        segments = segments.distinct()
+    return segments.select(
         "physicalid", F.col("borocode").cast("int").alias("borocode"),
         F.lower("st_label").alias("st_label"), F.lower("full_stree").alias("full_stree"),
         range_bound(F.col("l_low_hn")).alias("l_low"), range_bound(F.col("l_high_hn")).alias("l_high"),
@@ -79,7 +85,7 @@ def segment_counts(tickets: DataFrame, segments: DataFrame, years: Sequence[int]
     """
     years = list(years)
     addresses = address_counts(normalize_tickets(tickets, strip_letters=not compat), years)
-    matches = match_addresses(addresses, segment_sides(normalize_segments(segments)))
+    matches = match_addresses(addresses, segment_sides(normalize_segments(segments, distinct=False)))
     ycols = [year_column(y) for y in years]
     if compat:
         matches = matches.dropDuplicates(["physicalid", *ycols])
@@ -120,7 +126,7 @@ def street_alias_expansion(spark: SparkSession, base: str) -> DataFrame:
 def _address_matches(spark: SparkSession, base: str) -> DataFrame:
     tickets, segments = _inputs(spark, base)
     addresses = address_counts(normalize_tickets(tickets), TREND_YEARS)
-    return match_addresses(addresses, segment_sides(normalize_segments(segments)))
+    return match_addresses(addresses, segment_sides(normalize_segments(segments, distinct=False)))
 
 
 def address_range_match(spark: SparkSession, base: str) -> DataFrame:
@@ -139,7 +145,7 @@ def unmatched_addresses(spark: SparkSession, base: str) -> DataFrame:
     """Ticket addresses that fall on no segment, with the reason and their ticket count."""
     tickets, segments = _inputs(spark, base)
     addresses = address_counts(normalize_tickets(tickets), TREND_YEARS)
-    matched = match_addresses(addresses, segment_sides(normalize_segments(segments))).select(*ADDRESS).distinct()
+    matched = match_addresses(addresses, segment_sides(normalize_segments(segments, distinct=False))).select(*ADDRESS).distinct()
     # Addresses with a null borough or number never match, so a plain anti-join keeps them.
     unmatched = addresses.join(matched, ADDRESS, "left_anti")
     reason = (F.when(F.col("borocode").isNull(), "unknown_county")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from cityframe.functions.text import REDACTION, casefold_token, token_array
 from cityframe.operators.rank import top_k
+from cityframe.session import cut_lineage
 from cityframe.sources.files import read_lines, write_lines
 from cityframe.sources.tables import read_table
 
@@ -125,7 +126,7 @@ def frequent_words(words: DataFrame, support: float = 0.001, error: float = 0.00
     capacity = int(round(1.0 / error))
     summary = words.select("word").mapInPandas(_misra_gries(capacity), T.StructType([
         T.StructField("word", T.StringType()), T.StructField("c", T.LongType())]))
-    merged = summary.groupBy("word").agg(F.sum("c").alias("n_est")).checkpoint(eager=True)
+    merged = cut_lineage(summary.groupBy("word").agg(F.sum("c").alias("n_est")))
     total = merged.where(F.col("word").isNull()).first()
     n_tokens = int(total["n_est"]) if total is not None else 0
     threshold = (support - error) * n_tokens

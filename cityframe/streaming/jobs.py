@@ -96,7 +96,7 @@ def stream_segment_counts(spark: SparkSession, landing: str, segments: DataFrame
     """
     addresses = VersionedTable(spark, f"{work}/address_counts", _schema(_ADDRESS_DDL))
     result = VersionedTable(spark, f"{work}/segment_trend", _schema(_TREND_DDL))
-    sides = segment_plans.segment_sides(segment_plans.normalize_segments(segments))
+    sides = segment_plans.segment_sides(segment_plans.normalize_segments(segments, distinct=False))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta = address_counts(normalize_tickets(batch), TREND_YEARS)
