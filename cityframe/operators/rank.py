@@ -31,3 +31,13 @@ def widen(ranked: DataFrame, group: Sequence[str], k: int, fields: dict[str, str
         for col, prefix in fields.items():
             aggs.append(F.max(F.when(F.col(rank) == i, F.col(col))).alias(f"{prefix}_{i}"))
     return ranked.groupBy(*group).agg(*aggs)
+
+
+def ranked_list(ranked: DataFrame, group: Sequence[str], fields: Sequence[str], rank: str = "rank",
+                name: str = "ranked") -> DataFrame:
+    """Gather each group's ranked rows into one array of structs ordered by rank.
+
+    Applied after ``top_k``, so every list holds at most k entries.
+    """
+    entry = F.struct(F.col(rank).alias(rank), *[F.col(f) for f in fields])
+    return ranked.groupBy(*group).agg(F.sort_array(F.collect_list(entry)).alias(name))

@@ -29,6 +29,29 @@ def zone_table(spark: SparkSession, base: str) -> DataFrame:
     return zones_from_geometry_text(read_table(spark, base, "neighborhoods"))
 
 
+_INDEXES: dict[tuple, ZoneIndex] = {}
+
+
+def zone_index(spark: SparkSession, base: str, projected: bool = True) -> ZoneIndex:
+    """Grid index of the zone layer under ``base``, built once per session and layer version.
+
+    The index is reference data materialised in the checkpoint folder; it is
+    reused while the layer's files keep the same size and modification time,
+    and rebuilt as soon as they change.
+    """
+    from cityframe.sources.tables import table_path
+    path = table_path(base, "neighborhoods")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    version = (fs.getFileStatus(hpath).getModificationTime(), summary.getLength(), summary.getFileCount())
+    key = (spark.sparkContext.applicationId, path, version, projected)
+    if key not in _INDEXES:
+        _INDEXES[key] = lonlat_index(zone_table(spark, base), projected)
+    return _INDEXES[key]
+
+
 def zone_layer(spark: SparkSession, base: str) -> DataFrame:
     """Neighborhood features as a zone table with ordinal ids and nested coordinates."""
     return zone_table(spark, base)
@@ -127,7 +150,7 @@ def assign_trip_ends(trips: DataFrame, index: ZoneIndex, projected: bool = True,
 
 def _assigned_yellow(spark: SparkSession, base: str, compat: bool = False) -> tuple[DataFrame, DataFrame]:
     zones = zone_table(spark, base)
-    trips = assign_trip_ends(read_table(spark, base, "yellow_trips"), lonlat_index(zones), compat=compat)
+    trips = assign_trip_ends(read_table(spark, base, "yellow_trips"), zone_index(spark, base), compat=compat)
     return trips, zones
 
 
@@ -325,46 +348,47 @@ def trip_time_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 def green_zones(spark: SparkSession, base: str, projected: bool = True) -> DataFrame:
     """Green trips with the zone of their pickup point (``zone_id``), all rows kept."""
-    zones = zone_table(spark, base)
     raw = read_table(spark, base, "green_trips")
-    return assign_lonlat(raw, lonlat_index(zones, projected), "pickup_longitude", "pickup_latitude",
+    return assign_lonlat(raw, zone_index(spark, base, projected), "pickup_longitude", "pickup_latitude",
                          "zone_id", projected)
 
 
-def pickups_in_hour(green: DataFrame, zones: DataFrame, hour: int, projected: bool = True,
+def pickups_in_hour(green: DataFrame, zones: DataFrame | ZoneIndex, hour: int, projected: bool = True,
                     compat: bool = False) -> DataFrame:
-    """Pickups per zone during one wall-clock hour of the day, over all dates."""
+    """Pickups per zone during one wall-clock hour of the day, over all dates.
+
+    ``zones`` is a zone table or an index already built from one.
+    """
+    index = zones if isinstance(zones, ZoneIndex) else lonlat_index(zones, projected)
     in_hour = green.where(F.hour("lpep_pickup_datetime") == hour)
-    assigned = assign_lonlat(in_hour, lonlat_index(zones, projected), "pickup_longitude", "pickup_latitude",
-                             "zone_id", projected)
+    assigned = assign_lonlat(in_hour, index, "pickup_longitude", "pickup_latitude", "zone_id", projected)
     hit = F.col("zone_id").isNotNull() & ((F.col("zone_id") != 0) if compat else F.lit(True))
     return assigned.where(hit).groupBy("zone_id").agg(F.count(F.lit(1)).alias("pickups"))
 
 
 def hourly_zone_pickups(spark: SparkSession, base: str, hour: int = 10) -> DataFrame:
     """Green pickups per zone in one hour of the day (default 10:00-10:59)."""
-    return pickups_in_hour(read_table(spark, base, "green_trips"), zone_table(spark, base), hour)
+    return pickups_in_hour(read_table(spark, base, "green_trips"), zone_index(spark, base), hour)
 
 
 def hourly_zone_pickups_compat(spark: SparkSession, base: str, hour: int = 10) -> DataFrame:
     """Hourly pickups with zone 0 treated as no zone, as the original job did."""
-    return pickups_in_hour(read_table(spark, base, "green_trips"), zone_table(spark, base), hour, compat=True)
+    return pickups_in_hour(read_table(spark, base, "green_trips"), zone_index(spark, base), hour, compat=True)
 
 
 def hourly_zone_pickups_unprojected(spark: SparkSession, base: str, hour: int = 10) -> DataFrame:
     """Hourly pickups with containment tested directly in longitude/latitude."""
-    return pickups_in_hour(read_table(spark, base, "green_trips"), zone_table(spark, base), hour,
+    return pickups_in_hour(read_table(spark, base, "green_trips"), zone_index(spark, base, False), hour,
                            projected=False)
 
 
 def projection_zone_disagreements(spark: SparkSession, base: str) -> DataFrame:
     """Pickups whose zone differs between projected and lon/lat containment."""
-    zones = zone_table(spark, base)
     raw = read_table(spark, base, "green_trips").select(
         "lpep_pickup_datetime", "pickup_longitude", "pickup_latitude")
-    both = assign_lonlat(raw, lonlat_index(zones, True), "pickup_longitude", "pickup_latitude",
+    both = assign_lonlat(raw, zone_index(spark, base, True), "pickup_longitude", "pickup_latitude",
                          "zone_projected", True)
-    both = assign_lonlat(both, lonlat_index(zones, False), "pickup_longitude", "pickup_latitude",
+    both = assign_lonlat(both, zone_index(spark, base, False), "pickup_longitude", "pickup_latitude",
                          "zone_lonlat", False)
     return both.where(~F.col("zone_projected").eqNullSafe(F.col("zone_lonlat")))
 

@@ -26,6 +26,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
     becomes null instead of failing the job.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("multiLine", multiline).option("enforceSchema", False)
            .option("inferSchema", False).csv(path))
     by_upper = {c.upper(): c for c in raw.columns}
@@ -48,6 +49,7 @@ def read_csv_positions(spark: SparkSession, path: str, schema: T.StructType,
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     raw = (spark.read.option("header", True).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("multiLine", multiline).option("enforceSchema", True)
            .option("mode", "PERMISSIVE").schema(text_schema).csv(path))
     return raw.select(*[
@@ -68,6 +70,7 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """
     (df.write.mode("errorifexists").option("header", header).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .csv(path))
 
 

@@ -56,3 +56,12 @@ def test_frequent_words_bounds(spark):
         if n >= 0.01 * n_total:
             assert w in got and abs(got[w] - n) <= 0.0025 * n_total
     assert all(exact.get(w, 1) >= 0.005 * n_total for w in got)
+
+
+def test_ranked_list_is_ordered_and_bounded(spark):
+    from cityframe.operators.rank import ranked_list
+    counts = spark.createDataFrame(
+        [("g", "b", 5), ("g", "a", 5), ("g", "d", 2), ("g", "c", 2)], "g string, name string, n long")
+    ranked = top_k(counts, ["g"], [F.desc("n"), F.asc("name")], 3)
+    row = ranked_list(ranked, ["g"], ["name", "n"]).first()
+    assert [(e["name"], e["n"]) for e in row["ranked"]] == [("a", 5), ("b", 5), ("c", 2)]
