@@ -14,6 +14,7 @@ from helpers import table
 
 
 def rows_for(spark):
+    # Made-up complaints for the test.
     rows = []
     for date, comp in [("2019-01-05", "A"), ("09/24/2019", "a"), ("2019-03-01", "B")]:
         rows.append(dict(date_received=date, product="Credit, REPAIR", company=comp))
@@ -44,6 +45,7 @@ def test_rejects_partition_the_input(spark):
 def test_csv_job_quotes_commas_and_orders(spark):
     folder = tempfile.mkdtemp(prefix="complaints-")
     src = os.path.join(folder, "in.csv")
+    # A made-up complaints extract with quoted commas, doubled quotes and a multi-line field.
     header = ",".join(f.name for f in COMPLAINTS.fields)
     filler = "," * (len(COMPLAINTS.fields) - 8)
     lines = [header,

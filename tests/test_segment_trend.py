@@ -8,6 +8,7 @@ from cityframe.plans.segments import segment_trend
 from cityframe.sources.tables import PARKING_TICKETS, STREET_SEGMENTS
 from helpers import table
 
+# Made-up street segments and tickets for the test.
 SEGMENTS = [
     dict(physicalid=10, borocode=1, l_low_hn="1", l_high_hn="99", r_low_hn="2", r_high_hn="100",
          st_label="MAIN ST", full_stree="MAIN ST"),
