@@ -160,9 +160,10 @@ def contains(candidate: Column, x: Column, y: Column) -> Column:
         return ((e["y1"] > y) != (e["y2"] > y)) & ((_cross(e, x, y) > 0) == (e["y2"] > e["y1"]))
 
     def on_edge(e: Column) -> Column:
-        return ((_cross(e, x, y) == 0)
+        # Cheap range tests first: conjunctions stop at the first false term.
+        return ((F.least(e["y1"], e["y2"]) <= y) & (y <= F.greatest(e["y1"], e["y2"]))
                 & (F.least(e["x1"], e["x2"]) <= x) & (x <= F.greatest(e["x1"], e["x2"]))
-                & (F.least(e["y1"], e["y2"]) <= y) & (y <= F.greatest(e["y1"], e["y2"])))
+                & (_cross(e, x, y) == 0))
 
     inside = F.exists(candidate["parts"], lambda part: F.pmod(F.size(F.filter(part, crosses)), F.lit(2)) == 1)
     boundary = F.exists(candidate["parts"], lambda part: F.exists(part, on_edge))
