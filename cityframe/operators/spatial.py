@@ -118,8 +118,8 @@ def build_zone_index(zones: DataFrame, cell_size: float) -> ZoneIndex:
         F.floor(F.array_max(F.transform(all_edges, lambda e: F.greatest(e["x1"], e["x2"]))) / s).alias("cx_hi"),
         F.floor(F.array_min(F.transform(all_edges, lambda e: F.least(e["y1"], e["y2"]))) / s).alias("cy_lo"),
         F.floor(F.array_max(F.transform(all_edges, lambda e: F.greatest(e["y1"], e["y2"]))) / s).alias("cy_hi"))
-    rows = per_zone.select("zone_id", "parts", "cx_lo", "cx_hi",
-                           F.explode(F.sequence("cy_lo", "cy_hi")).alias("cell_y"))
+    rows = spread(per_zone.select("zone_id", "parts", "cx_lo", "cx_hi",
+                                  F.explode(F.sequence("cy_lo", "cy_hi")).alias("cell_y")))
     # Edges a ray cast towards +x from this row of cells can meet.
     band_lo, band_hi = F.col("cell_y") * s, (F.col("cell_y") + 1) * s
     rows = rows.select("zone_id", "cell_y", "cx_lo", "cx_hi", F.transform("parts", lambda p: F.filter(
