@@ -1,0 +1,18 @@
+"""Keeping per-row heavy work spread over the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a thin input over the cluster's cores before per-row heavy work.
+
+    Large inputs already arrive in many splits and pass through unchanged; a
+    single-split input (one small file, one row group) would otherwise run
+    every row's regular expressions or geometry tests in one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityframe.functions.geo import NY_LONG_ISLAND_FTUS, LambertConic, plane_xy, polar, project
+from cityframe.operators.parallel import spread
 from cityframe.session import cut_lineage
 
 # Grid cell sizes: state-plane feet, and degrees for unprojected layers.
@@ -170,18 +171,6 @@ def contains(candidate: Column, x: Column, y: Column) -> Column:
     return inside & ~boundary
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a thin input over the cluster's cores before per-row heavy work.
-
-    Large inputs already arrive in many splits and pass through unchanged; a
-    single-split input would otherwise test every point in one task.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def assign_zone(points: DataFrame, index: ZoneIndex, x: str, y: str, out: str,
                 broadcast: bool | None = None) -> DataFrame:
     """Add column ``out``: the lowest ``zone_id`` strictly containing (x, y), or null.

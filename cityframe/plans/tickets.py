@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cityframe.functions.address import borocode, county_key, house_number, odd_flag, street_side
 from cityframe.functions.dates import parse_ticket_date, violation_hour, year_suffix
 from cityframe.operators.aggregate import concentration, duplicate_report, pivot_counts, with_trend
+from cityframe.operators.parallel import spread
 from cityframe.operators.rank import top_k
 from cityframe.sources.tables import read_table
 
@@ -27,7 +28,7 @@ def normalize_tickets(tickets: DataFrame, strip_letters: bool = True) -> DataFra
     Rows missing any of issue date, county, house number or street are dropped.
     ``strip_letters=False`` keeps the source-compatible house-number rule.
     """
-    full = tickets.dropna(subset=ADDRESS_FIELDS)
+    full = spread(tickets.dropna(subset=ADDRESS_FIELDS))
     hn = house_number(F.col("house_number"), strip_letters)
     return full.select(
         "summons_number",

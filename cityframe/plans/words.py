@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cityframe.functions.text import REDACTION, casefold_token, token_array
+from cityframe.operators.parallel import spread
 from cityframe.operators.rank import top_k
 from cityframe.session import cut_lineage
 from cityframe.sources.files import read_lines, write_lines
@@ -24,7 +25,7 @@ from cityframe.sources.tables import read_table
 
 def tokens(lines: DataFrame, text: str = "value", keep: list[str] | None = None) -> DataFrame:
     """One ``word`` row per token of column ``text`` (plus the ``keep`` columns)."""
-    return lines.select(*(keep or []), F.explode(token_array(F.col(text))).alias("word"))
+    return spread(lines).select(*(keep or []), F.explode(token_array(F.col(text))).alias("word"))
 
 
 def count_words(words: DataFrame, keys: list[str] | None = None) -> DataFrame:
