@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cityframe.__main__ import main
 from cityframe.sources.files import read_lines
@@ -55,3 +56,32 @@ def test_top_destinations_and_hourly_jobs(spark, sf0001):
     main(["hourly-pickups", f"{folder}/green", f"{folder}/zones.geojson", f"{folder}/hourly"])
     got = sorted(tuple(map(int, r["value"].split(","))) for r in read_lines(spark, f"{folder}/hourly").collect())
     assert got == sorted((r[0], r[1]) for r in trips.hourly_zone_pickups(spark, sf0001).collect())
+
+
+def test_ingest_jobs_match_table_results(spark, sf0001):
+    from cityframe.plans import complaints, segments, tickets, trips
+    folder = tempfile.mkdtemp(prefix="ingest-")
+    for table in ("complaints", "parking_tickets", "street_segments", "yellow_trips", "green_trips"):
+        df = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        stamps = [f.name for f in df.schema.fields if f.dataType.typeName().startswith("timestamp")]
+        df = df.withColumns({c: F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS") for c in stamps})
+        (df.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(f"{folder}/{table}"))
+    main(["ingest", "complaints", f"{folder}/complaints", f"{folder}/c_out", "--rejects", f"{folder}/c_rej"])
+    main(["ingest", "tickets", f"{folder}/parking_tickets", f"{folder}/t_out"])
+    main(["ingest", "segments", f"{folder}/street_segments", f"{folder}/s_out"])
+    main(["ingest", "yellow", f"{folder}/yellow_trips", f"{folder}/y_out"])
+    main(["ingest", "green", f"{folder}/green_trips", f"{folder}/g_out", "--rejects", f"{folder}/g_rej"])
+
+    def same(path, expected):
+        got = sorted(map(tuple, spark.read.parquet(path).collect()), key=str)
+        assert got == sorted(map(tuple, expected.collect()), key=str)
+
+    same(f"{folder}/c_out", complaints.complaint_ingest(spark, sf0001))
+    same(f"{folder}/c_rej", complaints.complaint_rejects(spark, sf0001))
+    same(f"{folder}/t_out", tickets.ticket_ingest(spark, sf0001))
+    same(f"{folder}/s_out", segments.segment_ingest(spark, sf0001))
+    same(f"{folder}/y_out", trips.yellow_trip_ingest(spark, sf0001))
+    same(f"{folder}/y_out_rejects", trips.yellow_trip_rejects(spark, sf0001))
+    same(f"{folder}/g_out", trips.green_trip_ingest(spark, sf0001))
+    same(f"{folder}/g_rej", trips.green_trip_rejects(spark, sf0001))
