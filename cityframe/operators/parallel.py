@@ -10,8 +10,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     Large inputs already arrive in many splits and pass through unchanged; a
     single-split input (one small file, one row group) would otherwise run
-    every row's regular expressions or geometry tests in one task.
+    every row's regular expressions or geometry tests in one task.  A plan that
+    already shuffles is left alone: its rows are spread, and asking an adaptive
+    plan for its partitions would run its shuffle stages ahead of the query.
     """
+    physical = df._jdf.queryExecution().executedPlan().toString()
+    if "Exchange" in physical:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)

@@ -73,13 +73,13 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one Parquet table of a folder, selecting its declared columns.
+    """Read one Parquet table of a folder with its declared columns and types.
 
-    Selecting by name keeps downstream plans stable if a producer adds columns;
-    the Parquet scan still prunes to the columns each query uses.
+    Declaring the schema keeps downstream plans stable if a producer adds
+    columns; the Parquet scan still prunes to the columns each query uses.
     """
-    df = spark.read.parquet(table_path(base, name))
     schema = SCHEMAS.get(name)
     if schema is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(table_path(base, name))
+    # A declared schema also spares the footer-reading job that inference runs.
+    return spark.read.schema(schema).parquet(table_path(base, name))
