@@ -100,3 +100,14 @@ def test_assignment_keeps_every_row(spark, odd):
     assigned = trips.pickup_zone_assignment(spark, odd)
     assert assigned.count() == raw.count()
     assert assigned.where(F.col("pickup_zone").isNotNull()).count() > 0
+
+
+def test_shuffle_join_fallback_matches_broadcast(spark, sf0001):
+    zones_df = trips.zone_table(spark, sf0001)
+    index = lonlat_index(zones_df, True)
+    pts = spark.read.parquet(f"{sf0001}/yellow_trips.parquet").select("pickup_longitude", "pickup_latitude")
+    results = []
+    for broadcast in (True, False):
+        out = assign_lonlat(pts, index, "pickup_longitude", "pickup_latitude", "z", broadcast=broadcast)
+        results.append(sorted((r[0], r[1], r[2]) for r in out.fillna(-1.0).fillna(-1).collect()))
+    assert results[0] == results[1]
