@@ -162,6 +162,17 @@ def complaint_timely_response(spark: SparkSession, base: str) -> DataFrame:
     return agg.withColumn("timely_pct", F.when(answered > 0, F.col("timely") * 100.0 / answered))
 
 
+def complaint_response_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per company and year, how the kept complaints were closed: count and share per response."""
+    kept = classify(read_table(spark, base, "complaints")).where(F.col("reason").isNull())
+    counts = kept.groupBy(F.col("company_key").alias("company"), F.col("year").cast("int").alias("year"),
+                          "company_response").agg(F.count(F.lit(1)).alias("complaints"))
+    from pyspark.sql import Window
+    # Groups hold one row per response type (a handful), so the window stays small.
+    per_company_year = F.sum("complaints").over(Window.partitionBy("company", "year"))
+    return counts.withColumn("share_pct", F.col("complaints") * 100.0 / per_company_year)
+
+
 def complaint_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Complaint ids on several rows: copies, and distinct versions among them."""
     from cityframe.operators.aggregate import duplicate_report

@@ -194,6 +194,21 @@ def top_segments_per_borough(spark: SparkSession, base: str, k: int = 3) -> Data
     return ranked.select("borocode", F.col("rank").cast("int").alias("rank"), "physicalid", "total")
 
 
+def segment_ticket_density(spark: SparkSession, base: str) -> DataFrame:
+    """Tickets per 1,000 feet of segment for 2015-2019, so long and short segments compare fairly.
+
+    A segment's length is the largest ``shape_length`` among its rows; segments
+    without a positive length get a null density.
+    """
+    tickets, segs = _inputs(spark, base)
+    counts = segment_counts(tickets, segs)
+    total = sum((F.col(year_column(y)) for y in TREND_YEARS), F.lit(0)).cast("bigint")
+    lengths = segs.groupBy("physicalid").agg(F.max("shape_length").alias("length_ft"))
+    joined = counts.select("physicalid", total.alias("tickets")).join(lengths, "physicalid", "left")
+    density = F.when(F.col("length_ft") > 0, F.col("tickets") * 1000.0 / F.col("length_ft"))
+    return joined.select("physicalid", "tickets", "length_ft", density.alias("tickets_per_1000ft"))
+
+
 def segment_range_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Segment sides whose range can never match: missing, unparsable, reversed or zero."""
     raw = read_table(spark, base, "street_segments")
