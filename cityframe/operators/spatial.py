@@ -85,7 +85,7 @@ def zone_edges(zones: DataFrame) -> DataFrame:
 class ZoneIndex:
     """Candidate zones per grid cell, and the cell size it was built with."""
 
-    cells: DataFrame  # cell_x, cell_y, owner, crossed, candidates array<struct<zone_id, parts>>
+    cells: DataFrame  # cell_x, cell_y, owner, crossed, candidates array<struct<zone_id, leftward, parts>>
     cell_size: float
     _edge_copies: int | None = None
 
@@ -121,25 +121,40 @@ def build_zone_index(zones: DataFrame, cell_size: float) -> ZoneIndex:
         F.floor(F.array_max(F.transform(all_edges, lambda e: F.greatest(e["y1"], e["y2"]))) / s).alias("cy_hi"))
     rows = spread(per_zone.select("zone_id", "parts", "cx_lo", "cx_hi",
                                   F.explode(F.sequence("cy_lo", "cy_hi")).alias("cell_y")))
-    # Edges a ray cast towards +x from this row of cells can meet.
+    # Edges whose y-range overlaps this row of cells: the only ones a horizontal ray can meet.
     band_lo, band_hi = F.col("cell_y") * s, (F.col("cell_y") + 1) * s
     rows = rows.select("zone_id", "cell_y", "cx_lo", "cx_hi", F.transform("parts", lambda p: F.filter(
         p, lambda e: (F.least(e["y1"], e["y2"]) < band_hi) & (F.greatest(e["y1"], e["y2"]) >= band_lo)
     )).alias("parts"))
     cells = rows.select("zone_id", "cell_y", "parts", F.explode(F.sequence("cx_lo", "cx_hi")).alias("cell_x"))
-    left = F.col("cell_x") * s
-    cells = cells.select("zone_id", "cell_x", "cell_y", F.transform("parts", lambda p: F.filter(
-        p, lambda e: F.greatest(e["x1"], e["x2"]) >= left)).alias("parts"))
+    left, right = F.col("cell_x") * s, (F.col("cell_x") + 1) * s
+    # A ray may run towards +x or -x (the parity is the same off the boundary);
+    # keep whichever side's edges are fewer.  Either list holds every edge
+    # that overlaps the cell, so the on-edge test is unaffected.
+    cells = cells.select("zone_id", "cell_x", "cell_y",
+                         F.transform("parts", lambda p: F.filter(
+                             p, lambda e: F.greatest(e["x1"], e["x2"]) >= left)).alias("right_parts"),
+                         F.transform("parts", lambda p: F.filter(
+                             p, lambda e: F.least(e["x1"], e["x2"]) <= right)).alias("left_parts"))
+
+    def edge_count(col: str) -> Column:
+        return F.aggregate(col, F.lit(0), lambda acc, p: acc + F.size(p))
+
+    cells = cells.withColumns({"n_right": edge_count("right_parts"), "n_left": edge_count("left_parts")})
+    # With no edge on one side, no point of the cell lies inside the zone.
+    cells = cells.where((F.col("n_right") > 0) & (F.col("n_left") > 0)).select(
+        "zone_id", "cell_x", "cell_y", "right_parts",
+        (F.col("n_left") < F.col("n_right")).alias("leftward"),
+        F.when(F.col("n_left") < F.col("n_right"), F.col("left_parts")).otherwise(F.col("right_parts")).alias("parts"))
     # A cell no edge of this zone comes near is uniform for the zone: the
     # containment of its centre holds for every point in it.
-    right = (F.col("cell_x") + 1) * s
-    touches = F.exists("parts", lambda p: F.exists(p, lambda e: (F.least(e["x1"], e["x2"]) < right)))
+    touches = F.exists("right_parts", lambda p: F.exists(p, lambda e: (F.least(e["x1"], e["x2"]) < right)))
     cx, cy = (F.col("cell_x") + 0.5) * s, (F.col("cell_y") + 0.5) * s
-    cells = cells.where(F.exists("parts", lambda p: F.size(p) > 0)).select(
-        "cell_x", "cell_y", "zone_id", "parts", touches.alias("touches"),
-        contains(F.struct(F.col("parts").alias("parts")), cx, cy).alias("holds_centre"))
+    cells = cells.select(
+        "cell_x", "cell_y", "zone_id", "leftward", "parts", touches.alias("touches"),
+        contains(F.struct("leftward", "parts"), cx, cy).alias("holds_centre"))
     grouped = cells.groupBy("cell_x", "cell_y").agg(
-        F.sort_array(F.collect_list(F.struct("zone_id", "parts"))).alias("all_candidates"),
+        F.sort_array(F.collect_list(F.struct("zone_id", "leftward", "parts"))).alias("all_candidates"),
         F.max("touches").alias("crossed"),
         F.min(F.when(F.col("holds_centre"), F.col("zone_id"))).alias("owner"))
     # Cells no boundary crosses keep only their owner; the others keep every candidate.
@@ -157,8 +172,13 @@ def _cross(e: Column, x: Column, y: Column) -> Column:
 
 def contains(candidate: Column, x: Column, y: Column) -> Column:
     """True when the candidate's polygon strictly contains the point (x, y)."""
+    leftward = candidate["leftward"]
+
     def crosses(e: Column) -> Column:
-        return ((e["y1"] > y) != (e["y2"] > y)) & ((_cross(e, x, y) > 0) == (e["y2"] > e["y1"]))
+        # Towards +x the crossing lies right of the point when the cross
+        # product's sign matches the edge's direction; towards -x, the opposite.
+        towards = F.when(leftward, _cross(e, x, y) < 0).otherwise(_cross(e, x, y) > 0)
+        return ((e["y1"] > y) != (e["y2"] > y)) & (towards == (e["y2"] > e["y1"]))
 
     def on_edge(e: Column) -> Column:
         # Cheap range tests first: conjunctions stop at the first false term.
