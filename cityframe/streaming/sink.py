@@ -1,14 +1,16 @@
 """Versioned tables for exactly-once micro-batch sinks.
 
-A table folder holds ``v=<batch>`` snapshot folders and ``_commit_<batch>``
-marker files, written through the Hadoop file system of the folder so the same
-code works on HDFS, object stores and local disks.  The current table is the
-highest committed version.  Side tables written in append fashion keep one
-folder per batch (``batch=<id>``), overwritten if that batch is replayed.
+Every write goes to a fresh attempt folder; a ``_commit_<batch>`` marker file,
+written last, names the attempt that counts.  A batch replayed after a failure
+or restart writes a new attempt and re-points its marker, so readers never see
+partial output and nothing is deleted or overwritten.  Files go through the
+Hadoop file system of the table's folder, so the same code works on HDFS,
+object stores and local disks.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +31,27 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
 
-class VersionedTable:
-    """A keyed table replaced one committed version per micro-batch."""
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+class _Committed:
+    """Attempt folders under ``path`` and the markers that choose one per batch."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
@@ -44,44 +60,51 @@ class VersionedTable:
         names = _list_names(self.spark, self.path)
         return sorted(int(n[len("_commit_"):]) for n in names if n.startswith("_commit_"))
 
+    def _attempt(self, batch_id: int) -> str:
+        return _read_text(self.spark, f"{self.path}/_commit_{batch_id}").strip()
+
+    def _store(self, df: DataFrame, batch_id: int) -> None:
+        attempt = f"b={batch_id}-{uuid.uuid4().hex[:12]}"
+        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(
+            f"{self.path}/{attempt}")
+        _write_text(self.spark, f"{self.path}/_commit_{batch_id}", attempt)
+
+    def _read_attempts(self, batches: Sequence[int]) -> DataFrame:
+        if not batches:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.path}/{self._attempt(b)}" for b in batches]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+class VersionedTable(_Committed):
+    """A keyed table replaced by one committed version per micro-batch."""
+
     def read(self, before: int | None = None) -> DataFrame:
-        """The last version committed before batch ``before`` (all versions if None)."""
+        """The last version committed before batch ``before`` (the latest if None)."""
         versions = [v for v in self.committed() if before is None or v < before]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]}")
+        return self._read_attempts(versions[-1:])
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write version ``batch_id`` and commit it (idempotent for a replayed batch)."""
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
-            "overwrite").parquet(f"{self.path}/v={batch_id}")
-        _touch(self.spark, f"{self.path}/_commit_{batch_id}")
+        """Write version ``batch_id`` and commit it (a replayed batch writes a new attempt)."""
+        self._store(df, batch_id)
 
-    def merge_counts(self, delta: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        """Add a batch's counts to the previous version: outer join on keys, sum the rest."""
+    def merge_counts(self, delta: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+        """Add a batch's counts to the previous version: union, then sum per key."""
         previous = self.read(before=batch_id)
         values = [f.name for f in self.schema.fields if f.name not in keys]
         merged = (previous.unionByName(delta.select(*keys, *values))
                   .groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values]))
         self.write(merged, batch_id)
-        return merged
 
 
-class AppendTable:
-    """Rows appended per batch; a replayed batch overwrites its own folder."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+class AppendTable(_Committed):
+    """Rows appended per batch; only each batch's committed attempt is read."""
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
-            "overwrite").parquet(f"{self.path}/batch={batch_id}")
+        self._store(df, batch_id)
 
     def read(self) -> DataFrame:
-        if not _list_names(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(
-            f"{self.path}/batch=*").select(*self.schema.fieldNames())
+        return self._read_attempts(self.committed())
 
 
 def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:

@@ -39,3 +39,19 @@ def test_ticket_upsert_is_idempotent(spark, odd):
     twice = upsert_latest_tickets(spark, path, tickets, 3)
     assert _rows(once) == _rows(twice) == _rows(latest_versions(tickets))
     assert once.count() == tickets.select("summons_number").distinct().count()
+
+
+def test_replayed_batches_never_double_count(spark):
+    from pyspark.sql import types as T
+    from cityframe.streaming.sink import AppendTable, VersionedTable
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    root = tempfile.mkdtemp(prefix="sink-")
+    table = VersionedTable(spark, f"{root}/counts", schema)
+    side = AppendTable(spark, f"{root}/side", schema)
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    for batch_id in (0, 1, 1):  # batch 1 is replayed, as after a failure
+        table.merge_counts(batch, ["k"], batch_id)
+        side.append(batch, batch_id)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 4)]
+    assert side.read().count() == 4
+    assert table.committed() == [0, 1]
