@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 import tempfile
 
 import pytest
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cityframe.__main__ import main
 from cityframe.sources.files import read_lines
-from cityframe.sources.tables import GREEN_TRIPS, PARKING_TICKETS, STREET_SEGMENTS, YELLOW_TRIPS
+from cityframe.sources.tables import GREEN_TRIPS, YELLOW_TRIPS
 
 
 def _write_csv(spark, df, path):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from cityframe.operators.spatial import assign_zone, build_zone_index
 from cityframe.sources.geojson import zones_from_geometry_text
