@@ -281,6 +281,21 @@ def zone_monthly_pickups(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("pickups"))
 
 
+def zone_pickup_share_by_borough(spark: SparkSession, base: str) -> DataFrame:
+    """Each zone's share of its borough's yellow pickups per calendar month.
+
+    Monthly counts are computed per zone first; the share window then groups by
+    (borough, month), which holds at most the borough's zones.
+    """
+    from pyspark.sql import Window
+    monthly = zone_monthly_pickups(spark, base)
+    boroughs = zone_table(spark, base).select("zone_id", "borough")
+    named = monthly.join(boroughs, "zone_id")
+    total = F.sum("pickups").over(Window.partitionBy("borough", "month"))
+    return named.select("zone_id", "borough", "month", "pickups",
+                        (F.col("pickups") * 100.0 / total).alias("share_pct"))
+
+
 def zone_pickup_trend(spark: SparkSession, base: str) -> DataFrame:
     """Least-squares monthly trend of pickups per zone, empty months counting zero.
 
