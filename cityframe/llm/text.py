@@ -70,14 +70,19 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, window: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per word of all rows, in order, and the row that each word belongs to."""
-    hashes, starts = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE,
+               window: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One hash per word of all rows, in order, and the word's first and last byte.
+
+    ``space`` marks the bytes that separate words.  ``window`` bounds the working memory.
+    """
+    hashes = [np.zeros(0, dtype=np.uint64)]
+    starts, ends = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
     at, total = 0, len(data)
     while at < total:
         stop = min(at + window, total)
         while stop < total:  # cut where no word runs across
-            breaks = np.flatnonzero(SPACE[data[at:stop]])
+            breaks = np.flatnonzero(space[data[at:stop]])
             row = offsets[np.searchsorted(offsets, stop, side="right") - 1]
             cut = max(at + breaks[-1] + 1 if len(breaks) else at, row)
             if cut > at:
@@ -85,7 +90,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, window: int = 1 << 20) ->
                 break
             stop = min(stop + window, total)
         part = LOWER[data[at:stop]]
-        is_space = SPACE[part]
+        is_space = space[part]
         first_in_row = np.zeros(len(part) + 1, dtype=bool)
         inner = offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, stop, side="right")] - at
         first_in_row[inner] = True
@@ -98,9 +103,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, window: int = 1 << 20) ->
                                np.cumsum(_BYTE_VALUES[part] * _power_table(_BASE, len(part)))))
         hashes.append(mix((sums[last + 1] - sums[begin]) * _power_table(_BASE_INVERSE, len(part))[begin]))
         starts.append(begin + at)
+        ends.append(last + at)
         at = stop
-    start = np.concatenate(starts)
-    return np.concatenate(hashes), np.searchsorted(offsets, start, side="right") - 1
+    return np.concatenate(hashes), np.concatenate(starts), np.concatenate(ends)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word of all rows, in order, and the row that each word belongs to."""
+    hashes, starts, _ = word_spans(data, offsets)
+    return hashes, np.searchsorted(offsets, starts, side="right") - 1
 
 
 def window_hashes(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
