@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cityframe.session import scratch_path
@@ -51,3 +51,14 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         before = after
+
+
+def sample_per_class(rows: DataFrame, class_column: str, most: int) -> DataFrame:
+    """At most ``most`` rows of each class, always the same ones, chosen by the hash of ``doc_id``."""
+    order = Window.partitionBy(class_column).orderBy(F.xxhash64("doc_id"), "doc_id")
+    return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most).drop("_rank")
+
+
+def fold(folds: int):
+    """The fold that a document belongs to: the checksum of its id's text, modulo ``folds``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(0))

@@ -151,3 +151,14 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> tuple[
         both = both[np.concatenate(([True], both[1:] != both[:-1]))]
     counts = np.bincount((both >> hash_bits).astype(np.int64), minlength=n_rows)
     return both & np.uint64((1 << (64 - _ROW_BITS)) - 1), np.concatenate(([0], np.cumsum(counts)))
+
+
+def ngram_cells(data: np.ndarray, size: int, cells: int) -> np.ndarray:
+    """A table cell below ``cells`` (a power of two) for each run of ``size`` bytes, by its first byte."""
+    n = max(0, len(data) - size + 1)
+    code = np.full(n, size, dtype=np.uint32)
+    for k in range(size):
+        code *= np.uint32(0x01000193)
+        code ^= data[k:k + n]
+    code *= np.uint32(0x9E3779B1)
+    return code >> np.uint32(32 - (cells.bit_length() - 1))
