@@ -148,6 +148,13 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, percent: int = 7
             .select(F.col("doc.id").alias("doc_id"), F.col("item.id").alias("item_id"), "windows", "found", "same_values"))
 
 
+def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the documents that contain an item of ``benchmark``, all columns kept."""
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
+    found = find_benchmark_items(docs.select(F.xxhash64("text").alias("doc_id"), "text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias("text_key")).distinct(), "text_key", "left_anti").select("row.*")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Items of the ``benchmark`` table that the ``documents`` table contains."""
     return find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cityframe.llm.tables import connected_components, read_table, stored
@@ -300,6 +300,24 @@ def similar_documents(docs: DataFrame, percent: int = 75, shingle_words: int = 5
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of similar ones, all columns kept.
+
+    Documents without words are similar to nothing and all stay.  Of equal texts the smallest
+    ``doc_id`` stays, of rows that repeat it one.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"), F.col("doc_id").alias("id"))
+    groups = similar_documents(docs.select(F.xxhash64("text").alias("doc_id"), "text")).distinct()
+    chosen = groups.where("n_shingles = 0 or doc_id = component_id").select(
+        F.col("doc_id").alias("text_key"), (F.col("n_shingles") == 0).alias("blank"))
+    smallest = rows.groupBy("text_key").agg(F.min("id").alias("smallest"))
+    kept = rows.join(chosen.join(smallest, "text_key"), "text_key").where(
+        F.col("blank") | F.col("id").eqNullSafe(F.col("smallest")))
+    copy = F.row_number().over(Window.partitionBy("text_key", "blank").orderBy("id"))
+    once = kept.where("not blank").withColumn("copy", copy).where("copy = 1")
+    return once.select("row.*").unionByName(kept.where("blank").select("row.*"))
+
+
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document from the packed document rows."""
     for batch in batches:
