@@ -55,7 +55,7 @@ def text_keys(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return keys.astype(np.int64)
 
 
-_DEALT = "bucket int, tokens binary, owners binary, keys binary, sizes binary, doc_ids array<bigint>"
+_DEALT = "bucket int, tokens binary, counts binary, keys binary, sizes binary, doc_ids array<bigint>"
 
 
 def _deal_shingles(size: int, buckets: int):
@@ -82,12 +82,13 @@ def _deal_shingles(size: int, buckets: int):
                 if high > low:
                     new = np.concatenate(([True], owner[low + 1:high] != owner[low:high - 1]))
                     here = chosen[owner[low:high][new]]
-                    rows.append((b, _packed(rest[low:high]), (np.cumsum(new) - 1).astype(np.uint16).tobytes(),
+                    counts = np.diff(np.append(np.flatnonzero(new), high - low)).astype(np.int32)
+                    rows.append((b, _packed(rest[low:high]), counts.tobytes(),
                                  keys[here].tobytes(), sizes[here].astype(np.int32).tobytes(), None))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary(),
                                                             pa.binary(), pa.list_(pa.int64())))],
-                names=["bucket", "tokens", "owners", "keys", "sizes", "doc_ids"])
+                names=["bucket", "tokens", "counts", "keys", "sizes", "doc_ids"])
 
     return deal
 
@@ -112,15 +113,15 @@ def _keep_shared(parts: int):
     def keep(table: pa.Table) -> pa.Table:
         rows, tokens, owners, sizes = [], [], [], []
         bucket = table.column("bucket")[0].as_py()
-        for token, owner, key, size, ids in zip(*(table.column(c) for c in
-                                                  ("tokens", "owners", "keys", "sizes", "doc_ids"))):
+        for token, count, key, size, ids in zip(*(table.column(c) for c in
+                                                  ("tokens", "counts", "keys", "sizes", "doc_ids"))):
             if not token.is_valid:
                 rows.append((None, None, None, key.as_py(), size.as_py(), ids.as_py()))
                 continue
-            owner = np.frombuffer(owner.as_buffer(), dtype=np.uint16)
+            count = np.frombuffer(count.as_buffer(), dtype=np.int32)
             tokens.append(_unpacked(token.as_py()))
-            owners.append(np.frombuffer(key.as_buffer(), dtype=np.int64)[owner])
-            sizes.append(np.frombuffer(size.as_buffer(), dtype=np.int32)[owner])
+            owners.append(np.repeat(np.frombuffer(key.as_buffer(), dtype=np.int64), count))
+            sizes.append(np.repeat(np.frombuffer(size.as_buffer(), dtype=np.int32), count))
         if tokens:
             tokens, owners, sizes = map(np.concatenate, (tokens, owners, sizes))
             again = _may_repeat(tokens)
