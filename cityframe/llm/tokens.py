@@ -19,7 +19,7 @@ _WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _CONTROLS = re.compile("[\x1c-\x1f]")
 
 #: Words that a worker remembers; once there are so many, rarer ones are encoded again.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 
 class WordEncoder:
@@ -77,16 +77,23 @@ class WordEncoder:
         return found
 
     def _look_up(self, texts: list[str], known: dict, value) -> list[list]:
-        """The known value of each word of each text, after encoding the new words together."""
-        texts = [self._words(t) for t in texts]
-        new = list({w for words in texts for w in words if w not in known})
-        if new:
-            found = {word: value(ids) for word, ids in self._encode(new).items()}
-            if len(known) + len(found) <= REMEMBERED:
-                known.update(found)
-            else:
-                known = _Both(known, found)
-        return [map(known.__getitem__, words) for words in texts]
+        """The value of each word of each text; words that are new are encoded together."""
+        found, missing = [], {}
+        for text in texts:
+            words = self._words(text)
+            values = list(map(known.get, words))
+            found.append(values)
+            at = -1
+            for _ in range(values.count(None)):
+                at = values.index(None, at + 1)
+                missing.setdefault(words[at], []).append((values, at))
+        for word, ids in self._encode(list(missing)).items():
+            new = value(ids)
+            for values, at in missing[word]:
+                values[at] = new
+            if len(known) < REMEMBERED:
+                known[word] = new
+        return found
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned little-endian 32-bit integers."""
@@ -98,17 +105,6 @@ class WordEncoder:
         return list(map(sum, self._look_up(texts, self.count_of, len)))
 
 
-class _Both(dict):
-    """A few new words in front of the remembered ones."""
-
-    def __init__(self, known: dict, new: dict):
-        super().__init__(new)
-        self.known = known
-
-    def __missing__(self, word: str):
-        return self.known[word]
-
-
 def tokenizer_path(name: str) -> str:
     """A file of the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
