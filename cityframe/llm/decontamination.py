@@ -120,7 +120,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, percent: int = 7
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; other columns
     are ignored.  Returns ``doc_id``, ``item_id``, ``windows`` (different template windows of the
     item), ``found`` (how many of them the document holds, at least ``percent`` in 100) and
-    ``same_values`` (false if numbers, names or units differ).  Items under five words cannot be
+    ``same_values`` (true if so many agree in their numbers, names and units as well).  Items under five words cannot be
     told from chance and are never found; null and empty texts hold nothing.  Rows with the same
     ``doc_id`` count as one document, likewise items; null ids are ids of their own.
     """
@@ -134,18 +134,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, percent: int = 7
     sizes = items.groupBy("row").agg(F.count_distinct("window").alias("windows"))
     matches = stored(hits.withColumnsRenamed({"row": "doc", "slots": "theirs"}).join(
         items.distinct().withColumnsRenamed({"row": "item", "slots": "ours"}), "window"), "window-matches")
-    enough = (matches.groupBy("doc", "item").agg(F.count_distinct("window").alias("found"))
+    verbatim = F.count_distinct(F.when(F.col("ours") == F.col("theirs"), F.col("window")))
+    enough = (matches.groupBy("doc", "item").agg(F.count_distinct("window").alias("found"), verbatim.alias("verbatim"))
               .join(sizes.withColumnRenamed("row", "item"), "item").where(F.col("found") * 100 >= F.col("windows") * percent))
-    # A slot of the item must have one value in the document, over all windows that overlap it.
+    # Over all windows that overlap it, a value of the item must stand for one value of the document.
     slots = (matches.join(enough.select("doc", "item"), ["doc", "item"])
              .select("doc", "item", F.explode_outer(F.arrays_zip("ours", "theirs")).alias("slot"))
-             .groupBy("doc", "item", "slot.ours").agg(
-                 F.max((F.col("slot.ours") == F.col("slot.theirs"))).alias("same"),
-                 F.count_distinct("slot.theirs").alias("values"))
-             .groupBy("doc", "item").agg(F.min(F.coalesce("same", F.lit(True))).alias("same_values"),
-                                         F.max("values").alias("values")))
-    return (enough.join(slots, ["doc", "item"]).where("same_values or values <= 1")
-            .select(F.col("doc.id").alias("doc_id"), F.col("item.id").alias("item_id"), "windows", "found", "same_values"))
+             .groupBy("doc", "item", "slot.ours").agg(F.count_distinct("slot.theirs").alias("values"))
+             .groupBy("doc", "item").agg(F.max("values").alias("values")))
+    same = F.col("verbatim") * 100 >= F.col("windows") * percent
+    return (enough.join(slots, ["doc", "item"]).where(same | (F.col("values") <= 1))
+            .select(F.col("doc.id").alias("doc_id"), F.col("item.id").alias("item_id"), "windows", "found", same.alias("same_values")))
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def _hash(tables: int, probes: int, longest: float | None):
                 packed = pa.array([v.tobytes() for v in x], pa.binary())
                 for table in range(max(tables, 1)):
                     axes = nearest_axes(unit, table, probes) if tables else np.zeros((len(x), 1), dtype=np.int64)
-                    again = pa.array(np.repeat(np.arange(len(x)), probes))
+                    again = pa.array(np.repeat(np.arange(len(x)), axes.shape[1]))
                     n = axes.size
                     yield pa.RecordBatch.from_arrays(
                         [part.column("key").take(again), packed.take(again), pa.array(np.full(n, size, dtype=np.int32)),
