@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted complaint dates: yyyy-MM-dd or M/d/yyyy, optionally followed by one
-# space and a time H:mm or H:mm:ss.
+# space and a time H:mm or H:mm:ss.  \z is the very end; $ would let a final line feed pass.
 _TIME = "( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?"
-ISO_DATE = "^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + "$"
-US_DATE = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME + "$"
+ISO_DATE = "^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + "\\z"
+US_DATE = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME + "\\z"
 
 
 def _calendar_date(year: Column, month: Column, day: Column) -> Column:
@@ -42,17 +42,17 @@ def year_suffix_text(text: Column) -> Column:
 def year_suffix(text: Column) -> Column:
     """The last four characters of a date text as an int, null unless four digits."""
     s = year_suffix_text(text)
-    return F.when(s.rlike("^[0-9]{4}$"), s.cast("int"))
+    return F.when(s.rlike("^[0-9]{4}\\z"), s.cast("int"))
 
 
 # Ticket issue dates: MM/dd/yyyy, yyyy-MM-dd or yyyy-MM-ddT00:00:00.000.
-TICKET_US = "^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
-TICKET_ISO = "^([0-9]{4})-([0-9]{2})-([0-9]{2})(T00:00:00\\.000)?$"
+TICKET_US = "^([0-9]{2})/([0-9]{2})/([0-9]{4})\\z"
+TICKET_ISO = "^([0-9]{4})-([0-9]{2})-([0-9]{2})(T00:00:00\\.000)?\\z"
 
 
 def parse_ticket_date(text: Column, allow_midnight_suffix: bool = True) -> Column:
     """Calendar date of a ticket issue date text, or null when it is not a real date."""
-    iso_pattern = TICKET_ISO if allow_midnight_suffix else "^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+    iso_pattern = TICKET_ISO if allow_midnight_suffix else "^([0-9]{4})-([0-9]{2})-([0-9]{2})\\z"
     us = _calendar_date(F.regexp_extract(text, TICKET_US, 3), F.regexp_extract(text, TICKET_US, 1),
                         F.regexp_extract(text, TICKET_US, 2))
     iso = _calendar_date(F.regexp_extract(text, iso_pattern, 1), F.regexp_extract(text, iso_pattern, 2),
@@ -61,7 +61,7 @@ def parse_ticket_date(text: Column, allow_midnight_suffix: bool = True) -> Colum
 
 
 # Violation times: HHMM followed by A or P, HH 01-12, MM 00-59.
-VIOLATION_TIME = "^(0[1-9]|1[0-2])([0-5][0-9])([AP])$"
+VIOLATION_TIME = "^(0[1-9]|1[0-2])([0-5][0-9])([AP])\\z"
 
 
 def violation_hour(text: Column) -> Column:

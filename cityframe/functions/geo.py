@@ -86,7 +86,7 @@ def polar(lon: Column, lat: Column, proj: LambertConic = NY_LONG_ISLAND_FTUS) ->
     """Cone coordinates (rho, theta) of a lon/lat point; null rho for unusable input."""
     n, af, _ = proj.constants
     e = proj.e
-    ok = usable_lonlat(lon, lat) & (F.abs(lat) < 90.0)
+    ok = usable_lonlat(lon, lat)
     phi = F.radians(lat)
     esin = F.lit(e) * F.sin(phi)
     t = F.tan(F.lit(math.pi / 4) - phi / 2) / F.pow((F.lit(1.0) - esin) / (F.lit(1.0) + esin), F.lit(e / 2))
@@ -107,16 +107,6 @@ def project(lon: Column, lat: Column, proj: LambertConic = NY_LONG_ISLAND_FTUS)
     """Projected (x, y) columns of lon/lat columns; null for unusable input.
 
     Infinite values fail the range test, so only finite coordinates reach the
-    trigonometry.  The poles (|lat| = 90) give a null rather than an error.
+    trigonometry.
     """
-    n, af, rho0 = proj.constants
-    e = proj.e
-    ok = usable_lonlat(lon, lat) & (F.abs(lat) < 90.0)
-    phi = F.radians(lat)
-    esin = F.lit(e) * F.sin(phi)
-    t = F.tan(F.lit(math.pi / 4) - phi / 2) / F.pow((F.lit(1.0) - esin) / (F.lit(1.0) + esin), F.lit(e / 2))
-    rho = F.lit(af) * F.pow(t, F.lit(n))
-    theta = F.lit(n) * F.radians(lon - F.lit(proj.lon0))
-    x = (F.lit(proj.false_easting) + rho * F.sin(theta)) / F.lit(proj.unit)
-    y = (F.lit(proj.false_northing + rho0) - rho * F.cos(theta)) / F.lit(proj.unit)
-    return F.when(ok, x), F.when(ok, y)
+    return plane_xy(*polar(lon, lat, proj), proj)

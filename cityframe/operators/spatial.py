@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityframe.functions.geo import NY_LONG_ISLAND_FTUS, LambertConic, plane_xy, polar, project
-from cityframe.operators.parallel import spread
 from cityframe.session import cut_lineage
 
 # Grid cell sizes: state-plane feet, and degrees for unprojected layers.
@@ -119,8 +118,8 @@ def build_zone_index(zones: DataFrame, cell_size: float) -> ZoneIndex:
         F.floor(F.array_max(F.transform(all_edges, lambda e: F.greatest(e["x1"], e["x2"]))) / s).alias("cx_hi"),
         F.floor(F.array_min(F.transform(all_edges, lambda e: F.least(e["y1"], e["y2"]))) / s).alias("cy_lo"),
         F.floor(F.array_max(F.transform(all_edges, lambda e: F.greatest(e["y1"], e["y2"]))) / s).alias("cy_hi"))
-    rows = spread(per_zone.select("zone_id", "parts", "cx_lo", "cx_hi",
-                                  F.explode(F.sequence("cy_lo", "cy_hi")).alias("cell_y")))
+    rows = per_zone.select("zone_id", "parts", "cx_lo", "cx_hi", F.explode(F.sequence("cy_lo", "cy_hi")).alias("cell_y"))
+    rows = rows.repartition("zone_id", "cell_y")  # a layer is one small file, its cells are work for all cores
     # Edges whose y-range overlaps this row of cells: the only ones a horizontal ray can meet.
     band_lo, band_hi = F.col("cell_y") * s, (F.col("cell_y") + 1) * s
     rows = rows.select("zone_id", "cell_y", "cx_lo", "cx_hi", F.transform("parts", lambda p: F.filter(
@@ -200,7 +199,6 @@ def assign_zone(points: DataFrame, index: ZoneIndex, x: str, y: str, out: str,
     that it holds at most ``BROADCAST_MAX_EDGES`` edges.
     """
     s = F.lit(index.cell_size)
-    points = spread(points)
     cx, cy = f"__{out}_cx", f"__{out}_cy"
     cand = f"__{out}_cand"
     finite = (F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(x) & ~F.isnan(y)

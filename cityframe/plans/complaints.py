@@ -208,16 +208,16 @@ def run_complaint_concentration(spark: SparkSession, input_path: str, output_pat
 
     ``input_format='csv'`` reads the raw extract by column position with quoted
     multi-line fields honoured; ``'parquet'`` reads a typed table.  Rejected rows
-    go to ``rejects_path`` (Parquet) instead of failing the job.  The result is
+    go to ``rejects_path`` (Parquet; by default the output path with ``_rejects``)
+    instead of failing the job.  The result is
     written as headerless CSV ordered by product then year, a field quoted when
     it holds a comma.  Existing output folders are never overwritten.
     """
     if input_format == "csv":
-        raw = read_csv_positions(spark, input_path, COMPLAINTS, multiline=True)
+        raw = read_csv_positions(spark, input_path, COMPLAINTS, multiline=True, keep_empty=["product", "company"])
     else:
         raw = spark.read.parquet(input_path)
-    if rejects_path:
-        write_table(rejected(raw), rejects_path)
+    write_table(rejected(raw), rejects_path or output_path.rstrip("/") + "_rejects")
     result = concentration_by(accepted(raw), ["product", "year"]).select(
         "product", "year", "total_complaints", "companies", "top_share_pct").orderBy("product", "year")
     write_csv(result, output_path)

@@ -19,7 +19,7 @@ from cityframe.sources.tables import COMPLAINTS, GREEN_TRIPS, PARKING_TICKETS, S
 
 def ingest_complaints(spark: SparkSession, input_path: str, output: str, rejects: str) -> DataFrame:
     """Complaints by position (quoted multi-line fields honoured) to typed rows and rejects."""
-    raw = read_csv_positions(spark, input_path, COMPLAINTS, multiline=True)
+    raw = read_csv_positions(spark, input_path, COMPLAINTS, multiline=True, keep_empty=["product", "company"])
     kept = complaints.accepted(raw).select("complaint_id", "received", "year", "product", "company", "state")
     write_table(kept, output)
     write_table(complaints.rejected(raw), rejects)
@@ -28,13 +28,13 @@ def ingest_complaints(spark: SparkSession, input_path: str, output: str, rejects
 
 def ingest_tickets(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     """Tickets by header name to normalized rows that carry a full address."""
-    write_table(tickets.normalize_tickets(read_csv(spark, input_path, PARKING_TICKETS)), output)
+    write_table(tickets.normalize_tickets(read_csv(spark, input_path, PARKING_TICKETS, required=tickets.ADDRESS_FIELDS)), output)
     return spark.read.parquet(output)
 
 
 def ingest_segments(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     """Street segments (doubled-quote escaping) to typed, de-duplicated rows."""
-    write_table(segments.normalize_segments(read_csv(spark, input_path, STREET_SEGMENTS)), output)
+    write_table(segments.normalize_segments(read_csv(spark, input_path, STREET_SEGMENTS, required=segments.SEGMENT_FIELDS)), output)
     return spark.read.parquet(output)
 
 

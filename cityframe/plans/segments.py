@@ -22,11 +22,12 @@ from cityframe.functions.stats import ols_slope
 from cityframe.operators.aggregate import with_trend, year_column
 from cityframe.operators.rank import top_k
 from cityframe.operators.ranges import range_join
-from cityframe.plans.tickets import TREND_YEARS, address_counts, normalize_tickets
+from cityframe.plans.tickets import ADDRESS_FIELDS, TREND_YEARS, address_counts, normalize_tickets
 from cityframe.sources.files import read_csv, write_csv
 from cityframe.sources.tables import PARKING_TICKETS, STREET_SEGMENTS, read_table
 
 ADDRESS = ["borocode", "street", "house_number"]
+SEGMENT_FIELDS = ["physicalid", "st_label", "full_stree", "borocode", "l_low_hn", "l_high_hn", "r_low_hn", "r_high_hn"]
 
 
 def normalize_segments(segments: DataFrame, distinct: bool = True) -> DataFrame:
@@ -159,10 +160,11 @@ def segment_yearly_counts(spark: SparkSession, base: str) -> DataFrame:
     return to_long(wide, TREND_YEARS)
 
 
-def to_long(wide: DataFrame, years: Sequence[int]) -> DataFrame:
+def to_long(wide: DataFrame, years: Sequence[int], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per segment and year from a column per year; ``keep`` columns are repeated."""
     pairs = F.array(*[F.struct(F.lit(int(y)).alias("year"), F.col(year_column(y)).alias("n")) for y in years])
-    return wide.select("physicalid", F.explode(pairs).alias("p")).select(
-        "physicalid", F.col("p.year").cast("int").alias("year"), F.col("p.n").cast("bigint").alias("n"))
+    return wide.select("physicalid", *keep, F.explode(pairs).alias("p")).select(
+        "physicalid", F.col("p.year").cast("int").alias("year"), F.col("p.n").cast("bigint").alias("n"), *keep)
 
 
 def segment_trend_for_years(spark: SparkSession, base: str, years: Sequence[int] = TREND_YEARS) -> DataFrame:
@@ -173,7 +175,7 @@ def segment_trend_for_years(spark: SparkSession, base: str, years: Sequence[int]
     kept = tickets.where(year_suffix(F.col("issue_date")).isin(years))
     wide = segment_counts(kept, segments, years)
     wide = wide.withColumn("slope", ols_slope([F.col(year_column(y)) for y in years], years))
-    return to_long(wide, years).join(wide.select("physicalid", "slope"), "physicalid")
+    return to_long(wide, years, keep=["slope"])
 
 
 def segment_ticket_forecast(spark: SparkSession, base: str) -> DataFrame:
@@ -235,8 +237,8 @@ def run_segment_trend(spark: SparkSession, tickets_path: str, segments_path: str
     Ticket and segment columns are taken by header name and cast to their
     declared types.  The output folder must not exist yet.
     """
-    tickets = read_csv(spark, tickets_path, PARKING_TICKETS)
-    segments = read_csv(spark, segments_path, STREET_SEGMENTS)
+    tickets = read_csv(spark, tickets_path, PARKING_TICKETS, required=ADDRESS_FIELDS)
+    segments = read_csv(spark, segments_path, STREET_SEGMENTS, required=SEGMENT_FIELDS)
     result = segment_trend(tickets, segments, compat).orderBy("physicalid")
     write_csv(result, output_folder)
     return result

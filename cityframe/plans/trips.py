@@ -9,12 +9,12 @@ attached, so name joins see at most zones x zones rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cityframe.functions.dates import month_start
 from cityframe.functions.geo import project, usable_lonlat
-from cityframe.operators.rank import top_k, widen
+from cityframe.operators.rank import ranked_list, top_k, widen
 from cityframe.operators.spatial import ZoneIndex, assign_lonlat, lonlat_index, project_zones
 from cityframe.sources.files import read_csv_positions, write_csv
 from cityframe.sources.geojson import read_zones, zones_from_geometry_text
@@ -214,7 +214,6 @@ def borough_flow_matrix(spark: SparkSession, base: str) -> DataFrame:
     trips, zones = _assigned_yellow(spark, base)
     named = with_zone_names(zone_pair_counts(trips), zones)
     flows = named.groupBy("pickup_borough", F.col("dropoff_borough")).agg(F.sum("trips").alias("trips"))
-    from pyspark.sql import Window
     # At most (boroughs x boroughs) rows, grouped by pickup borough.
     per_origin = F.sum("trips").over(Window.partitionBy("pickup_borough"))
     return flows.withColumn("share_pct", F.col("trips") * 100.0 / per_origin)
@@ -225,7 +224,6 @@ def dropoff_zone_counts(spark: SparkSession, base: str) -> DataFrame:
     trips, _ = _assigned_yellow(spark, base)
     counts = trips.where(F.col("dropoff_zone").isNotNull()).groupBy(
         F.col("dropoff_zone").alias("zone_id")).agg(F.count(F.lit(1)).alias("dropoffs"))
-    from pyspark.sql import Window
     # One row per zone: the global window sees at most the zone layer's size.
     return counts.withColumn("share_pct", F.col("dropoffs") * 100.0 / F.sum("dropoffs").over(Window.partitionBy()))
 
@@ -257,6 +255,17 @@ def top_destinations(spark: SparkSession, base: str) -> DataFrame:
     return top_destinations_of(od_flows(trips, zones))
 
 
+def ranked_destinations(spark: SparkSession, base: str) -> DataFrame:
+    """Per pickup borough, all drop-off neighborhoods in one list, most trips first, ties by name.
+
+    A list has one entry per neighborhood of the zone layer at most.
+    """
+    order = Window.partitionBy("borough").orderBy(F.desc("trips"), F.asc("neighborhood"))
+    flows = od_matrix(spark, base).withColumn("rank", F.row_number().over(order))
+    return ranked_list(flows, ["borough"], ["neighborhood", "trips"], name="destinations").select(
+        "borough", F.aggregate("destinations", F.lit(0).cast("bigint"), lambda s, d: s + d["trips"]).alias("trips"), "destinations")
+
+
 def top_destinations_compat(spark: SparkSession, base: str) -> DataFrame:
     """Top destinations with zone 0 treated as no zone, as the original job did."""
     trips, zones = _assigned_yellow(spark, base, compat=True)
@@ -287,7 +296,6 @@ def zone_pickup_share_by_borough(spark: SparkSession, base: str) -> DataFrame:
     Monthly counts are computed per zone first; the share window then groups by
     (borough, month), which holds at most the borough's zones.
     """
-    from pyspark.sql import Window
     monthly = zone_monthly_pickups(spark, base)
     boroughs = zone_table(spark, base).select("zone_id", "borough")
     named = monthly.join(boroughs, "zone_id")
@@ -431,12 +439,12 @@ def run_top_destinations(spark: SparkSession, trips_path: str, zones_path: str,
     """Top destinations job: yellow-trip CSV and GeoJSON zones in, headerless CSV out.
 
     Trips are read by column position with a declared schema.  Rows whose
-    coordinates cannot be used are written to ``rejects_path`` when given (and
-    always skipped); the result is ordered by borough.
+    coordinates cannot be used are skipped and written to ``rejects_path`` (by
+    default the output path with ``_rejects``); the result is ordered by borough.
     """
     trips = read_csv_positions(spark, trips_path, YELLOW_TRIPS)
-    if rejects_path:
-        trips.withColumn("reason", yellow_reason()).where(F.col("reason").isNotNull()).write.parquet(rejects_path)
+    (trips.withColumn("reason", yellow_reason()).where(F.col("reason").isNotNull())
+     .write.parquet(rejects_path or output_path.rstrip("/") + "_rejects"))
     zones = read_zones(spark, zones_path)
     assigned = assign_trip_ends(trips, lonlat_index(zones), compat=compat)
     result = top_destinations_of(od_flows(assigned, zones)).orderBy("borough")

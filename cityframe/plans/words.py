@@ -8,24 +8,18 @@ partial aggregation, so frequent words are combined before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cityframe.functions.text import REDACTION, casefold_token, token_array
-from cityframe.operators.parallel import spread
 from cityframe.operators.rank import top_k
-from cityframe.session import cut_lineage
 from cityframe.sources.files import read_lines, write_lines
 from cityframe.sources.tables import read_table
 
 
 def tokens(lines: DataFrame, text: str = "value", keep: list[str] | None = None) -> DataFrame:
     """One ``word`` row per token of column ``text`` (plus the ``keep`` columns)."""
-    return spread(lines).select(*(keep or []), F.explode(token_array(F.col(text))).alias("word"))
+    return lines.select(*(keep or []), F.explode(token_array(F.col(text))).alias("word"))
 
 
 def count_words(words: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -80,58 +74,18 @@ def approx_distinct_words(spark: SparkSession, base: str, rsd: float = 0.005) ->
                      F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
-def _misra_gries(capacity: int):
-    """Per-partition frequent-items summary of at most ``capacity`` counters.
-
-    Exact local counts are reduced by the (capacity+1)-th largest count, which
-    is the Misra-Gries summary of the partition: every estimate undercounts by
-    at most (partition tokens) / (capacity + 1).  Summaries add up across
-    partitions with the same total bound.  Each partition also emits its token
-    count under a null word.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            vc = batch["word"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * capacity:
-                counts = _reduce(counts, capacity)
-        if counts is not None and len(counts):
-            counts = _reduce(counts, capacity)
-            yield pd.DataFrame({"word": counts.index.astype(str), "c": counts.values.astype("int64")})
-        yield pd.DataFrame({"word": pd.Series([None], dtype=object), "c": [seen]})
-
-    return summarize
-
-
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
 def frequent_words(words: DataFrame, support: float = 0.001, error: float = 0.00025) -> DataFrame:
-    """Words of frequency >= ``support`` found with mergeable Misra-Gries summaries.
-
-    Each partition sends at most ``1/error`` counters to the shuffle, whatever
-    the vocabulary.  Estimates undercount by at most ``error * N`` (N = tokens),
-    so keeping estimates of at least ``(support - error) * N`` returns every
-    word with frequency >= support and none below ``support - 2 * error``.
-    The merged summary is checkpointed so the text is tokenised once while the
-    token total is read back as a single number.
+    """Words of frequency >= ``support``, found with Spark's frequent-items sketch.
+
+    The sketch tracks a fixed number of words, whatever the vocabulary.  Its estimates
+    are within ``error * N`` (N = tokens), so keeping those of at least
+    ``(support - error) * N`` returns every word with frequency >= support and none
+    below ``support - 2 * error``.
     """
-    capacity = int(round(1.0 / error))
-    summary = words.select("word").mapInPandas(_misra_gries(capacity), T.StructType([
-        T.StructField("word", T.StringType()), T.StructField("c", T.LongType())]))
-    merged = cut_lineage(summary.groupBy("word").agg(F.sum("c").alias("n_est")))
-    total = merged.where(F.col("word").isNull()).first()
-    n_tokens = int(total["n_est"]) if total is not None else 0
-    threshold = (support - error) * n_tokens
-    return merged.where(F.col("word").isNotNull() & (F.col("n_est") >= F.lit(threshold))).select("word", "n_est")
+    sketch = F.expr(f"approx_top_k(word, {round(2 / support)}, {round(5 / error)})")
+    found = words.agg(F.count("word").alias("n"), sketch.alias("top"))
+    return (found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= (support - error) * F.col("n"))
+            .select(F.col("t.item").alias("word"), F.col("t.count").alias("n_est")))
 
 
 def approx_top_words(spark: SparkSession, base: str) -> DataFrame:

@@ -27,13 +27,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and continue from the copy.
 
     Used for small derived tables that several branches of a plan read, so they
-    are computed once and survive executor loss.  Without a configured folder
-    the frame is returned unchanged (recomputed where used).
+    are computed once and survive executor loss.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
         root = checkpoint_root(df.sparkSession)
         if root is None:
-            return df
+            raise RuntimeError("spark.checkpoint.dir is not set; a shared folder is needed to cut lineage")
         sc.setCheckpointDir(root)
     return df.checkpoint(eager=True)

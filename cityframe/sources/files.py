@@ -7,6 +7,7 @@ output folder is an error, so a rerun cannot silently replace published results.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,39 +20,56 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
+def _plain_name(name: str) -> str:
+    return re.sub(r"[\s_]", "", name).upper()
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False,
+             required: Sequence[str] = ()) -> DataFrame:
     """CSV with a header row, columns taken by header name and cast to ``schema``.
 
-    Columns are read as text and cast with ``try_cast``, so a malformed value
-    becomes null instead of failing the job.
+    Names are compared without case, spaces and underscores, so ``Issue Date`` is
+    ``issue_date``.  A ``required`` column that the header lacks stops the job;
+    any other missing column is null.  Columns are read as text and cast with
+    ``try_cast``, so a malformed value becomes null instead of failing the job.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("multiLine", multiline).option("enforceSchema", False)
            .option("inferSchema", False).csv(path))
-    by_upper = {c.upper(): c for c in raw.columns}
+    by_name = {_plain_name(c): c for c in raw.columns}
+    missing = [c for c in required if _plain_name(c) not in by_name]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
     cols = []
     for f in schema.fields:
-        src = by_upper.get(f.name.upper())
+        src = by_name.get(_plain_name(f.name))
         value = F.col(f"`{src}`").try_cast(f.dataType) if src is not None else F.lit(None).cast(f.dataType)
         cols.append(value.alias(f.name))
     return raw.select(*cols)
 
 
 def read_csv_positions(spark: SparkSession, path: str, schema: T.StructType,
-                       multiline: bool = False) -> DataFrame:
+                       multiline: bool = False, keep_empty: Sequence[str] = ()) -> DataFrame:
     """CSV with a header row, columns taken by position and named by ``schema``.
 
     The header's own names are ignored, as positional sources rename columns
     between releases.  Fields are read as text and converted with ``try_cast``;
     a short row gives nulls in its missing trailing columns.  ``multiline``
-    honours quoted fields that span lines (each file is then one split).
+    honours quoted fields that span lines (each file is then one split, so large
+    extracts should come in many files).  An empty field is null like a missing
+    one, but an empty text in the ``keep_empty`` columns unless the row is short.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields]
+                               + [T.StructField("_malformed", T.StringType(), True)] * bool(keep_empty))
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("multiLine", multiline).option("enforceSchema", True)
-           .option("mode", "PERMISSIVE").schema(text_schema).csv(path))
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_malformed")
+           .schema(text_schema).csv(path))
+    if keep_empty:  # rows that are too long are malformed as well, but have their last column
+        short = F.col("_malformed").isNotNull() & F.col(schema.fields[-1].name).isNull()
+        raw = raw.withColumns({c: F.when(short, F.col(c)).otherwise(F.coalesce(c, F.lit(""))) for c in keep_empty})
     return raw.select(*[
         (F.col(f.name) if isinstance(f.dataType, T.StringType) else _cast_text(F.col(f.name), f.dataType)).alias(f.name)
         for f in schema.fields])

@@ -51,9 +51,9 @@ def read_geojson_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _valid(polys: Column) -> Column:
-    """Every part has rings; every ring is closed with at least four vertices of two finite numbers."""
+    """Every part has rings; every ring is closed with at least four vertices that begin with two finite numbers."""
     def good_vertex(v: Column) -> Column:
-        return (F.size(v) == 2) & v[0].isNotNull() & v[1].isNotNull() \
+        return (F.size(v) >= 2) & v[0].isNotNull() & v[1].isNotNull() \
             & ~F.isnan(v[0]) & ~F.isnan(v[1])
 
     def good_ring(r: Column) -> Column:
@@ -65,10 +65,14 @@ def _valid(polys: Column) -> Column:
 
 
 def parse_polygons(geometry_type: Column, coordinates: Column) -> Column:
-    """MultiPolygon nested arrays from a geometry type and its coordinates JSON text."""
+    """MultiPolygon nested arrays from a geometry type and its coordinates JSON text.
+
+    Of a vertex with an altitude, longitude and latitude are kept.
+    """
     polys = (F.when(geometry_type == "Polygon", F.array(F.from_json(coordinates, POLYGON)))
              .when(geometry_type == "MultiPolygon", F.from_json(coordinates, MULTIPOLYGON)))
-    return F.when(_valid(polys), polys)
+    flat = F.transform(polys, lambda part: F.transform(part, lambda ring: F.transform(ring, lambda v: F.slice(v, 1, 2))))
+    return F.when(_valid(polys), flat)
 
 
 def zones_from_features(features: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import csv
 import tempfile
 
 import pytest
@@ -60,13 +61,20 @@ def test_top_destinations_and_hourly_jobs(spark, sf0001):
 def test_ingest_jobs_match_table_results(spark, sf0001):
     from cityframe.plans import complaints, segments, tickets, trips
     folder = tempfile.mkdtemp(prefix="ingest-")
-    for table in ("complaints", "parking_tickets", "street_segments", "yellow_trips", "green_trips"):
+    for table in ("parking_tickets", "street_segments", "yellow_trips", "green_trips"):
         df = spark.read.parquet(f"{sf0001}/{table}.parquet")
         stamps = [f.name for f in df.schema.fields if f.dataType.typeName().startswith("timestamp")]
         df = df.withColumns({c: F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS") for c in stamps})
         (df.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False).csv(f"{folder}/{table}"))
-    main(["ingest", "complaints", f"{folder}/complaints", f"{folder}/c_out", "--rejects", f"{folder}/c_rej"])
+    # A truncated complaint is a short line in the extract, not a full one with empty fields.
+    rows = spark.read.parquet(f"{sf0001}/complaints.parquet")
+    cut = rows.columns.index("company")
+    with open(f"{folder}/complaints.csv", "w", newline="") as file:
+        writer = csv.writer(file)
+        writer.writerow(rows.columns)
+        writer.writerows(r[:cut] if r["company"] is None else r for r in rows.collect())
+    main(["ingest", "complaints", f"{folder}/complaints.csv", f"{folder}/c_out", "--rejects", f"{folder}/c_rej"])
     main(["ingest", "tickets", f"{folder}/parking_tickets", f"{folder}/t_out"])
     main(["ingest", "segments", f"{folder}/street_segments", f"{folder}/s_out"])
     main(["ingest", "yellow", f"{folder}/yellow_trips", f"{folder}/y_out"])
