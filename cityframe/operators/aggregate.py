@@ -60,13 +60,19 @@ def with_trend(df: DataFrame, years: Sequence[int], prefix: str = "y", name: str
     return df.withColumn(name, ols_slope([F.col(year_column(y, prefix)) for y in years], years))
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """64-bit hash of a row.  Spark's hash skips nulls, so which columns are null is hashed as well."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def duplicate_report(df: DataFrame, key: str, copies: str = "copies", versions: str = "versions") -> DataFrame:
     """Keys carried by two or more rows: how many rows, and how many distinct rows.
 
-    Rows are compared in all columns with nulls equal, by grouping on every
-    column first; the second aggregate only sees distinct rows.
+    Rows of a key are compared in all columns with nulls equal, by a 64-bit
+    hash, so that only keys and hashes are shuffled, never whole rows.
     """
-    distinct_rows = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__c"))
+    distinct_rows = df.where(F.col(key).isNotNull()).groupBy(key, row_hash(df.columns).alias("__row")).agg(
+        F.count(F.lit(1)).alias("__c"))
     return (distinct_rows.groupBy(key)
             .agg(F.sum("__c").alias(copies), F.count(F.lit(1)).alias(versions))
             .where(F.col(copies) >= 2))

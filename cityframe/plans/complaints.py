@@ -110,17 +110,15 @@ def complaint_concentration_by_state(spark: SparkSession, base: str) -> DataFram
 def approx_complaint_concentration(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Concentration with a HyperLogLog estimate of distinct companies.
 
-    Totals and the top share stay exact.  The distinct estimate comes from the
-    same pass over the kept rows, so no exact distinct set is ever built;
+    Totals and the top share stay exact.  They need a count per company, and the
+    estimate is taken from those counts, so the complaints are read once;
     ``rsd`` is the estimator's relative standard deviation.
     """
     kept = accepted(read_table(spark, base, "complaints"))
-    top = (kept.groupBy("product", "year", "company").agg(F.count(F.lit(1)).alias("n"))
-           .groupBy("product", "year").agg(F.max("n").alias("top")))
-    est = kept.groupBy("product", "year").agg(
-        F.count(F.lit(1)).alias("total_complaints"),
-        F.approx_count_distinct("company", rsd).cast("double").alias("companies_est"))
-    return est.join(top, ["product", "year"]).select(
+    per_company = kept.groupBy("product", "year", "company").agg(F.count(F.lit(1)).alias("n"))
+    return per_company.groupBy("product", "year").agg(
+        F.sum("n").alias("total_complaints"), F.max("n").alias("top"),
+        F.approx_count_distinct("company", rsd).cast("double").alias("companies_est")).select(
         "product", "year", "total_complaints", "companies_est",
         half_even_percent(F.col("top"), F.col("total_complaints")).alias("top_share_pct"))
 

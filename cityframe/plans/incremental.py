@@ -1,9 +1,8 @@
 """Incremental maintenance of published tables: merge new loads instead of recomputing.
 
-Both tables here are versioned (``streaming.sink.VersionedTable``): batch k
-writes version k from the last version committed before it plus batch k's
-rows, then commits.  A batch already committed is skipped, and a batch that
-failed half-way is simply redone, so reruns and resumes never double count.
+Batches are merged in order and committed one at a time.  A batch already
+committed is skipped, and a batch that failed half-way is simply redone, so
+reruns and resumes never double count.
 """
 
 from __future__ import annotations
@@ -15,21 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cityframe.operators.aggregate import with_trend, year_column
+from cityframe.operators.aggregate import with_trend
 from cityframe.plans import segments as segment_plans
-from cityframe.plans.tickets import TREND_YEARS, address_counts, latest_versions, normalize_tickets
+from cityframe.plans.tickets import TREND_YEARS, latest_versions
 from cityframe.session import scratch_path
 from cityframe.sources.tables import PARKING_TICKETS, read_table
-from cityframe.streaming.sink import VersionedTable
+from cityframe.streaming.sink import AppendTable, VersionedTable
 
 # Default load cutoffs: the start of each year 2015-2021, then the end of time.
 DEFAULT_CUTOFFS = [dt.datetime(y, 1, 1) for y in range(2015, 2022)] + [dt.datetime(9999, 12, 31, 23, 59, 59)]
 
-_YEARS = [T.StructField(year_column(y), T.LongType()) for y in TREND_YEARS]
-_ADDRESS = T.StructType([T.StructField("borocode", T.IntegerType()), T.StructField("street", T.StringType()),
-                         T.StructField("house_number", T.IntegerType()), *_YEARS,
-                         T.StructField("tickets", T.LongType())])
-_TREND = T.StructType([T.StructField("physicalid", T.LongType()), *_YEARS, T.StructField("ols_coef", T.DoubleType())])
+_LOADS = T.StructType([T.StructField("batch", T.LongType()), T.StructField("cutoff", T.StringType())])
 
 
 def load_batch(tickets: DataFrame, cutoffs: Sequence[dt.datetime], k: int) -> DataFrame:
@@ -43,26 +38,30 @@ def load_batch(tickets: DataFrame, cutoffs: Sequence[dt.datetime], k: int) -> Da
 def merge_segment_trend(spark: SparkSession, tickets: DataFrame, segments: DataFrame,
                         cutoffs: Sequence[dt.datetime], table_path: str,
                         batches: Sequence[int] | None = None) -> DataFrame:
-    """Merge load batches into the segment trend table kept at ``table_path``.
+    """Merge load batches into the segment counts kept at ``table_path``; returns their trend.
 
-    The merged state is the address table (ticket counts per address and
-    year); the segment table is rebuilt from it after each batch and upserted
-    per physicalid.  ``batches`` limits which batch numbers run (all by default).
+    A batch matches only its own addresses and adds their counts per segment.
+    ``batches`` limits which batch numbers run (all by default).  Merged batches
+    are skipped; a batch whose predecessor is missing, or cutoffs that differ
+    from those of the merged batches, raise a ValueError.
     """
-    addresses = VersionedTable(spark, f"{table_path}/address_counts", _ADDRESS)
-    trend = VersionedTable(spark, f"{table_path}/segment_trend", _TREND)
+    counts = segment_plans.segment_count_table(spark, f"{table_path}/segment_counts")
+    loads = AppendTable(spark, f"{table_path}/loads", _LOADS)
+    merged = [r.cutoff for r in loads.read().orderBy("batch").collect()]
+    if merged != [c.isoformat() for c in cutoffs[:len(merged)]]:
+        raise ValueError(f"batches were merged with the cutoffs {merged}")
     sides = segment_plans.segment_sides(segment_plans.normalize_segments(segments, distinct=False))
-    done = set(trend.committed())
+    done = len(merged)
     for k in (batches or range(1, len(cutoffs) + 1)):
-        if k in done:
+        if k <= done:
             continue
-        delta = address_counts(normalize_tickets(load_batch(tickets, cutoffs, k)), TREND_YEARS)
-        addresses.merge_counts(delta, ["borocode", "street", "house_number"], k)
-        current = addresses.read(before=k + 1)
-        matches = segment_plans.match_addresses(current, sides)
-        counts = matches.groupBy("physicalid").agg(*[F.sum(c).alias(c) for c in map(year_column, TREND_YEARS)])
-        trend.write(with_trend(counts, TREND_YEARS), k)
-    return trend.read()
+        if k != done + 1:
+            raise ValueError(f"batch {k} cannot be merged before batch {done + 1}")
+        counts.add(segment_plans.counts_on_sides(load_batch(tickets, cutoffs, k), sides), k)
+        # Written last: a batch that stops before this line is done again in full.
+        loads.append(spark.createDataFrame([(k, cutoffs[k - 1].isoformat())], _LOADS), k)
+        done = k
+    return with_trend(counts.read(before=done + 1), TREND_YEARS)
 
 
 def segment_trend_merge(spark: SparkSession, base: str, cutoffs: Sequence[dt.datetime] = DEFAULT_CUTOFFS,
@@ -77,11 +76,15 @@ def upsert_latest_tickets(spark: SparkSession, table_path: str, load: DataFrame,
     """Upsert a load into the ticket table keyed by summons number (latest version wins).
 
     Rerunning a load, under the same or a new batch id, leaves the table
-    unchanged: exact repeats collapse and the latest version is kept.
+    unchanged: exact repeats collapse and the latest version is kept.  A new
+    batch id must be larger than all before it.
     """
     table = VersionedTable(spark, table_path, PARKING_TICKETS)
-    if batch_id in set(table.committed()):
+    done = table.committed()
+    if batch_id in done:
         return table.read(before=batch_id + 1)
+    if done and batch_id < done[-1]:
+        raise ValueError(f"batch {batch_id} cannot follow batch {done[-1]}")
     merged = latest_versions(table.read(before=batch_id).unionByName(load.select(*PARKING_TICKETS.fieldNames())))
     table.write(merged, batch_id)
     return table.read(before=batch_id + 1)

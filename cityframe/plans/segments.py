@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cityframe.functions.address import range_bound
 from cityframe.functions.stats import ols_slope
@@ -23,8 +24,10 @@ from cityframe.operators.aggregate import with_trend, year_column
 from cityframe.operators.rank import top_k
 from cityframe.operators.ranges import range_join
 from cityframe.plans.tickets import ADDRESS_FIELDS, TREND_YEARS, address_counts, normalize_tickets
+from cityframe.session import cut_lineage
 from cityframe.sources.files import read_csv, write_csv
 from cityframe.sources.tables import PARKING_TICKETS, STREET_SEGMENTS, read_table
+from cityframe.streaming.sink import CountTable
 
 ADDRESS = ["borocode", "street", "house_number"]
 SEGMENT_FIELDS = ["physicalid", "st_label", "full_stree", "borocode", "l_low_hn", "l_high_hn", "r_low_hn", "r_high_hn"]
@@ -93,6 +96,18 @@ def segment_counts(tickets: DataFrame, segments: DataFrame, years: Sequence[int]
     return matches.groupBy("physicalid").agg(*[F.sum(c).alias(c) for c in ycols])
 
 
+def counts_on_sides(tickets: DataFrame, sides: DataFrame) -> DataFrame:
+    """Ticket counts for each of ``TREND_YEARS`` per segment of ``sides``; those of separate loads add up."""
+    matches = match_addresses(address_counts(normalize_tickets(tickets), TREND_YEARS), sides)
+    return matches.groupBy("physicalid").agg(*[F.sum(year_column(y)).alias(year_column(y)) for y in TREND_YEARS])
+
+
+def segment_count_table(spark: SparkSession, path: str) -> CountTable:
+    """The table at ``path`` that sums what ``counts_on_sides`` gives for each load."""
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ["physicalid", *map(year_column, TREND_YEARS)]])
+    return CountTable(spark, path, schema, ["physicalid"])
+
+
 def segment_trend(tickets: DataFrame, segments: DataFrame, compat: bool = False) -> DataFrame:
     """Yearly 2015-2019 ticket counts per segment and their least-squares slope."""
     return with_trend(segment_counts(tickets, segments, TREND_YEARS, compat), TREND_YEARS)
@@ -145,7 +160,8 @@ def ambiguous_address_matches(spark: SparkSession, base: str) -> DataFrame:
 def unmatched_addresses(spark: SparkSession, base: str) -> DataFrame:
     """Ticket addresses that fall on no segment, with the reason and their ticket count."""
     tickets, segments = _inputs(spark, base)
-    addresses = address_counts(normalize_tickets(tickets), TREND_YEARS)
+    # Both sides of the anti-join start from the addresses, so tickets are reduced to them once.
+    addresses = cut_lineage(address_counts(normalize_tickets(tickets), []))
     matched = match_addresses(addresses, segment_sides(normalize_segments(segments, distinct=False))).select(*ADDRESS).distinct()
     # Addresses with a null borough or number never match, so a plain anti-join keeps them.
     unmatched = addresses.join(matched, ADDRESS, "left_anti")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cityframe.functions.dates import month_start
 from cityframe.functions.geo import project, usable_lonlat
+from cityframe.operators.aggregate import row_hash
 from cityframe.operators.rank import ranked_list, top_k, widen
 from cityframe.operators.spatial import ZoneIndex, assign_lonlat, lonlat_index, project_zones
 from cityframe.sources.files import read_csv_positions, write_csv
@@ -348,9 +349,9 @@ def approx_trip_distance_quantiles(spark: SparkSession, base: str, accuracy: int
 def trip_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Yellow records occurring more than once, with their number of copies."""
     raw = read_table(spark, base, "yellow_trips")
-    counts = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
-    return counts.select("pickup_datetime", "dropoff_datetime", "pickup_longitude", "pickup_latitude",
-                         "total_amount", "copies")
+    shown = ["pickup_datetime", "dropoff_datetime", "pickup_longitude", "pickup_latitude", "total_amount"]
+    counts = raw.groupBy(*shown, row_hash(raw.columns).alias("row")).agg(F.count(F.lit(1)).alias("copies"))
+    return counts.where(F.col("copies") >= 2).drop("row")
 
 
 def trip_time_anomalies(spark: SparkSession, base: str) -> DataFrame:

@@ -16,22 +16,23 @@ from pyspark.sql import types as T
 from cityframe.functions.address import borocode
 from cityframe.functions.dates import parse_ticket_date
 from cityframe.functions.stats import half_even_percent
-from cityframe.operators.aggregate import with_trend, year_column
+from cityframe.operators.aggregate import with_trend
 from cityframe.operators.spatial import assign_lonlat, lonlat_index
 from cityframe.plans import complaints as complaint_plans
 from cityframe.plans import segments as segment_plans
 from cityframe.plans import trips as trip_plans
-from cityframe.plans.tickets import TREND_YEARS, address_counts, normalize_tickets
+from cityframe.plans.tickets import TREND_YEARS
 from cityframe.plans.words import count_words, tokens
 from cityframe.sources.tables import BOOK_LINES, COMPLAINTS, GREEN_TRIPS, PARKING_TICKETS, YELLOW_TRIPS
-from cityframe.streaming.sink import AppendTable, VersionedTable, read_landing, run_until_caught_up
+from cityframe.streaming.sink import AppendTable, CountTable, VersionedTable, read_landing, run_until_caught_up
 
 
 def _schema(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
-def _run(spark: SparkSession, landing: str, schema: T.StructType, work: str, handle, files_per_batch: int) -> None:
+def _run(spark: SparkSession, landing: str, schema: T.StructType, work: str, handle,
+         files_per_batch: int | None) -> None:
     def guarded(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -42,22 +43,22 @@ def _run(spark: SparkSession, landing: str, schema: T.StructType, work: str, han
     run_until_caught_up(read_landing(spark, landing, schema, files_per_batch), guarded, f"{work}/checkpoint")
 
 
-def stream_word_count(spark: SparkSession, landing: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_word_count(spark: SparkSession, landing: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Word counts over text lines (``file_name``, ``value``) as they land."""
-    table = VersionedTable(spark, f"{work}/word_counts", _schema("word string, n bigint"))
+    table = CountTable(spark, f"{work}/word_counts", _schema("word string, n bigint"), ["word"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge_counts(count_words(tokens(batch)), ["word"], batch_id)
+        table.add(count_words(tokens(batch)), batch_id)
 
     _run(spark, landing, BOOK_LINES, work, handle, files_per_batch)
     return table.read()
 
 
 def stream_complaint_concentration(spark: SparkSession, landing: str, work: str,
-                                   files_per_batch: int = 1) -> DataFrame:
+                                   files_per_batch: int | None = None) -> DataFrame:
     """Complaint concentration per product and year; rejected rows go to ``work/rejects``."""
-    table = VersionedTable(spark, f"{work}/company_counts",
-                           _schema("product string, year int, company string, n bigint"))
+    table = CountTable(spark, f"{work}/company_counts", _schema("product string, year int, company string, n bigint"),
+                       ["product", "year", "company"])
     rejects = AppendTable(spark, f"{work}/rejects",
                           _schema("date_received string, product string, company string, reason string"))
 
@@ -65,7 +66,7 @@ def stream_complaint_concentration(spark: SparkSession, landing: str, work: str,
         rejects.append(complaint_plans.rejected(batch), batch_id)
         delta = complaint_plans.accepted(batch).groupBy("product", "year", "company").agg(
             F.count(F.lit(1)).alias("n"))
-        table.merge_counts(delta, ["product", "year", "company"], batch_id)
+        table.add(delta, batch_id)
 
     _run(spark, landing, COMPLAINTS, work, handle, files_per_batch)
     counts = table.read()
@@ -81,44 +82,31 @@ def complaint_rejects_table(spark: SparkSession, work: str) -> DataFrame:
                        _schema("date_received string, product string, company string, reason string")).read()
 
 
-_ADDRESS_DDL = "borocode int, street string, house_number int, " + ", ".join(
-    f"{year_column(y)} bigint" for y in TREND_YEARS) + ", tickets bigint"
-_TREND_DDL = "physicalid bigint, " + ", ".join(f"{year_column(y)} bigint" for y in TREND_YEARS) + ", ols_coef double"
-
-
 def stream_segment_counts(spark: SparkSession, landing: str, segments: DataFrame, work: str,
-                          files_per_batch: int = 1) -> DataFrame:
-    """Segment yearly ticket counts and trend, upserted per physicalid as tickets land.
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Segment yearly ticket counts and trend, kept per physicalid as tickets land.
 
-    The state is the address table (ticket counts per address and year); after
-    each batch the segment table is rebuilt from it, so its cost follows the
-    number of addresses, not of tickets.
+    Counts add up over batches, so each batch matches its own addresses only.
     """
-    addresses = VersionedTable(spark, f"{work}/address_counts", _schema(_ADDRESS_DDL))
-    result = VersionedTable(spark, f"{work}/segment_trend", _schema(_TREND_DDL))
+    table = segment_plans.segment_count_table(spark, f"{work}/segment_counts")
     sides = segment_plans.segment_sides(segment_plans.normalize_segments(segments, distinct=False))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = address_counts(normalize_tickets(batch), TREND_YEARS)
-        addresses.merge_counts(delta, ["borocode", "street", "house_number"], batch_id)
-        merged = addresses.read(before=batch_id + 1)
-        matches = segment_plans.match_addresses(merged, sides)
-        ycols = [year_column(y) for y in TREND_YEARS]
-        counts = matches.groupBy("physicalid").agg(*[F.sum(c).alias(c) for c in ycols])
-        result.write(with_trend(counts, TREND_YEARS), batch_id)
+        table.add(segment_plans.counts_on_sides(batch, sides), batch_id)
 
     _run(spark, landing, PARKING_TICKETS, work, handle, files_per_batch)
-    return result.read()
+    return with_trend(table.read(), TREND_YEARS)
 
 
 def stream_ticket_late_split(spark: SparkSession, landing: str, work: str, late_days: int = 30,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = None) -> DataFrame:
     """Daily on-time ticket counts per borough; rows loaded over ``late_days`` after issue go aside.
 
     Lateness depends only on a row's own dates, so the result does not depend
     on arrival order.
     """
-    table = VersionedTable(spark, f"{work}/daily_counts", _schema("borocode int, issue_day date, tickets bigint"))
+    table = CountTable(spark, f"{work}/daily_counts", _schema("borocode int, issue_day date, tickets bigint"),
+                       ["borocode", "issue_day"])
     late = AppendTable(spark, f"{work}/late_rows", PARKING_TICKETS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -132,47 +120,47 @@ def stream_ticket_late_split(spark: SparkSession, landing: str, work: str, late_
         delta = rows.where(~is_late | F.col("loaded_at").isNull()).groupBy(
             F.col("__boro").alias("borocode"), F.col("__day").alias("issue_day")).agg(
             F.count(F.lit(1)).alias("tickets"))
-        table.merge_counts(delta, ["borocode", "issue_day"], batch_id)
+        table.add(delta, batch_id)
 
     _run(spark, landing, PARKING_TICKETS, work, handle, files_per_batch)
     return table.read()
 
 
 def stream_hourly_zone_pickups(spark: SparkSession, landing: str, zones: DataFrame, work: str,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Green pickups per zone in one-hour event-time windows; late rows update old windows.
 
     No watermark is set: every row counts, however late.  The state is one row
     per (hour window, zone), bounded by the period covered times the zone count.
     """
     index = lonlat_index(zones)
-    table = VersionedTable(spark, f"{work}/window_counts",
-                           _schema("window_start timestamp_ntz, zone_id bigint, pickups bigint"))
+    table = CountTable(spark, f"{work}/window_counts", _schema("window_start timestamp_ntz, zone_id bigint, pickups bigint"),
+                       ["window_start", "zone_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         assigned = assign_lonlat(batch, index, "pickup_longitude", "pickup_latitude", "zone_id")
         delta = assigned.where(F.col("zone_id").isNotNull()).groupBy(
             F.date_trunc("hour", F.col("lpep_pickup_datetime")).cast("timestamp_ntz").alias("window_start"),
             "zone_id").agg(F.count(F.lit(1)).alias("pickups"))
-        table.merge_counts(delta, ["window_start", "zone_id"], batch_id)
+        table.add(delta, batch_id)
 
     _run(spark, landing, GREEN_TRIPS, work, handle, files_per_batch)
     return table.read()
 
 
 def stream_top_destinations(spark: SparkSession, landing: str, zones: DataFrame, work: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Top three drop-off neighborhoods per pickup borough, replaced after every batch."""
     index = lonlat_index(zones)
-    pairs = VersionedTable(spark, f"{work}/zone_pairs",
-                           _schema("pickup_zone bigint, dropoff_zone bigint, trips bigint"))
+    pairs = CountTable(spark, f"{work}/zone_pairs", _schema("pickup_zone bigint, dropoff_zone bigint, trips bigint"),
+                       ["pickup_zone", "dropoff_zone"])
     result = VersionedTable(spark, f"{work}/top_destinations", _schema(
         "borough string, dest_1 string, trips_1 bigint, dest_2 string, trips_2 bigint, "
         "dest_3 string, trips_3 bigint"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         assigned = trip_plans.assign_trip_ends(batch, index)
-        pairs.merge_counts(trip_plans.zone_pair_counts(assigned), ["pickup_zone", "dropoff_zone"], batch_id)
+        pairs.add(trip_plans.zone_pair_counts(assigned), batch_id)
         current = pairs.read(before=batch_id + 1)
         result.write(trip_plans.top_destinations_of(trip_plans.flows_from_pairs(current, zones)), batch_id)
 

@@ -88,13 +88,35 @@ class VersionedTable(_Committed):
         """Write version ``batch_id`` and commit it (a replayed batch writes a new attempt)."""
         self._store(df, batch_id)
 
-    def merge_counts(self, delta: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-        """Add a batch's counts to the previous version: union, then sum per key."""
-        previous = self.read(before=batch_id)
-        values = [f.name for f in self.schema.fields if f.name not in keys]
-        merged = (previous.unionByName(delta.select(*keys, *values))
-                  .groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values]))
-        self.write(merged, batch_id)
+
+class CountTable(_Committed):
+    """Counts per key: a batch writes only the keys it changes, and reading sums them.
+
+    Every ``compact_every``-th batch writes the sums so far instead, so that a
+    reader never opens more than that many batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], compact_every: int = 16):
+        super().__init__(spark, path, schema)
+        self.keys, self.compact_every = list(keys), compact_every
+
+    def _compacts(self, batch_id: int) -> bool:
+        return batch_id % self.compact_every == self.compact_every - 1
+
+    def _sums(self, df: DataFrame) -> DataFrame:
+        return df.groupBy(*self.keys).agg(*[F.sum(f.name).alias(f.name) for f in self.schema.fields if f.name not in self.keys])
+
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        """Add a batch's counts and commit them (a replayed batch replaces its earlier attempt)."""
+        if self._compacts(batch_id):
+            counts = self._sums(self.read(before=batch_id).unionByName(counts.select(*self.schema.fieldNames())))
+        self._store(counts, batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The sum per key over all batches committed before batch ``before`` (all if None)."""
+        batches = [b for b in self.committed() if before is None or b < before]
+        since = max(filter(self._compacts, batches), default=None)
+        return self._sums(self._read_attempts([b for b in batches if since is None or b >= since]))
 
 
 class AppendTable(_Committed):
@@ -107,10 +129,10 @@ class AppendTable(_Committed):
         return self._read_attempts(self.committed())
 
 
-def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files of a landing folder as a stream, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", False).parquet(folder))
+def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """New Parquet files of a landing folder as a stream, oldest first; all that wait make one batch by default."""
+    stream = spark.readStream.schema(schema).option("latestFirst", False)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(folder)
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from cityframe.plans.incremental import merge_segment_trend, upsert_latest_tickets
 from cityframe.plans.segments import segment_trend
 from cityframe.plans.tickets import latest_versions
@@ -43,15 +45,34 @@ def test_ticket_upsert_is_idempotent(spark, odd):
 
 def test_replayed_batches_never_double_count(spark):
     from pyspark.sql import types as T
-    from cityframe.streaming.sink import AppendTable, VersionedTable
+    from cityframe.streaming.sink import AppendTable, CountTable
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
     root = tempfile.mkdtemp(prefix="sink-")
-    table = VersionedTable(spark, f"{root}/counts", schema)
+    table = CountTable(spark, f"{root}/counts", schema, ["k"], compact_every=3)
     side = AppendTable(spark, f"{root}/side", schema)
     batch = spark.createDataFrame([("a", 1), ("b", 2)], schema)
     for batch_id in (0, 1, 1):  # batch 1 is replayed, as after a failure
-        table.merge_counts(batch, ["k"], batch_id)
+        table.add(batch, batch_id)
         side.append(batch, batch_id)
     assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 4)]
     assert side.read().count() == 4
     assert table.committed() == [0, 1]
+    for batch_id in (2, 2, 3):  # batch 2 writes the sums so far
+        table.add(batch, batch_id)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 4), ("b", 8)]
+    assert sorted(map(tuple, table.read(before=3).collect())) == [("a", 3), ("b", 6)]
+
+
+def test_batches_out_of_order_or_with_other_cutoffs_are_refused(spark, sf0001):
+    tickets = spark.read.parquet(f"{sf0001}/parking_tickets.parquet").limit(50)
+    segments = spark.read.parquet(f"{sf0001}/street_segments.parquet")
+    path = tempfile.mkdtemp(prefix="merge-")
+    with pytest.raises(ValueError, match="before batch 1"):
+        merge_segment_trend(spark, tickets, segments, CUTOFFS, path, batches=[2])
+    merge_segment_trend(spark, tickets, segments, CUTOFFS, path, batches=[1])
+    with pytest.raises(ValueError, match="cutoffs"):
+        merge_segment_trend(spark, tickets, segments, [dt.datetime(2015, 1, 1), *CUTOFFS[1:]], path)
+    upserts = tempfile.mkdtemp(prefix="upsert-")
+    upsert_latest_tickets(spark, upserts, tickets, 2)
+    with pytest.raises(ValueError, match="cannot follow"):
+        upsert_latest_tickets(spark, upserts, tickets, 1)

@@ -29,6 +29,15 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert sorted(f.split(":")[0] for f in schema.split(",")) == ["company", "date_received", "product"]
 
 
+def test_unmatched_addresses_reduce_tickets_once(spark, sf0001):
+    assert "issue_date" not in plan(segments.unmatched_addresses(spark, sf0001))
+
+
+def test_duplicate_reports_shuffle_no_whole_rows(spark, sf0001):
+    above_the_shuffle = plan(complaints.complaint_duplicates(spark, sf0001)).rsplit("Exchange", 1)[0]
+    assert "narrative" not in above_the_shuffle
+
+
 def test_top_k_limits_before_the_shuffle(spark, sf0001):
     text = plan(tickets.top_plates_per_borough(spark, sf0001))
     assert "WindowGroupLimit" in text
