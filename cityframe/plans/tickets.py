@@ -121,13 +121,14 @@ def ticket_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def latest_versions(tickets: DataFrame) -> DataFrame:
     """One row per summons number: the latest loaded version, then the smallest violation code.
 
-    ``max_by`` over a sort key is a partial aggregate, so versions of a ticket
-    are reduced inside each task before the shuffle; no group is sorted whole.
+    Few tickets have a second version, so reducing them before the shuffle would only
+    sort the rows once more: they are dealt out by number first, then sorted and reduced.
     """
     cols = tickets.columns
     code_rank = F.coalesce(-F.col("violation_code").cast("bigint"), F.lit(-(2 ** 62)).cast("bigint"))
     key = F.struct(F.col("loaded_at"), code_rank)
-    best = tickets.where(F.col("summons_number").isNotNull()).groupBy("summons_number").agg(
+    dealt = tickets.where(F.col("summons_number").isNotNull()).repartition("summons_number")
+    best = dealt.groupBy("summons_number").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), key).alias("r"))
     return best.select(*[F.col("r")[c].alias(c) for c in cols])
 
