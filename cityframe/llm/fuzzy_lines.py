@@ -173,8 +173,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.85, far: int = 24
     a column of that name).  Two
     lines are alike if the edit distance of their word sequences is at most ``1 - similarity``
     of the longer one.  Lines without words stay.  A null text stays null, an empty one empty.
-    A row that repeats an earlier row with the same ``doc_id`` and text loses all lines with
-    words.  Rows with a null ``doc_id`` come first in the order of occurrences.
+    Rows that repeat both ``doc_id`` and text are one document and all keep the same lines.
+    Rows with a null ``doc_id`` come first in the order of occurrences.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text_key = F.xxhash64("text").alias("text_key")
@@ -191,12 +191,15 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.85, far: int = 24
              .join(words.select(F.col("key").alias("b"), F.col("words").alias("words_b")), "b")
              .mapInArrow(_verify(similarity), "a long, b long"))
     groups = connected_components(links, "line-groups")
-    grouped = lines.select("doc_id", "text_key", "line", "key").join(
-        groups, F.col("key") == F.col("node"), "left").withColumn("group", F.coalesce("component", "key"))
-    kept = grouped.groupBy("group").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    dropped = (grouped.join(kept, "group").where(~place.eqNullSafe(F.col("kept")))
+    # Each group keeps the first place of its lines.  Documents then compare their own lines with those that
+    # stay in them, so that all places of a common line never meet in one task.
+    kept = (firsts.select("key", "place").join(groups, F.col("key") == F.col("node"), "left")
+            .groupBy(F.coalesce("component", "key")).agg(F.min("place").alias("place")).select("place.*"))
+    dropped = (lines.select("doc_id", "text_key", "line", F.lit(None).cast("int").alias("stays"))
+               .unionByName(kept.select("doc_id", "text_key", "line", F.col("line").alias("stays")))
                .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-               .agg(F.collect_set("line").alias("_dropped")))
+               .agg(F.array_except(F.collect_set("line"), F.collect_set("stays")).alias("_dropped"))
+               .where(F.size("_dropped") > 0))
     return _without_lines(docs, text_key, dropped)
 
 

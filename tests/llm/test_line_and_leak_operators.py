@@ -37,6 +37,7 @@ def test_repeated_lines_go_and_others_stay(spark):
     assert by_row[0] == (long + "\n\nOwn line one.", 0)
     assert by_row[1] == (sentence(2), 2)
     assert by_row[3] == (None, 0) and by_row[4] == ("", 0) and by_row[5] == (" \n\t", 0)
+    assert by_row[2] == by_row[6] == (sentence(3), 0)
     assert by_row[7] == (sentence(4), 0)
     assert drop_repeated_lines(docs.limit(0)).collect() == []
 
