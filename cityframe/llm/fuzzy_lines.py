@@ -180,13 +180,18 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.85, far: int = 24
     text_key = F.xxhash64("text").alias("text_key")
     lines = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key, "text").mapInArrow(_lines, _LINES), "lines")
     place = F.struct("doc_id", "text_key", "line")
-    firsts = lines.groupBy("key").agg(F.min(place).alias("place"), F.first("bits_a").alias("bits_a"),
-                                      F.first("bits_b").alias("bits_b"))
+    firsts = stored(lines.groupBy("key").agg(F.min(place).alias("place"), F.first("bits_a").alias("bits_a"),
+                                             F.first("bits_b").alias("bits_b")), "first-lines")
     pairs = stored(firsts.select("key", "bits_a", "bits_b")
                    .mapInArrow(_deal_blocks(buckets), "bucket int, value binary, key binary, bits binary")
                    .groupBy("bucket").applyInArrow(_candidates(far), "a long, b long").distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    words = stored(lines.select("key", "words").join(wanted, "key").groupBy("key").agg(F.first("words").alias("words")), "line-words")
+    # Words come from a line's first place alone: its copies, however many, are dealt out by place.
+    source = firsts.join(wanted, "key").select(
+        F.col("key").alias("_key"), *[F.col("place")[c].alias("_" + c) for c in ("doc_id", "line")])
+    words = stored(lines.select("doc_id", "line", "key", "words").join(
+        source, (F.col("key") == F.col("_key")) & (F.col("line") == F.col("_line")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")))
+        .groupBy("key").agg(F.first("words").alias("words")), "line-words")
     links = (pairs.join(words.select(F.col("key").alias("a"), F.col("words").alias("words_a")), "a")
              .join(words.select(F.col("key").alias("b"), F.col("words").alias("words_b")), "b")
              .mapInArrow(_verify(similarity), "a long, b long"))
