@@ -1,10 +1,10 @@
 """Removing lines that nearly repeat another line of the corpus.
 
-Lines are compared by their words, with A-Z lower-cased and white space ignored.  Each distinct
-line gets a 128-bit SimHash; lines whose hashes agree in one of six blocks are candidates, as
-any two hashes that differ in at most five bits must.  Candidates become links if the edit
-similarity of their word sequences is high enough.  Of each connected group of lines the
-first occurrence stays, by ``doc_id`` and line number.
+Lines are compared by their words, with A-Z lower-cased and white space ignored.  Edits leave
+most runs of three words as they are, so each distinct line is listed under its runs of smallest
+hash, enough of them that similar lines share one.  Lines that meet under a run become links
+if the edit similarity of their word sequences is high enough.  Of each connected group of
+lines the first occurrence stays, by ``doc_id`` and line number.
 """
 
 from __future__ import annotations
@@ -17,30 +17,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityframe.llm.tables import connected_components, read_table, stored
-from cityframe.llm.text import mix, text_buffer, text_slices, word_hashes
-
-BLOCKS = 6
-_BLOCK_BITS = 21
-#: Each byte value as eight one-byte counters, one for each bit.
-_LANES = np.ascontiguousarray(np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)).view(np.uint64).ravel()
-
-
-def simhashes(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """128-bit SimHash, as two integers, of each line; ``begins`` holds the first word of each line."""
-    sizes = np.diff(np.append(begins, len(words)))
-    # A counter holds up to 255, so longer lines are summed in pieces.
-    pieces = -(-sizes // 255)
-    line = np.repeat(np.arange(len(sizes)), pieces)
-    piece = np.arange(len(line)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    starts = begins[line] + 255 * piece
-    counts = np.empty((len(line), 16), dtype=np.uint64)
-    both = (words, mix(words + np.uint64(0x632BE59BD9B4E019)))
-    for half, hashes in enumerate(both):
-        octets = hashes.view(np.uint8).reshape(-1, 8)
-        for k in range(8):
-            counts[:, 8 * half + k] = np.add.reduceat(_LANES[octets[:, k]], starts)
-    ones = np.add.reduceat(counts.view(np.uint8).astype(np.int32), np.cumsum(pieces) - pieces, axis=0)
-    return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.int64).reshape(-1, 2)
+from cityframe.llm.text import mix, text_buffer, text_slices, window_hashes, word_hashes
+
+#: Words of a run.
+RUN = 3
+#: Most runs that a line is listed under.  Lines of up to 33 words need no more to meet every similar line.
+MOST_RUNS = 16
+#: Groups of up to so many lines are compared pair by pair, all groups at once.
+_SMALL = 8
+#: Cells in which the words of a line are counted.
+_CELLS = 64
+
+
+def _edits(words: np.ndarray, similarity: float) -> np.ndarray:
+    """Most edits between two similar lines of which the longer one has so many words."""
+    return np.floor((1 - similarity) * words + 1e-9).astype(np.int64)
+
+
+def listed_runs(words: np.ndarray, offsets: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs that each line is listed under, and their lines; ``offsets`` holds where lines begin.
+
+    An edit changes at most ``RUN`` runs, so of two lines ``n`` edits apart, the ``RUN * n + 1``
+    runs of smallest hash of each have one in common.
+    """
+    sizes = np.diff(offsets)
+    hashes, first = window_hashes(mix(words.astype(np.uint64) + np.uint64(1)), np.repeat(np.arange(len(sizes)), sizes), RUN)
+    line = np.searchsorted(offsets, first, side="right") - 1
+    order = np.lexsort((hashes, line))
+    hashes, line = hashes[order], line[order]
+    edits = _edits(np.floor(sizes / similarity + 1e-9), similarity)  # against the longest similar line
+    wanted = np.where(edits > 0, np.minimum(RUN * edits + 1, MOST_RUNS), 0)
+    listed = np.arange(len(line)) - np.searchsorted(line, line) < wanted[line]
+    return hashes[listed].view(np.int64), line[listed]
 
 
 def edit_distance(a: Sequence, b: Sequence) -> int:
@@ -75,11 +83,11 @@ def _similar(a: bytes, b: bytes, similarity: float) -> bool:
     return edit_distance(a[:len(a) - end].tolist(), b[:len(b) - end].tolist()) <= (1 - similarity) * longest + 1e-9
 
 
-_LINES = "doc_id long, text_key long, line int, key long, bits_a long, bits_b long, words binary"
+_LINES = "doc_id long, text_key long, line int, key long, words binary"
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each line that has words: its place, its key, SimHash and word sequence."""
+    """One row for each line that has words: its place, its key and word sequence."""
     for batch in text_slices(batches):
         data, offsets = text_buffer(batch.column("text"))
         breaks = np.flatnonzero(data == 10) + 1
@@ -93,79 +101,121 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = line - np.searchsorted(begins, offsets[row], side="right") + 1
         place = np.arange(len(words)) - np.repeat(first, np.diff(np.append(first, len(words))))
         keys = np.add.reduceat(mix(words + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first)
-        bits = simhashes(words, first)
         short = (words & np.uint64(0xFFFF)).astype(np.uint16)
         ends = np.append(first, len(words)).astype(np.int32) * 2
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(row)), batch.column("text_key").take(pa.array(row)),
              pa.array(number.astype(np.int32)), pa.array((mix(keys) >> np.uint64(1)).astype(np.int64)),
-             pa.array(bits[:, 0]), pa.array(bits[:, 1]),
              pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(short)])],
-            names=["doc_id", "text_key", "line", "key", "bits_a", "bits_b", "words"])
+            names=["doc_id", "text_key", "line", "key", "words"])
+
+
+def _sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all lines of a column and where each line begins."""
+    data, offsets = text_buffer(column)
+    return np.frombuffer(data.tobytes(), dtype=np.uint16), offsets // 2
 
 
-def _deal_blocks(buckets: int):
-    """The six blocks of each line's hash, dealt into buckets by block value."""
+def _deal_runs(similarity: float, buckets: int):
+    """The runs that lines are listed under, dealt into buckets."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("key").to_numpy()
-            bits = np.column_stack([batch.column(c).to_numpy() for c in ("bits_a", "bits_b")])
-            ones = np.unpackbits(np.ascontiguousarray(bits).view(np.uint8).reshape(len(keys), 16), axis=1)
-            powers = (1 << np.arange(_BLOCK_BITS)).astype(np.float64)
-            for block in range(BLOCKS):
-                value = (ones[:, block * _BLOCK_BITS:(block + 1) * _BLOCK_BITS] @ powers).astype(np.int64) * BLOCKS + block
-                bucket = (mix(value.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                ends = np.concatenate(([0], np.cumsum(np.bincount(bucket, minlength=buckets))))
-                used = np.flatnonzero(np.diff(ends))
-                parts = [order[ends[b]:ends[b + 1]] for b in used]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(used.astype(np.int32)), pa.array([value[p].tobytes() for p in parts], pa.binary()),
-                     pa.array([keys[p].tobytes() for p in parts], pa.binary()),
-                     pa.array([bits[p].tobytes() for p in parts], pa.binary())], names=["bucket", "value", "key", "bits"])
+            runs, line = listed_runs(*_sequences(batch.column("words")), similarity)
+            keys = batch.column("key").to_numpy()[line]
+            bucket = (mix(runs.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            ends = np.concatenate(([0], np.cumsum(np.bincount(bucket, minlength=buckets))))
+            used = np.flatnonzero(np.diff(ends))
+            parts = [order[ends[b]:ends[b + 1]] for b in used]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(used.astype(np.int32)), pa.array([runs[p].tobytes() for p in parts], pa.binary()),
+                 pa.array([keys[p].tobytes() for p in parts], pa.binary())], names=["bucket", "run", "key"])
 
     return deal
 
 
-def _candidates(far: int):
-    """Pairs of one bucket that agree in a block and differ in at most ``far`` bits.
+def _meetings(table: pa.Table) -> pa.Table:
+    """The groups of lines that share a run of one bucket, each group once, named by its lines."""
+    run, key = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=np.int64) for c in ("run", "key"))
+    order = np.lexsort((key, run))
+    run, key = run[order], key[order]
+    new = np.concatenate(([True], (run[1:] != run[:-1]) | (key[1:] != key[:-1])))  # a line may hold a run twice
+    run, key = run[new], key[new]
+    begins = np.flatnonzero(np.concatenate(([True], run[1:] != run[:-1])))
+    ends = np.append(begins[1:], len(run))
+    names = mix(np.add.reduceat(mix(key.view(np.uint64)), begins)).view(np.int64)
+    shared = np.flatnonzero(ends - begins > 1)
+    shared = shared[np.unique(names[shared], return_index=True)[1]]
+    return pa.table({"meeting": pa.array(names[shared]),
+                     "keys": pa.array([key[begins[i]:ends[i]] for i in shared], pa.list_(pa.int64()))})
+
+
+def _link(similarity: float):
+    """Links between similar lines of each meeting; rows come ordered by meeting.
 
-    The lines of a block value meet its first line; those far from it meet the first of the
-    rest, and so on, so a large group of variants costs its size, not its square.
+    Any two similar lines of a meeting end up connected, directly or through others.
     """
 
-    def find(table: pa.Table) -> pa.Table:
-        value, key, bits = (np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.int64) for x in table.column(c)])
-                            for c in ("value", "key", "bits"))
-        bits = bits.reshape(-1, 2)
-        order = np.lexsort((key, value))
-        value, key, bits = value[order], key[order], bits[order]
-        pairs = [np.zeros((0, 2), dtype=np.int64)]
-        while len(value) > 1:  # one round compares all values' lines with their first
-            first = np.concatenate(([True], value[1:] != value[:-1]))
-            leader = np.maximum.accumulate(np.where(first, np.arange(len(value)), 0))
-            others = np.flatnonzero(~first)
-            leader = leader[others]
-            near = np.bitwise_count(bits[others] ^ bits[leader]).sum(axis=1) <= far
-            pairs.append(np.column_stack((key[leader[near]], key[others[near]])))
-            value, key, bits = value[others[~near]], key[others[~near]], bits[others[~near]]
-        pairs = np.unique(np.concatenate(pairs), axis=0)
-        return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
-
-    return find
-
-
-def _verify(similarity: float):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(parts).combine_chunks()
+        meeting, key = table.column("meeting").to_numpy(), table.column("key").to_numpy()
+        column = table.column("words")
+        words, offsets = _sequences(column)
+        sizes = np.diff(offsets)
+        cells = np.repeat(np.arange(len(sizes)), sizes) * _CELLS + words % _CELLS
+        counts = np.bincount(cells, minlength=len(sizes) * _CELLS).astype(np.int32).reshape(-1, _CELLS)
+
+        def similar(a, b):
+            # An edit changes the counts by two at most.
+            near = np.abs(counts[a] - counts[b]).sum(axis=1) <= 2 * _edits(np.maximum(sizes[a], sizes[b]), similarity)
+            a = np.broadcast_to(a, near.shape)
+            for i in np.flatnonzero(near):
+                near[i] = _similar(column[int(a[i])].as_py(), column[int(b[i])].as_py(), similarity)
+            return near
+
+        begins = np.flatnonzero(np.concatenate(([True], meeting[1:] != meeting[:-1])))[:len(meeting)]
+        ends = np.append(begins[1:], len(meeting))
+        small = np.repeat(ends - begins <= _SMALL, ends - begins)
+        links = [np.zeros((0, 2), dtype=np.int64)]
+        for step in range(1, _SMALL):
+            a = np.flatnonzero(small[step:] & (meeting[step:] == meeting[:-step]))
+            a = a[similar(a, a + step)]
+            links.append(np.column_stack((key[a], key[a + step])))
+        for begin, end in zip(begins, ends):
+            if end - begin <= _SMALL:
+                continue
+            # Lines linked to one that was compared are compared with the rest in turn.
+            rest, linked = np.arange(begin, end), []
+            while len(rest):
+                if not linked:
+                    linked, rest = [rest[0]], rest[1:]
+                line = linked.pop()
+                found = similar(np.array([line]), rest)
+                links.append(np.column_stack((np.full(found.sum(), key[line]), key[rest[found]])))
+                linked.extend(rest[found])
+                rest = rest[~found]
+        links = np.concatenate(links)
+        return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, last = [], None  # rows of the meeting that may go on in the next batch
         for batch in batches:
-            good = [_similar(a.as_py(), b.as_py(), similarity) for a, b in zip(batch.column("words_a"), batch.column("words_b"))]
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+            if not batch.num_rows:
+                continue
+            meeting = batch.column("meeting").to_numpy()
+            begin = int(np.searchsorted(meeting, meeting[-1]))
+            if meeting[-1] != last:
+                yield compare([*held, batch.slice(0, begin)])
+                held, last = [], meeting[-1]
+            held.append(batch.slice(begin))
+        if held:
+            yield compare(held)
 
-    return verify
+    return link
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.85, far: int = 24) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     """``docs`` without the lines that repeat or nearly repeat an earlier one.
 
     ``docs`` needs ``doc_id`` and ``text``.  Returns one row per input row with every column
@@ -180,21 +230,13 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.85, far: int = 24
     text_key = F.xxhash64("text").alias("text_key")
     lines = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key, "text").mapInArrow(_lines, _LINES), "lines")
     place = F.struct("doc_id", "text_key", "line")
-    firsts = stored(lines.groupBy("key").agg(F.min(place).alias("place"), F.first("bits_a").alias("bits_a"),
-                                             F.first("bits_b").alias("bits_b")), "first-lines")
-    pairs = stored(firsts.select("key", "bits_a", "bits_b")
-                   .mapInArrow(_deal_blocks(buckets), "bucket int, value binary, key binary, bits binary")
-                   .groupBy("bucket").applyInArrow(_candidates(far), "a long, b long").distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    # Words come from a line's first place alone: its copies, however many, are dealt out by place.
-    source = firsts.join(wanted, "key").select(
-        F.col("key").alias("_key"), *[F.col("place")[c].alias("_" + c) for c in ("doc_id", "line")])
-    words = stored(lines.select("doc_id", "line", "key", "words").join(
-        source, (F.col("key") == F.col("_key")) & (F.col("line") == F.col("_line")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-        .groupBy("key").agg(F.first("words").alias("words")), "line-words")
-    links = (pairs.join(words.select(F.col("key").alias("a"), F.col("words").alias("words_a")), "a")
-             .join(words.select(F.col("key").alias("b"), F.col("words").alias("words_b")), "b")
-             .mapInArrow(_verify(similarity), "a long, b long"))
+    firsts = stored(lines.groupBy("key").agg(F.min(place).alias("place"), F.first("words").alias("words")), "first-lines")
+    meetings = stored(firsts.select("key", "words")
+                      .mapInArrow(_deal_runs(similarity, buckets), "bucket int, run binary, key binary")
+                      .groupBy("bucket").applyInArrow(_meetings, "meeting long, keys array<long>")
+                      .dropDuplicates(["meeting"]), "line-meetings")
+    links = (meetings.select("meeting", F.explode("keys").alias("key")).join(firsts.select("key", "words"), "key")
+             .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_link(similarity), "a long, b long"))
     groups = connected_components(links, "line-groups")
     # Each group keeps the first place of its lines.  Documents then compare their own lines with those that
     # stay in them, so that all places of a common line never meet in one task.

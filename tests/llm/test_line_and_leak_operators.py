@@ -42,6 +42,28 @@ def test_repeated_lines_go_and_others_stay(spark):
     assert drop_repeated_lines(docs.limit(0)).collect() == []
 
 
+def edited(words, edits, rng):
+    """``words`` with so many words replaced, left out or put in."""
+    words = list(words)
+    for at in sorted(rng.sample(range(len(words)), edits), reverse=True):
+        words[at:at + 1] = rng.choice(([f"new{rng.random()}"], [], [words[at], f"new{rng.random()}"]))
+    return words
+
+
+def test_lines_close_to_the_threshold_are_found(spark):
+    rng, rows = random.Random(3), []
+    for n in range(10, 61):
+        for _ in range(12):
+            line = sentence(rng.random(), n).split()
+            rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(edited(line, int(0.15 * n), rng)))]
+    alike = {i + 1 for i in range(0, len(rows), 2)
+             if edit_distance(rows[i][1].split(), rows[i + 1][1].split()) <= 0.15 * max(len(t.split()) for _, t in rows[i:i + 2])}
+    dropped = {r.doc_id for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+               .where("lines_dropped > 0").collect()}
+    assert len(alike) > 500 and dropped <= alike
+    assert len(dropped) >= 0.995 * len(alike)
+
+
 def test_benchmark_items_are_found_with_other_values(spark):
     question = ("a farmer named Alice sells 12 baskets of apples at the market for 3 dollars each and then "
                 "gives 12 baskets to her neighbour who had 12 baskets of pears before how much money does she have left")
