@@ -64,6 +64,15 @@ def test_lines_close_to_the_threshold_are_found(spark):
     assert len(dropped) >= 0.995 * len(alike)
 
 
+def test_variants_of_one_form_are_compared_with_each_other(spark):
+    frame, rows = sentence(8, 40).split(), []
+    for form in range(20):  # a quarter of the words differ between forms, one word within a form
+        filled = [f"value{form}x{i}" if i % 4 == 0 else w for i, w in enumerate(frame)]
+        rows += [(2 * form, " ".join(filled)), (2 * form + 1, " ".join([*filled[:-1], "changed"]))]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in got.where("lines_dropped > 0").collect()} == set(range(1, 40, 2))
+
+
 def test_benchmark_items_are_found_with_other_values(spark):
     question = ("a farmer named Alice sells 12 baskets of apples at the market for 3 dollars each and then "
                 "gives 12 baskets to her neighbour who had 12 baskets of pears before how much money does she have left")
