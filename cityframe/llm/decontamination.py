@@ -2,9 +2,10 @@
 
 Documents and benchmark items become templates: numbers, names and units are replaced by typed
 placeholders, other words are lower-cased, punctuation is ignored.  Windows of five template
-words are joined by hash.  An item counts as found in a document if the document holds enough
-of its windows and its placeholders are filled consistently: one value of the item always
-stands for one value of the document.
+words are joined by hash, and so are windows of the words themselves, as a copy in other case
+has no names to recognise.  An item counts as found in a document if the document holds enough
+of its windows and, in one copy at least, its placeholders are filled consistently: one value of
+the item always stands for one value of the copy.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ _SENTENCE_END[[ord(c) for c in ".!?:\n\""]] = True
 
 _NUMBER, _NAME, _UNIT = (np.uint64(v) for v in (0x4E554D, 0x4E414D45, 0x554E4954))
 _FILTER_BITS = 27
+#: Sets hashes of plain words apart from those of templates.
+_PLAIN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _hashes_of(words: list[str]) -> np.ndarray:
@@ -81,32 +84,45 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return shape, words, number | name | unit, rows
 
 
+_WINDOWS = "hash long, window long, plain boolean, at long, slots array<bigint>"
+
+
 def _windows(only_in: np.ndarray | None):
-    """Template windows of each row with their slots; ``only_in`` is a filter of the windows wanted."""
+    """Windows of each row by template and by plain words, with their place and slots.
+
+    ``window`` is the template's hash in both cases.  ``only_in`` is a filter of the hashes wanted;
+    without it, windows of too few literals are left out in both forms.
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             shape, words, slot, rows = template(batch.column("text"))
-            hashes, first = window_hashes(shape, rows, WINDOW)
+            names, begins = window_hashes(shape, rows, WINDOW)
             filled = np.concatenate(([0], np.cumsum(slot, dtype=np.int64)))
-            good = filled[first + WINDOW] - filled[first] <= WINDOW - LITERALS
-            if only_in is not None:
-                cell = hashes >> np.uint64(64 - _FILTER_BITS)
-                good &= (only_in[(cell >> np.uint64(3)).astype(np.int64)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            hashes, first = hashes[good], first[good]
-            if not len(first):
-                continue
-            slots = [[int(v) for v in words[f:f + WINDOW][slot[f:f + WINDOW]].view(np.int64)] for f in first]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row").take(pa.array(rows[first])), pa.array(hashes.view(np.int64)),
-                 pa.array(slots, pa.list_(pa.int64()))], names=["row", "window", "slots"])
+            literal = filled[begins + WINDOW] - filled[begins] <= WINDOW - LITERALS
+            for plain in (False, True):
+                hashes = window_hashes(words, rows, WINDOW)[0] ^ _PLAIN if plain else names
+                good = literal
+                if only_in is not None:
+                    cell = hashes >> np.uint64(64 - _FILTER_BITS)
+                    good = (only_in[(cell >> np.uint64(3)).astype(np.int64)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    good &= plain | literal
+                first = begins[good]
+                if not len(first):
+                    continue
+                slots = [[int(v) for v in words[f:f + WINDOW][slot[f:f + WINDOW]].view(np.int64)] for f in first]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row").take(pa.array(rows[first])), pa.array(hashes[good].view(np.int64)),
+                     pa.array(names[good].view(np.int64)), pa.array(np.full(len(first), plain)),
+                     pa.array(first - np.searchsorted(rows, rows[first])), pa.array(slots, pa.list_(pa.int64()))],
+                    names=["row", "hash", "window", "plain", "at", "slots"])
 
     return windows
 
 
 def _window_filter(windows: DataFrame) -> np.ndarray:
     """A bit for each leading ``_FILTER_BITS`` bits of a window's hash: 16 MB, however many windows there are."""
-    words = (windows.withColumn("cell", F.shiftrightunsigned("window", 64 - _FILTER_BITS))
+    words = (windows.withColumn("cell", F.shiftrightunsigned("hash", 64 - _FILTER_BITS))
              .select(F.shiftright("cell", 6).alias("word"), F.expr("shiftleft(1L, cast(cell & 63 as int))").alias("bit")))
     found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
     table = np.zeros(1 << (_FILTER_BITS - 6), dtype=np.int64)
@@ -125,25 +141,32 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, percent: int = 7
     ``doc_id`` count as one document, likewise items; null ids are ids of their own.
     """
     items = stored(benchmark.select(F.struct(F.col("item_id").alias("id")).alias("row"), "text")
-                   .mapInArrow(_windows(None), f"row struct<id:{benchmark.schema['item_id'].dataType.simpleString()}>, "
-                                               "window long, slots array<bigint>"), "item-windows")
+                   .mapInArrow(_windows(None), f"row struct<id:{benchmark.schema['item_id'].dataType.simpleString()}>, {_WINDOWS}"),
+                   "item-windows")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     hits = (docs.select(F.struct(F.col("doc_id").alias("id")).alias("row"), "text")
-            .mapInArrow(_windows(_window_filter(items)), f"row struct<id:{id_type}>, window long, slots array<bigint>")
-            .distinct())
-    sizes = items.groupBy("row").agg(F.count_distinct("window").alias("windows"))
-    matches = stored(hits.withColumnsRenamed({"row": "doc", "slots": "theirs"}).join(
-        items.distinct().withColumnsRenamed({"row": "item", "slots": "ours"}), "window"), "window-matches")
+            .mapInArrow(_windows(_window_filter(items)), f"row struct<id:{id_type}>, {_WINDOWS}")
+            .select(F.col("row").alias("doc"), "hash", F.col("at").alias("doc_at"), F.col("slots").alias("theirs")).distinct())
+    sizes = items.groupBy("row").agg(F.count_distinct("window").alias("windows"), (F.max("at") + WINDOW).alias("length"))
+    matches = stored(hits.join(items.distinct().withColumnsRenamed({"row": "item", "slots": "ours"}), "hash")
+                     .withColumn("theirs", F.when(F.col("plain"), F.col("ours")).otherwise(F.col("theirs"))), "window-matches")
     verbatim = F.count_distinct(F.when(F.col("ours") == F.col("theirs"), F.col("window")))
     enough = (matches.groupBy("doc", "item").agg(F.count_distinct("window").alias("found"), verbatim.alias("verbatim"))
               .join(sizes.withColumnRenamed("row", "item"), "item").where(F.col("found") * 100 >= F.col("windows") * percent))
-    # Over all windows that overlap it, a value of the item must stand for one value of the document.
-    slots = (matches.join(enough.select("doc", "item"), ["doc", "item"])
-             .select("doc", "item", F.explode_outer(F.arrays_zip("ours", "theirs")).alias("slot"))
-             .groupBy("doc", "item", "slot.ours").agg(F.count_distinct("slot.theirs").alias("values"))
-             .groupBy("doc", "item").agg(F.max("values").alias("values")))
     same = F.col("verbatim") * 100 >= F.col("windows") * percent
-    return (enough.join(slots, ["doc", "item"]).where(same | (F.col("values") <= 1))
+    # Windows of one copy agree on where it begins, give or take a quarter of the item.  Place null is the whole document.
+    step = F.floor((F.col("doc_at") - F.col("at")) / F.greatest(F.col("length") / 4, F.lit(1)))
+    slot = F.col("slot")
+    copies = (matches.join(enough.select("doc", "item", "windows", "length"), ["doc", "item"])
+              .withColumn("place", F.explode(F.array(F.lit(None).cast("long"), step, step - 1)))
+              .select("doc", "item", "windows", "place", "window", F.explode_outer(F.arrays_zip("ours", "theirs")).alias("slot"))
+              .groupBy("doc", "item", "windows", "place")
+              .agg(F.count_distinct("window").alias("held"), F.count_distinct(slot["ours"]).alias("values"),
+                   F.count_distinct(F.when(slot["ours"].isNotNull(), slot)).alias("fillings")))
+    # Each value of the item must stand for one value of the copy.
+    consistent = (copies.where((F.col("held") * 100 >= F.col("windows") * percent) & (F.col("values") == F.col("fillings")))
+                  .select("doc", "item", F.lit(True).alias("consistent")).distinct())
+    return (enough.join(consistent, ["doc", "item"], "left").where(same | F.col("consistent"))
             .select(F.col("doc.id").alias("doc_id"), F.col("item.id").alias("item_id"), "windows", "found", same.alias("same_values")))
 
 

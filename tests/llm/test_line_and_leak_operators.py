@@ -86,3 +86,12 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert found == {(1, 10): True, (2, 10): False}
     assert sorted(r.doc_id for r in without_benchmark_items(docs, items).collect()) == [3, 4, 5, 6, 7]
     assert find_benchmark_items(docs, items.limit(0)).collect() == []
+
+
+def test_benchmark_copies_in_other_case_are_found(spark):
+    question = ("Last week Natalia sold clips to 48 of her friends in April, and then Natalia sold half as many clips to "
+                "Weng in May. How many clips did Natalia sell to Weng and Betty altogether in April and May?")
+    docs = spark.createDataFrame([(1, question.lower()), (2, question.upper()), (3, sentence(10))], "doc_id long, text string")
+    items = spark.createDataFrame([(10, question)], "item_id int, text string")
+    found = {r.doc_id: r.same_values for r in find_benchmark_items(docs, items).collect()}
+    assert found == {1: True, 2: True}
