@@ -88,10 +88,14 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert find_benchmark_items(docs, items.limit(0)).collect() == []
 
 
-def test_benchmark_copies_in_other_case_are_found(spark):
+def test_benchmark_copies_in_other_case_or_repeated_with_other_values_are_found(spark):
     question = ("Last week Natalia sold clips to 48 of her friends in April, and then Natalia sold half as many clips to "
                 "Weng in May. How many clips did Natalia sell to Weng and Betty altogether in April and May?")
-    docs = spark.createDataFrame([(1, question.lower()), (2, question.upper()), (3, sentence(10))], "doc_id long, text string")
+    first = question.replace("48", "12").replace("Natalia", "Maria")
+    second = question.replace("48", "30").replace("Natalia", "Joanna")
+    rows = [(1, question.lower()), (2, question.upper()), (3, f"{first} {sentence(9)} {second}"), (4, f"{first} {second}"),
+            (5, sentence(10))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(10, question)], "item_id int, text string")
     found = {r.doc_id: r.same_values for r in find_benchmark_items(docs, items).collect()}
-    assert found == {1: True, 2: True}
+    assert found == {1: True, 2: True, 3: False, 4: False}
