@@ -2,7 +2,8 @@
 
 A page is cut into blocks at block-level tags.  The first pass decides what it can: blocks in
 menus, footers, forms, adverts and the like are boilerplate, as are blocks made of links; long
-blocks with many stop words are text.  In the second pass every short or doubtful block takes
+blocks with many stop words are text, and in a page whose language has none that are known, long
+blocks of sentences.  In the second pass every short or doubtful block takes
 the label of the nearest decided blocks around it.
 """
 
@@ -52,23 +53,32 @@ subscribe toolbar widget widgets""".split())
 LONG_WORDS = 15
 STOP_SHARE = 0.15
 LINK_SHARE = 0.5
+#: Letters of scripts that set no spaces between words; two count as a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+#: Ends of sentences.  Thai and Lao have none, so their letters count.
+_SENTENCE = re.compile("[.!?\u2026\u3002\uff01\uff1f\u0964\u061f\u06d4\u1362\u104b\u17d4\u0e00-\u0eff]")
 
 
 class _Block:
-    """A block of text; ``good`` is None while it is undecided."""
+    """A block of text; ``good`` is None while it is undecided.
 
-    __slots__ = ("text", "article", "good")
+    ``words`` and ``stops`` count the words and stop words of long blocks that are no boilerplate.
+    """
+
+    __slots__ = ("text", "article", "good", "words", "stops")
 
     def __init__(self, text: str, linked: int, article: int, boilerplate: bool, heading: bool):
-        self.text, self.article = text, article
+        self.text, self.article, self.words, self.stops = text, article, 0, 0
         words = text.lower().split(" ")
+        size = len(words) if text.isascii() else max(len(words), len(_UNSPACED.findall(text)) // 2)
         if boilerplate or linked > LINK_SHARE * len(text):
             self.good = False
-        elif heading or len(words) < LONG_WORDS:
+        elif heading or size < LONG_WORDS:
             self.good = None
         else:
             stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)
-            self.good = True if stops >= STOP_SHARE * len(words) else None
+            self.words, self.stops = size, stops
+            self.good = True if stops >= STOP_SHARE * size else None
 
 
 def blocks(page: str) -> list[_Block]:
@@ -138,6 +148,10 @@ def main_text(page: str) -> str:
     found = blocks(page)
     if any(b.article for b in found):  # what stands beside an article does not belong to it
         found = [b for b in found if b.article]
+    elif sum(b.stops for b in found) < STOP_SHARE * sum(b.words for b in found):  # in a language without known stop words
+        for block in found:
+            if block.words and _SENTENCE.search(block.text):
+                block.good = True
     decided = [i for i, b in enumerate(found) if b.good is not None]
     before, nearest = None, iter([*decided, None])
     after, keep = next(nearest), []

@@ -15,6 +15,16 @@ from cityframe.llm.warc import digest, read_archives, records, write_archives
 from cityframe.session import scratch_path
 
 
+@pytest.mark.parametrize("text", [
+    "Wczoraj wieczorem mieszkańcy miasteczka spotkali się przy starym moście, żeby wspólnie posadzić kilkanaście młodych drzew. "
+    "Burmistrz podziękował wszystkim uczestnikom.",
+    "Вчера вечером жители городка собрались у старого моста, чтобы вместе посадить несколько молодых деревьев. Мэр поблагодарил всех.",
+    "昨天晚上，小镇的居民聚集在老桥旁边，一起种下了十几棵小树。镇长感谢了所有参加活动的人，并邀请他们明年再来。"])
+def test_text_in_other_languages_is_kept_without_an_article(text):
+    page = f"<nav><a href='/'>Menu</a></nav><div><p>{text}</p></div><footer>2024</footer>"
+    assert main_text(page) == text
+
+
 def test_archives_return_every_page(spark):
     rows = [(1, "http://a/1", "<p>é</p>"), (2, "http://a/2", "<p>é</p>"), (3, None, None), (4, "http://a/4", ""), (None, "u", "x" * 3_000_000),
             (5, "http://a/5", "<p>é</p>")]
