@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -70,6 +71,21 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def split_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of a text column as they are written, and where each row's words begin (one offset more than rows).
+
+    Only ASCII white space separates words.  A null row has none.
+    """
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    pieces = pc.ascii_split_whitespace(column.fill_null(""))
+    words = pieces.flatten()  # white space at either end of a row leaves an empty piece there
+    filled = pc.not_equal(words, "")
+    before = np.concatenate(([0], np.cumsum(filled.to_numpy(zero_copy_only=False))))
+    offsets = pieces.offsets.to_numpy()
+    return words.filter(filled), before[offsets - offsets[0]]
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE,
                window: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One hash per word of all rows, in order, and the word's first and last byte.
