@@ -16,4 +16,7 @@ so a lost executor costs only its own tasks.
 * ``fuzzy_lines``      -- removing near-duplicate lines
 * ``similarity_join``  -- documents linked by shared five-word shingles
 * ``decontamination``  -- finding benchmark questions in documents, reworded values included
+* ``divergence``       -- how the vocabularies of sources differ
+* ``toxicity``         -- toxic texts, found without minding which identities they mention
+* ``periodic_runs``    -- stretches of words that repeat themselves
 """
