@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cityframe.llm.tables import read_table, stored
-from cityframe.llm.text import split_words, text_buffer
+from cityframe.llm.text import split_words, text_buffer, text_slices
 
 #: A term is a run of ASCII letters and of characters beyond ASCII; A-Z count as a-z.
 _TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
@@ -29,9 +29,9 @@ _SCALE = 1_000_000_000
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
-    """Batches joined until they hold ``max_bytes`` of text, so that common chunks are counted together."""
+    """Rows joined until they hold ``max_bytes`` of text, so that common chunks are counted together."""
     waiting, size = [], 0
-    for batch in batches:
+    for batch in text_slices(batches, max_bytes=max_bytes // 4):
         waiting.append(batch)
         size += int(text_buffer(batch.column("text"))[1][-1])
         if size >= max_bytes:
@@ -55,38 +55,53 @@ _CHUNKS = ("bucket int, lang string, first int, names array<string>, chunks arra
            "sources array<int>, counts array<bigint>, of_id array<int>, ids array<bigint>")
 
 
-def _count_chunks(buckets: int, enough: int, max_bytes: int):
-    """Chunks of each piece and language by hash bucket, numbered from ``first`` on.
+class _Dealt:
+    """Chunks of one language, numbered in the order of their hash buckets.
 
-    ``counts`` are the occurrences of the chunks ``of_count`` in the sources with those places in
-    ``names``; ``ids`` are documents that hold the chunks ``of_id``, ``enough`` of each at most.
+    ``place`` has the number of each.  What is counted by them is packed as one row per bucket.
     """
 
+    def __init__(self, chunks: pa.Array, buckets: int):
+        bucket = np.fromiter(map(zlib.crc32, chunks.cast(pa.binary()).to_pylist()), np.int64, len(chunks)) % buckets
+        order = np.argsort(bucket, kind="stable")
+        self.place = np.empty(len(order), dtype=np.int64)
+        self.place[order] = np.arange(len(order))
+        self.chunks = chunks.take(pa.array(order))
+        self.bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+    def packed(self, lang: str, sources: list[str], used: np.ndarray, counts: np.ndarray, held: np.ndarray,
+               ids: np.ndarray) -> pa.RecordBatch:
+        """``used`` are ascending chunk * sources + source, each with a count; ``held`` ascending chunk * ids + id.
+
+        In a row chunks are numbered from ``first`` on.  ``counts`` are the occurrences of the chunks
+        ``of_count`` in the ``sources`` with those places in ``names``; ``ids`` are documents that
+        hold the chunks ``of_id``.
+        """
+        buckets, n_sources, n_ids = len(self.bounds) - 1, max(1, len(sources)), max(1, len(ids))
+        by_count, by_id = np.searchsorted(used // n_sources, self.bounds), np.searchsorted(held // n_ids, self.bounds)
+        batch = pa.RecordBatch.from_arrays([
+            pa.array(np.arange(buckets, dtype=np.int32)), pa.array([lang] * buckets, pa.string()),
+            pa.array(self.bounds[:-1].astype(np.int32)), pa.array([sources] * buckets, pa.list_(pa.string())),
+            _lists(self.chunks, self.bounds),
+            _lists((used // n_sources).astype(np.int32), by_count), _lists((used % n_sources).astype(np.int32), by_count),
+            _lists(counts.astype(np.int64), by_count), _lists((held // n_ids).astype(np.int32), by_id),
+            _lists(ids[held % n_ids], by_id)], names=[c.split()[0] for c in _CHUNKS.split(", ")])
+        return batch.filter(pa.array(np.diff(self.bounds) > 0))
+
+
+def _count_chunks(buckets: int, enough: int, max_bytes: int):
+    """Chunks of each piece and language by hash bucket, with at most ``enough`` ids for each."""
+
     def count_language(lang: str, rows: pa.Table) -> pa.RecordBatch:
         words, offsets = split_words(rows.column("text"))
-        coded = words.dictionary_encode()
-        bucket = np.fromiter(map(zlib.crc32, coded.dictionary.cast(pa.binary()).to_pylist()), np.int64) % buckets
-        order = np.argsort(bucket, kind="stable")
-        place = np.empty(len(order), dtype=np.int64)
-        place[order] = np.arange(len(order))
-        chunk = place[coded.indices.to_numpy()]
+        words = words.dictionary_encode()
+        dealt, lengths = _Dealt(words.dictionary, buckets), np.diff(offsets)
+        chunk = dealt.place[words.indices.to_numpy()]
         source = rows.column("source").combine_chunks().dictionary_encode()
         ids, doc = np.unique(rows.column("doc_id").to_numpy(), return_inverse=True)
-        lengths, n_sources = np.diff(offsets), len(source.dictionary)
-        used, counts = np.unique(chunk * n_sources + np.repeat(source.indices.to_numpy(), lengths), return_counts=True)
+        used, counts = np.unique(chunk * len(source.dictionary) + np.repeat(source.indices.to_numpy(), lengths), return_counts=True)
         held = np.unique(chunk * len(ids) + np.repeat(doc, lengths))
-        held = held[_first_of_each(held // len(ids), enough)]
-        bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        by_count = np.searchsorted(used // n_sources, bounds)
-        by_id = np.searchsorted(held // len(ids), bounds)
-        batch = pa.RecordBatch.from_arrays([
-            pa.array(np.arange(buckets, dtype=np.int32)), pa.array([lang] * buckets, pa.string()),
-            pa.array(bounds[:-1].astype(np.int32)), pa.array([source.dictionary.to_pylist()] * buckets, pa.list_(pa.string())),
-            _lists(coded.dictionary.take(pa.array(order)), bounds),
-            _lists((used // n_sources).astype(np.int32), by_count), _lists((used % n_sources).astype(np.int32), by_count),
-            _lists(counts.astype(np.int64), by_count), _lists((held // len(ids)).astype(np.int32), by_id),
-            _lists(ids[held % len(ids)], by_id)], names=[c.split()[0] for c in _CHUNKS.split(", ")])
-        return batch.filter(pa.array(np.diff(bounds) > 0))
+        return dealt.packed(lang, source.dictionary.to_pylist(), used, counts, held[_first_of_each(held // len(ids), enough)], ids)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in _pieces(batches, max_bytes):
@@ -110,79 +125,85 @@ def _meet(keys: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + begins[keys][owner], owner
 
 
-_TERMS = "lang string, term string, sources array<string>, counts array<bigint>, ids array<bigint>"
-
-
-def _split_chunks(enough: int):
-    """Of one hash bucket and language: takes each distinct chunk apart and adds up its counts by term."""
+def _by_term(table: pa.Table, enough: int, buckets: int) -> tuple[_Dealt, list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Takes each distinct chunk of a bucket apart once and adds up its counts by term, as ``_Dealt.packed`` wants them."""
+    texts, n = _joined(table, "chunks")
+    coded = texts.dictionary_encode()
+    code = coded.indices.to_numpy().astype(np.int64)
+    shift = np.cumsum(n) - n - table.column("first").to_numpy()  # from a row's numbers to places in ``code``
+    names, n_names = _joined(table, "names")
+    names = names.dictionary_encode()
+
+    terms, term_of, chunk_of = {}, [], []
+    for chunk, text in enumerate(coded.dictionary.cast(pa.binary()).to_pylist()):
+        for term in _TERM.findall(text):
+            term_of.append(terms.setdefault(term.lower(), len(terms)))
+            chunk_of.append(chunk)
+    dealt = _Dealt(pa.array(list(terms), pa.binary()).cast(pa.string()), buckets)
+    term_of, chunk_of = dealt.place[np.array(term_of, dtype=np.int64)], np.array(chunk_of, dtype=np.int64)
+
+    def by_chunk(column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Order of a column's elements by chunk, where each chunk's begin, and the row of each."""
+        numbers, n = _joined(table, column)
+        row = np.repeat(np.arange(len(n)), n)
+        chunk = code[numbers.to_numpy() + shift[row]]
+        order = np.argsort(chunk, kind="stable")
+        return order, np.searchsorted(chunk[order], np.arange(len(coded.dictionary) + 1)), row
+
+    order, begins, row = by_chunk("of_count")
+    source = names.indices.to_numpy()[_joined(table, "sources")[0].to_numpy() + (np.cumsum(n_names) - n_names)[row]]
+    at, owner = _meet(chunk_of, begins)
+    used, group = np.unique(term_of[owner] * len(names.dictionary) + source[order][at], return_inverse=True)
+    counts = np.zeros(len(used), dtype=np.int64)
+    np.add.at(counts, group, _joined(table, "counts")[0].to_numpy()[order][at])
+
+    order, begins, _ = by_chunk("of_id")
+    at, owner = _meet(chunk_of, begins)
+    ids, doc = np.unique(_joined(table, "ids")[0].to_numpy(), return_inverse=True)
+    held = np.unique(term_of[owner] * len(ids) + doc[order][at])
+    return dealt, names.dictionary.to_pylist(), used, counts, held[_first_of_each(held // max(1, len(ids)), enough)], ids
+
+
+def _split_chunks(enough: int, buckets: int):
+    """Chunks of a bucket and language to terms, dealt into buckets of their own."""
 
     def split(table: pa.Table) -> pa.Table:
-        texts, n = _joined(table, "chunks")
-        coded = texts.dictionary_encode()
-        code = coded.indices.to_numpy().astype(np.int64)
-        shift = np.cumsum(n) - n - table.column("first").to_numpy()  # from a row's numbers to places in ``code``
-        names, n_names = _joined(table, "names")
-        names = names.dictionary_encode()
-
-        terms, term_of, chunk_of = {}, [], []
-        for chunk, text in enumerate(coded.dictionary.cast(pa.binary()).to_pylist()):
-            for term in _TERM.findall(text):
-                term_of.append(terms.setdefault(term.lower(), len(terms)))
-                chunk_of.append(chunk)
-        term_of, chunk_of = np.array(term_of, dtype=np.int64), np.array(chunk_of, dtype=np.int64)
-
-        def by_chunk(column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """Order of a column's elements by chunk, where each chunk's begin, and the row of each."""
-            numbers, n = _joined(table, column)
-            row = np.repeat(np.arange(len(n)), n)
-            chunk = code[numbers.to_numpy() + shift[row]]
-            order = np.argsort(chunk, kind="stable")
-            return order, np.searchsorted(chunk[order], np.arange(len(coded.dictionary) + 1)), row
-
-        order, begins, row = by_chunk("of_count")
-        source = names.indices.to_numpy()[_joined(table, "sources")[0].to_numpy() + (np.cumsum(n_names) - n_names)[row]]
-        at, owner = _meet(chunk_of, begins)
-        key = term_of[owner] * len(names.dictionary) + source[order][at]
-        used, group = np.unique(key, return_inverse=True)
-        counts = np.zeros(len(used), dtype=np.int64)
-        np.add.at(counts, group, _joined(table, "counts")[0].to_numpy()[order][at])
-
-        order, begins, _ = by_chunk("of_id")
-        at, owner = _meet(chunk_of, begins)
-        ids, doc = np.unique(_joined(table, "ids")[0].to_numpy(), return_inverse=True)
-        held = np.unique(term_of[owner] * len(ids) + doc[order][at])
-        held = held[_first_of_each(held // max(1, len(ids)), enough)]
-
-        places = np.arange(len(terms) + 1)
-        by_count = np.searchsorted(used // max(1, len(names.dictionary)), places)
-        return pa.table([
-            pa.array([table.column("lang")[0].as_py()] * len(terms), pa.string()), pa.array(list(terms), pa.binary()).cast(pa.string()),
-            _lists(names.dictionary.take(pa.array(used % max(1, len(names.dictionary)))), by_count), _lists(counts, by_count),
-            _lists(ids[held % max(1, len(ids))], np.searchsorted(held // max(1, len(ids)), places))],
-            names=[c.split()[0] for c in _TERMS.split(", ")])
+        dealt, *counted = _by_term(table, enough, buckets)
+        return pa.Table.from_batches([dealt.packed(table.column("lang")[0].as_py(), *counted)])
 
     return split
 
 
+def _common_terms(enough: int):
+    """Counts of the terms of a bucket and language that occur in ``enough`` documents."""
+
+    def common(table: pa.Table) -> pa.Table:
+        dealt, sources, used, counts, held, ids = _by_term(table, enough, 1)
+        documents = np.bincount(held // max(1, len(ids)), minlength=len(dealt.chunks))
+        term = used // max(1, len(sources))
+        kept = documents[term] >= enough
+        term, source = term[kept], used[kept] % max(1, len(sources))
+        return pa.table({"lang": pa.array([table.column("lang")[0].as_py()] * len(term), pa.string()),
+                         "source": pa.array(sources, pa.string()).take(pa.array(source)),
+                         "term": dealt.chunks.take(pa.array(term)), "n": pa.array(counts[kept])})
+
+    return common
+
+
 def term_counts(docs: DataFrame, enough: int = 30, max_bytes: int = 16 << 20) -> DataFrame:
     """Occurrences (``lang``, ``source``, ``term``, ``n``) of the terms that ``enough`` documents of the language hold.
 
     ``docs`` needs ``doc_id``, ``text``, ``lang`` and ``source``; nulls in the last three are empty
     texts.  Rows with the same ``doc_id`` are one document, those without one are another.  The
-    chunks are dealt into ``spark.sql.shuffle.partitions`` hash buckets, so that setting bounds the
-    memory of a task; ``max_bytes`` of text are counted at a time.
+    chunks, and then their terms, are dealt into ``spark.sql.shuffle.partitions`` hash buckets, so
+    that setting bounds the memory of a task; ``max_bytes`` of text are counted at a time.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     filled = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc_id"),
                          *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
     chunks = filled.where(r"text rlike '\\S'").mapInArrow(_count_chunks(buckets, enough, max_bytes), _CHUNKS)
-    terms = chunks.groupBy("bucket", "lang").applyInArrow(_split_chunks(enough), _TERMS)
-    # A term comes from several buckets at most, so its lists stay short.
-    whole = terms.groupBy("lang", "term").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("documents"),
-        F.flatten(F.collect_list(F.arrays_zip("sources", "counts"))).alias("counts"))
-    each = whole.where(F.col("documents") >= enough).select("lang", "term", F.explode("counts").alias("c"))
-    return each.groupBy("lang", F.col("c.sources").alias("source"), "term").agg(F.sum("c.counts").alias("n"))
+    terms = chunks.groupBy("bucket", "lang").applyInArrow(_split_chunks(enough, buckets), _CHUNKS)
+    return terms.groupBy("bucket", "lang").applyInArrow(_common_terms(enough), "lang string, source string, term string, n long")
 
 
 def _distances(groups: pa.Table, terms: pa.Table) -> pa.Table:
@@ -209,7 +230,8 @@ def _distances(groups: pa.Table, terms: pa.Table) -> pa.Table:
                      "value": pa.array(sums[i, j])})
 
 
-def source_divergence(docs: DataFrame, enough: int = 30, smoothing: int = 5, most_terms: int = 50) -> DataFrame:
+def source_divergence(docs: DataFrame, enough: int = 30, smoothing: int = 5, most_terms: int = 50,
+                      terms_at_once: int = 1 << 16) -> DataFrame:
     """How far the sources of each language lie apart, and which terms mark each of them.
 
     A term's share in a source is ``1 + floor(10**9 * (n + smoothing) / (N + smoothing * V))`` for n
@@ -221,7 +243,7 @@ def source_divergence(docs: DataFrame, enough: int = 30, smoothing: int = 5, mos
     * part ``term``: the ``most_terms`` terms of the source whose share exceeds the language's most, and by how much.
 
     Every source of ``docs`` takes part, even without terms; a null ``lang`` or ``source`` is an empty
-    text.  All arithmetic is on whole numbers.  Other columns are ignored; see ``term_counts`` for repeated rows.
+    text.  All arithmetic is on whole numbers.  Sources are compared over about ``terms_at_once`` terms in a task.  Other columns are ignored; see ``term_counts`` for repeated rows.
     """
     counts = stored(term_counts(docs, enough), "term-counts")
     kept = counts.groupBy("lang").agg(F.count_distinct("term").alias("v"), F.sum("n").alias("lang_total"))
@@ -239,10 +261,10 @@ def source_divergence(docs: DataFrame, enough: int = 30, smoothing: int = 5, mos
     marks = (shares.join(in_lang, ["lang", "term"]).withColumn("value", F.col("p") - share("lang_n", "lang_total"))
              .where("value > 0").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value"))
 
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.ceil(F.greatest("v", F.lit(1)) / terms_at_once).cast("int")
     absent = F.when(F.col("v") > 0, share("0", "total")).otherwise(0)
-    dealt = groups.select("lang", "source", absent.alias("absent"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    placed = shares.select("lang", "source", "term", "p", F.pmod(F.xxhash64("term"), F.lit(parts)).cast("int").alias("part"))
+    dealt = groups.select("lang", "source", absent.alias("absent"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    placed = shares.select("lang", "source", "term", "p", F.pmod(F.xxhash64("term"), parts).cast("int").alias("part"))
     pairs = (dealt.groupBy("lang", "part").cogroup(placed.groupBy("lang", "part"))
              .applyInArrow(_distances, "lang string, source string, item string, value long")
              .groupBy("lang", "source", F.lit("pair").alias("part"), "item").agg(F.sum("value").alias("value")))
