@@ -10,7 +10,7 @@ silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cityframe.functions.dates import parse_listed_date
@@ -165,12 +165,37 @@ def complaint_response_mix(spark: SparkSession, base: str) -> DataFrame:
     kept = classify(read_table(spark, base, "complaints")).where(F.col("reason").isNull())
     counts = kept.groupBy(F.col("company_key").alias("company"), F.col("year").cast("int").alias("year"),
                           "company_response").agg(F.count(F.lit(1)).alias("complaints"))
-    from pyspark.sql import Window
     # Groups hold one row per response type (a handful), so the window stays small.
     per_company_year = F.sum("complaints").over(Window.partitionBy("company", "year"))
     return counts.withColumn("share_pct", F.col("complaints") * 100.0 / per_company_year)
 
 
+def monthly_surges(kept: DataFrame, months: int = 12) -> DataFrame:
+    """Each company's complaints per month beside the mean and spread of the ``months`` before.
+
+    Months without complaints count as 0: they add nothing to the sums, and the sums are divided
+    by ``months`` whatever they hold.  Sums of whole numbers tell exactly when the spread is 0.
+    """
+    counts = kept.groupBy("company", F.trunc("received", "month").alias("month")).agg(F.count(F.lit(1)).alias("complaints"))
+    number = (F.year("month") * 12 + F.month("month")).cast("int")
+    before = Window.partitionBy("company").orderBy("__m").rangeBetween(-months, -1)  # a row per month at most
+
+    def total(value: F.Column) -> F.Column:
+        return F.coalesce(F.sum(value.cast("decimal(28,0)")).over(before), F.lit(0).cast("decimal(38,0)"))
+
+    sums = counts.withColumn("__m", number).withColumns({
+        "__sum": total(F.col("complaints")), "__squares": total(F.col("complaints") * F.col("complaints"))})
+    spread = (F.lit(months) * F.col("__squares") - F.col("__sum") * F.col("__sum")).cast("double")
+    return sums.select("company", "month", "complaints", (F.col("__sum").cast("double") / months).alias("prior_mean"),
+                       (F.sqrt(spread) / months).alias("prior_sd")).withColumn(
+        "z_score", F.when(F.col("prior_sd") > 0, (F.col("complaints") - F.col("prior_mean")) / F.col("prior_sd")))
+
+
+def complaint_surges(spark: SparkSession, base: str) -> DataFrame:
+    """How far each company's complaints of a month exceed those of its preceding year."""
+    return monthly_surges(accepted(read_table(spark, base, "complaints")))
+
+
 def complaint_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Complaint ids on several rows: copies, and distinct versions among them."""
     from cityframe.operators.aggregate import duplicate_report

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from cityframe.functions.address import range_bound
 from cityframe.functions.stats import ols_slope
 from cityframe.operators.aggregate import with_trend, year_column
+from cityframe.operators.near_names import nearest_names
 from cityframe.operators.rank import top_k
 from cityframe.operators.ranges import range_join
 from cityframe.plans.tickets import ADDRESS_FIELDS, TREND_YEARS, address_counts, normalize_tickets
@@ -170,6 +171,25 @@ def unmatched_addresses(spark: SparkSession, base: str) -> DataFrame:
     return unmatched.select(*ADDRESS, reason.alias("reason"), "tickets")
 
 
+def correct_streets(tickets: DataFrame, segments: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Ticket streets that no segment of their borough is named, each with the closest name there.
+
+    ``tickets`` are normalized.  Streets without a name at most ``max_edits`` edits away keep a null
+    ``suggestion``.  Tickets are counted per street first, so a misspelling is looked up once.
+    """
+    names = street_aliases(segments).select("borocode", "street").distinct()
+    streets = (tickets.where(F.col("borocode").isNotNull()).groupBy("borocode", "street")
+               .agg(F.count(F.lit(1)).alias("tickets")).join(names, ["borocode", "street"], "left_anti"))
+    found = nearest_names(streets, names.withColumnRenamed("street", "suggestion"), ["borocode"], "street", "suggestion", max_edits)
+    return streets.join(found, ["borocode", "street"], "left").select("borocode", "street", "suggestion", "edits", "tickets")
+
+
+def street_name_corrections(spark: SparkSession, base: str, max_edits: int = 2) -> DataFrame:
+    """The official street name that each unknown ticket street probably means, to place lost tickets."""
+    tickets, segments = _inputs(spark, base)
+    return correct_streets(normalize_tickets(tickets), segments, max_edits)
+
+
 def segment_yearly_counts(spark: SparkSession, base: str) -> DataFrame:
     """Long form of the segment trend: one row per segment and year, zeros included."""
     wide = segment_counts(*_inputs(spark, base))
@@ -215,13 +235,13 @@ def top_segments_per_borough(spark: SparkSession, base: str, k: int = 3) -> Data
 def segment_ticket_density(spark: SparkSession, base: str) -> DataFrame:
     """Tickets per 1,000 feet of segment for 2015-2019, so long and short segments compare fairly.
 
-    A segment's length is the largest ``shape_length`` among its rows; segments
+    A segment's length is the largest finite ``shape_length`` among its rows; segments
     without a positive length get a null density.
     """
     tickets, segs = _inputs(spark, base)
     counts = segment_counts(tickets, segs)
     total = sum((F.col(year_column(y)) for y in TREND_YEARS), F.lit(0)).cast("bigint")
-    lengths = segs.groupBy("physicalid").agg(F.max("shape_length").alias("length_ft"))
+    lengths = segs.groupBy("physicalid").agg(F.max(F.when(F.abs("shape_length") < float("inf"), F.col("shape_length"))).alias("length_ft"))
     joined = counts.select("physicalid", total.alias("tickets")).join(lengths, "physicalid", "left")
     density = F.when(F.col("length_ft") > 0, F.col("tickets") * 1000.0 / F.col("length_ft"))
     return joined.select("physicalid", "tickets", "length_ft", density.alias("tickets_per_1000ft"))
