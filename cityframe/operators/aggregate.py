@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from cityframe.functions.stats import half_even_percent, ols_slope
 
 
-def count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
-    """Row count per key combination (nulls are keys of their own)."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def concentration(df: DataFrame, group: Sequence[str], member: str, total: str = "total",
                   members: str = "members", top_share: str = "top_share_pct") -> DataFrame:
     """How concentrated each group's rows are among its members.

@@ -24,23 +24,47 @@ def _plain_name(name: str) -> str:
     return re.sub(r"[\s_]", "", name).upper()
 
 
+#: Text of a record that has more or fewer fields than the schema.
+_RECORD = "_malformed"
+
+
+def _read_text(spark: SparkSession, path: str, names: Sequence[str], multiline: bool, keep_empty: Sequence[str]) -> DataFrame:
+    """CSV fields as text under ``names``, in order of position.  An empty field is null like a missing one.
+
+    In the ``keep_empty`` columns an empty field is an empty text; only records that end before it have a null.
+    """
+    columns = [*names, *[_RECORD] * bool(keep_empty)]
+    raw = (spark.read.option("header", True).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("multiLine", multiline).option("enforceSchema", True)
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _RECORD)
+           .schema(T.StructType([T.StructField(c, T.StringType()) for c in columns])).csv(path))
+    if not keep_empty:
+        return raw
+    # Commas inside quotes separate nothing; a doubled quote splits a quoted text into two.
+    fields = F.size(F.split(F.regexp_replace(_RECORD, '"[^"]*"', ""), ",", -1))
+    return raw.select(*[
+        F.when(F.col(_RECORD).isNull() | (fields > i), F.coalesce(F.col(f"`{c}`"), F.lit(""))).alias(c) if c in keep_empty
+        else F.col(f"`{c}`") for i, c in enumerate(names)])
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False,
-             required: Sequence[str] = ()) -> DataFrame:
+             required: Sequence[str] = (), keep_empty: Sequence[str] = ()) -> DataFrame:
     """CSV with a header row, columns taken by header name and cast to ``schema``.
 
     Names are compared without case, spaces and underscores, so ``Issue Date`` is
     ``issue_date``.  A ``required`` column that the header lacks stops the job;
     any other missing column is null.  Columns are read as text and cast with
     ``try_cast``, so a malformed value becomes null instead of failing the job.
+    An empty field is null, but an empty text in the ``keep_empty`` columns.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("multiLine", multiline).option("enforceSchema", False)
-           .option("inferSchema", False).csv(path))
-    by_name = {_plain_name(c): c for c in raw.columns}
+    header = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline).option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path).columns
+    by_name = {_plain_name(c): c for c in header}
     missing = [c for c in required if _plain_name(c) not in by_name]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
+    raw = _read_text(spark, path, header, multiline, [by_name[_plain_name(c)] for c in keep_empty if _plain_name(c) in by_name])
     cols = []
     for f in schema.fields:
         src = by_name.get(_plain_name(f.name))
@@ -58,18 +82,9 @@ def read_csv_positions(spark: SparkSession, path: str, schema: T.StructType,
     a short row gives nulls in its missing trailing columns.  ``multiline``
     honours quoted fields that span lines (each file is then one split, so large
     extracts should come in many files).  An empty field is null like a missing
-    one, but an empty text in the ``keep_empty`` columns unless the row is short.
+    one, but an empty text in the ``keep_empty`` columns.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields]
-                               + [T.StructField("_malformed", T.StringType(), True)] * bool(keep_empty))
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("multiLine", multiline).option("enforceSchema", True)
-           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_malformed")
-           .schema(text_schema).csv(path))
-    if keep_empty:  # rows that are too long are malformed as well, but have their last column
-        short = F.col("_malformed").isNotNull() & F.col(schema.fields[-1].name).isNull()
-        raw = raw.withColumns({c: F.when(short, F.col(c)).otherwise(F.coalesce(c, F.lit(""))) for c in keep_empty})
+    raw = _read_text(spark, path, schema.fieldNames(), multiline, keep_empty)
     return raw.select(*[
         (F.col(f.name) if isinstance(f.dataType, T.StringType) else _cast_text(F.col(f.name), f.dataType)).alias(f.name)
         for f in schema.fields])
