@@ -1,8 +1,7 @@
 """Incremental maintenance of published tables: merge new loads instead of recomputing.
 
-Batches are merged in order and committed one at a time.  A batch already
-committed is skipped, and a batch that failed half-way is simply redone, so
-reruns and resumes never double count.
+Loads are merged in order, one at a time.  A load already merged is skipped, and
+one that failed half-way is simply redone, so reruns and resumes never double count.
 """
 
 from __future__ import annotations
@@ -12,20 +11,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cityframe.operators.aggregate import with_trend
 from cityframe.plans import segments as segment_plans
 from cityframe.plans.tickets import TREND_YEARS, latest_versions
 from cityframe.session import scratch_path
 from cityframe.sources.tables import PARKING_TICKETS, read_table
-from cityframe.streaming.sink import AppendTable, VersionedTable
+from cityframe.streaming.sink import BatchTable
 
 # Default load cutoffs: the start of each year 2015-2021, then the end of time.
 DEFAULT_CUTOFFS = [dt.datetime(y, 1, 1) for y in range(2015, 2022)] + [dt.datetime(9999, 12, 31, 23, 59, 59)]
 
-_LOADS = T.StructType([T.StructField("batch", T.LongType()), T.StructField("cutoff", T.StringType())])
-
 
 def load_batch(tickets: DataFrame, cutoffs: Sequence[dt.datetime], k: int) -> DataFrame:
     """Rows of batch k (1-based): loaded after cutoff k-1 and up to cutoff k."""
@@ -46,7 +42,7 @@ def merge_segment_trend(spark: SparkSession, tickets: DataFrame, segments: DataF
     from those of the merged batches, raise a ValueError.
     """
     counts = segment_plans.segment_count_table(spark, f"{table_path}/segment_counts")
-    loads = AppendTable(spark, f"{table_path}/loads", _LOADS)
+    loads = BatchTable(spark, f"{table_path}/loads", "cutoff string")
     merged = [r.cutoff for r in loads.read().orderBy("batch").collect()]
     if merged != [c.isoformat() for c in cutoffs[:len(merged)]]:
         raise ValueError(f"batches were merged with the cutoffs {merged}")
@@ -57,11 +53,11 @@ def merge_segment_trend(spark: SparkSession, tickets: DataFrame, segments: DataF
             continue
         if k != done + 1:
             raise ValueError(f"batch {k} cannot be merged before batch {done + 1}")
-        counts.add(segment_plans.counts_on_sides(load_batch(tickets, cutoffs, k), sides), k)
+        counts.write(segment_plans.counts_on_sides(load_batch(tickets, cutoffs, k), sides), k)
         # Written last: a batch that stops before this line is done again in full.
-        loads.append(spark.createDataFrame([(k, cutoffs[k - 1].isoformat())], _LOADS), k)
+        loads.write(spark.createDataFrame([(cutoffs[k - 1].isoformat(),)], "cutoff string"), k)
         done = k
-    return with_trend(counts.read(before=done + 1), TREND_YEARS)
+    return with_trend(counts.sums(["physicalid"]), TREND_YEARS)
 
 
 def segment_trend_merge(spark: SparkSession, base: str, cutoffs: Sequence[dt.datetime] = DEFAULT_CUTOFFS,
@@ -73,18 +69,11 @@ def segment_trend_merge(spark: SparkSession, base: str, cutoffs: Sequence[dt.dat
 
 
 def upsert_latest_tickets(spark: SparkSession, table_path: str, load: DataFrame, batch_id: int) -> DataFrame:
-    """Upsert a load into the ticket table keyed by summons number (latest version wins).
+    """Add a load to the ticket table and return the latest version of each summons number.
 
-    Rerunning a load, under the same or a new batch id, leaves the table
-    unchanged: exact repeats collapse and the latest version is kept.  A new
-    batch id must be larger than all before it.
+    Rerunning a load, under the same or a new batch id, leaves the result
+    unchanged: exact repeats collapse and the latest version is kept.
     """
-    table = VersionedTable(spark, table_path, PARKING_TICKETS)
-    done = table.committed()
-    if batch_id in done:
-        return table.read(before=batch_id + 1)
-    if done and batch_id < done[-1]:
-        raise ValueError(f"batch {batch_id} cannot follow batch {done[-1]}")
-    merged = latest_versions(table.read(before=batch_id).unionByName(load.select(*PARKING_TICKETS.fieldNames())))
-    table.write(merged, batch_id)
-    return table.read(before=batch_id + 1)
+    table = BatchTable(spark, table_path, PARKING_TICKETS)
+    table.write(latest_versions(load.select(*PARKING_TICKETS.fieldNames())), batch_id)
+    return latest_versions(table.read().drop("batch"))

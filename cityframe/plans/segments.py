@@ -28,7 +28,7 @@ from cityframe.plans.tickets import ADDRESS_FIELDS, TREND_YEARS, address_counts,
 from cityframe.session import cut_lineage
 from cityframe.sources.files import read_csv, write_csv
 from cityframe.sources.tables import PARKING_TICKETS, STREET_SEGMENTS, read_table
-from cityframe.streaming.sink import CountTable
+from cityframe.streaming.sink import BatchTable
 
 ADDRESS = ["borocode", "street", "house_number"]
 SEGMENT_FIELDS = ["physicalid", "st_label", "full_stree", "borocode", "l_low_hn", "l_high_hn", "r_low_hn", "r_high_hn"]
@@ -103,10 +103,10 @@ def counts_on_sides(tickets: DataFrame, sides: DataFrame) -> DataFrame:
     return matches.groupBy("physicalid").agg(*[F.sum(year_column(y)).alias(year_column(y)) for y in TREND_YEARS])
 
 
-def segment_count_table(spark: SparkSession, path: str) -> CountTable:
-    """The table at ``path`` that sums what ``counts_on_sides`` gives for each load."""
+def segment_count_table(spark: SparkSession, path: str) -> BatchTable:
+    """The table at ``path`` that keeps what ``counts_on_sides`` gives for each load."""
     schema = T.StructType([T.StructField(c, T.LongType()) for c in ["physicalid", *map(year_column, TREND_YEARS)]])
-    return CountTable(spark, path, schema, ["physicalid"])
+    return BatchTable(spark, path, schema)
 
 
 def segment_trend(tickets: DataFrame, segments: DataFrame, compat: bool = False) -> DataFrame:

@@ -1,10 +1,8 @@
 """Incremental analyses on Structured Streaming.
 
-Each job reads new files of a landing folder as a stream, and a
-``foreachBatch`` function merges the micro-batch's partial aggregates into a
-versioned keyed table (``sink.VersionedTable``).  Version ``b`` is always built
-from the last version committed before batch ``b`` plus batch ``b``'s rows, and
-is committed only after its data is written, so a replayed batch (after a
-failure or a restart from the checkpoint) rewrites the same version: no row is
+Each job reads new files of a landing folder as a stream, and a ``foreachBatch``
+function writes the micro-batch's partial aggregates to a partition of its own
+(``sink.BatchTable``).  A replayed batch, after a failure or a restart from the
+checkpoint, replaces that partition, and results sum over all of them: no row is
 lost or counted twice.
 """

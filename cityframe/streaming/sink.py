@@ -1,138 +1,47 @@
-"""Versioned tables for exactly-once micro-batch sinks.
-
-Every write goes to a fresh attempt folder; a ``_commit_<batch>`` marker file,
-written last, names the attempt that counts.  A batch replayed after a failure
-or restart writes a new attempt and re-points its marker, so readers never see
-partial output and nothing is deleted or overwritten.  Files go through the
-Hadoop file system of the table's folder, so the same code works on HDFS,
-object stores and local disks.
+"""Tables that streams and repeated loads add to, one Parquet partition per batch.
+
+A batch that runs again after a failure or restart replaces its own partition, so its rows count
+once.  Counts of the same key from several batches are summed on reading.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Files of a landing folder that one micro-batch takes at most.
+FILES_PER_BATCH = 256
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-class _Committed:
-    """Attempt folders under ``path`` and the markers that choose one per batch."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-
-    def committed(self) -> list[int]:
-        names = _list_names(self.spark, self.path)
-        return sorted(int(n[len("_commit_"):]) for n in names if n.startswith("_commit_"))
-
-    def _attempt(self, batch_id: int) -> str:
-        return _read_text(self.spark, f"{self.path}/_commit_{batch_id}").strip()
-
-    def _store(self, df: DataFrame, batch_id: int) -> None:
-        attempt = f"b={batch_id}-{uuid.uuid4().hex[:12]}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(
-            f"{self.path}/{attempt}")
-        _write_text(self.spark, f"{self.path}/_commit_{batch_id}", attempt)
-
-    def _read_attempts(self, batches: Sequence[int]) -> DataFrame:
-        if not batches:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/{self._attempt(b)}" for b in batches]
-        return self.spark.read.schema(self.schema).parquet(*paths)
 
+class BatchTable:
+    """A Parquet table at ``path`` with the columns of ``schema``, partitioned by batch."""
 
-class VersionedTable(_Committed):
-    """A keyed table replaced by one committed version per micro-batch."""
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
+        self.spark, self.path = spark, path
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The last version committed before batch ``before`` (the latest if None)."""
-        versions = [v for v in self.committed() if before is None or v < before]
-        return self._read_attempts(versions[-1:])
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write version ``batch_id`` and commit it (a replayed batch writes a new attempt)."""
-        self._store(df, batch_id)
-
-
-class CountTable(_Committed):
-    """Counts per key: a batch writes only the keys it changes, and reading sums them.
-
-    Every ``compact_every``-th batch writes the sums so far instead, so that a
-    reader never opens more than that many batches.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], compact_every: int = 16):
-        super().__init__(spark, path, schema)
-        self.keys, self.compact_every = list(keys), compact_every
-
-    def _compacts(self, batch_id: int) -> bool:
-        return batch_id % self.compact_every == self.compact_every - 1
-
-    def _sums(self, df: DataFrame) -> DataFrame:
-        return df.groupBy(*self.keys).agg(*[F.sum(f.name).alias(f.name) for f in self.schema.fields if f.name not in self.keys])
-
-    def add(self, counts: DataFrame, batch_id: int) -> None:
-        """Add a batch's counts and commit them (a replayed batch replaces its earlier attempt)."""
-        if self._compacts(batch_id):
-            counts = self._sums(self.read(before=batch_id).unionByName(counts.select(*self.schema.fieldNames())))
-        self._store(counts, batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The sum per key over all batches committed before batch ``before`` (all if None)."""
-        batches = [b for b in self.committed() if before is None or b < before]
-        since = max(filter(self._compacts, batches), default=None)
-        return self._sums(self._read_attempts([b for b in batches if since is None or b >= since]))
-
-
-class AppendTable(_Committed):
-    """Rows appended per batch; only each batch's committed attempt is read."""
-
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        self._store(df, batch_id)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the content of a batch."""
+        (rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], F.lit(batch_id).cast("long").alias("batch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path))
 
     def read(self) -> DataFrame:
-        return self._read_attempts(self.committed())
+        """All rows with their ``batch``; none if nothing was written yet."""
+        self.write(self.spark.createDataFrame([], self.schema), -1)  # replaces nothing, but makes the folder
+        return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])).parquet(self.path)
+
+    def sums(self, keys: Sequence[str]) -> DataFrame:
+        """The other columns summed per key over all batches."""
+        return self.read().groupBy(*keys).agg(*[F.sum(c).alias(c) for c in self.schema.fieldNames() if c not in keys])
 
 
-def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """New Parquet files of a landing folder as a stream, oldest first; all that wait make one batch by default."""
-    stream = spark.readStream.schema(schema).option("latestFirst", False)
-    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(folder)
+def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """New Parquet files of a landing folder as a stream, oldest first."""
+    return (spark.readStream.schema(schema).option("latestFirst", False)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:

@@ -44,23 +44,35 @@ def test_ticket_upsert_is_idempotent(spark, odd):
 
 
 def test_replayed_batches_never_double_count(spark):
-    from pyspark.sql import types as T
-    from cityframe.streaming.sink import AppendTable, CountTable
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
-    root = tempfile.mkdtemp(prefix="sink-")
-    table = CountTable(spark, f"{root}/counts", schema, ["k"], compact_every=3)
-    side = AppendTable(spark, f"{root}/side", schema)
-    batch = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    from cityframe.streaming.sink import BatchTable
+    table = BatchTable(spark, f"{tempfile.mkdtemp(prefix='sink-')}/counts", "k string, n bigint")
+    assert table.read().count() == 0
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
     for batch_id in (0, 1, 1):  # batch 1 is replayed, as after a failure
-        table.add(batch, batch_id)
-        side.append(batch, batch_id)
-    assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 4)]
-    assert side.read().count() == 4
-    assert table.committed() == [0, 1]
-    for batch_id in (2, 2, 3):  # batch 2 writes the sums so far
-        table.add(batch, batch_id)
-    assert sorted(map(tuple, table.read().collect())) == [("a", 4), ("b", 8)]
-    assert sorted(map(tuple, table.read(before=3).collect())) == [("a", 3), ("b", 6)]
+        table.write(batch, batch_id)
+    table.write(batch.limit(0), 2)
+    assert sorted(map(tuple, table.sums(["k"]).collect())) == [("a", 2), ("b", 4)]
+    assert table.read().count() == 4
+
+
+def test_days_are_appended_once_final(spark, tmp_path):
+    from cityframe.sources.tables import PARKING_TICKETS
+    from cityframe.streaming.jobs import stream_ticket_late_split
+    from cityframe.streaming.sink import BatchTable
+    from helpers import table
+
+    def land(*rows):
+        table(spark, PARKING_TICKETS, [{"violation_county": "K", "issue_date": issued, "loaded_at": dt.datetime(*loaded)}
+                                       for issued, loaded in rows]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        counts = stream_ticket_late_split(spark, f"{tmp_path}/landing", f"{tmp_path}/work").collect()
+        appended = BatchTable(spark, f"{tmp_path}/work/daily_counts", "borocode int, issue_day date, tickets bigint").read().collect()
+        return ({r["issue_day"].day: r["tickets"] for r in counts}, sorted((r["batch"], r["issue_day"].day, r["tickets"]) for r in appended))
+
+    assert land(("01/01/2016", (2016, 1, 5)), ("2016-01-20", (2016, 1, 22))) == ({1: 1, 20: 1}, [])
+    assert land(("01/01/2016", (2016, 1, 9)), ("01/20/2016", (2016, 2, 10))) == ({1: 2, 20: 2}, [(1, 1, 2)])
+    # An on-time row of a final day adds to it; a row that was loaded too late doesn't.
+    assert land(("01/01/2016", (2016, 1, 7)), ("01/01/2016", (2016, 2, 5))) == ({1: 3, 20: 2}, [(1, 1, 2), (2, 1, 1)])
+    assert spark.read.parquet(f"{tmp_path}/work/late_rows").count() == 1
 
 
 def test_batches_out_of_order_or_with_other_cutoffs_are_refused(spark, sf0001):
@@ -72,7 +84,3 @@ def test_batches_out_of_order_or_with_other_cutoffs_are_refused(spark, sf0001):
     merge_segment_trend(spark, tickets, segments, CUTOFFS, path, batches=[1])
     with pytest.raises(ValueError, match="cutoffs"):
         merge_segment_trend(spark, tickets, segments, [dt.datetime(2015, 1, 1), *CUTOFFS[1:]], path)
-    upserts = tempfile.mkdtemp(prefix="upsert-")
-    upsert_latest_tickets(spark, upserts, tickets, 2)
-    with pytest.raises(ValueError, match="cannot follow"):
-        upsert_latest_tickets(spark, upserts, tickets, 1)
