@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from cityframe.llm.tables import connected_components, read_table, stored
 from cityframe.llm.text import mix, shingle_sets, text_buffer, text_slices
 
-#: Rank of a shingle in the global order: frequency class, bucket, remaining hash bits.
-_REST_BITS, _BUCKET_BITS = 40, 14
-_REST = np.uint64((1 << _REST_BITS) - 1)
+#: Rank of a shingle in the global order: frequency class, then its hash.  The hash times the number of
+#: buckets never outgrows these bits: with few buckets 40 bits are kept beside the bucket, with many fewer are left.
+_HASH_BITS = np.uint64(54)
+_REST = np.uint64((1 << 40) - 1)
 
 
 def needed_overlap(n_a, n_b, percent: int):
@@ -47,6 +48,15 @@ def _unpacked(data: bytes) -> np.ndarray:
     return wide.view("<u8").ravel().astype(np.uint64)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Small 32-bit numbers, all lowest bytes first, so that the empty upper bytes lie together and compress well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(column) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(column.as_buffer(), dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int32)
+
+
 def text_keys(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """A positive 63-bit key of each row's shingle set; rows without shingles get 0."""
     sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))))
@@ -65,7 +75,7 @@ def _deal_shingles(size: int, buckets: int):
         for batch in text_slices(batches):
             shingles, begins = shingle_sets(*text_buffer(batch.column("text")), size)
             keys, sizes = text_keys(shingles, begins), np.diff(begins)
-            rows = [(int(keys[0] % buckets), None, None, keys.tobytes(), sizes.astype(np.int32).tobytes(),
+            rows = [(int(keys[0] % buckets), None, None, keys.tobytes(), _planes(sizes),
                      batch.column("doc_id").to_pylist())]
             _, first = np.unique(keys, return_index=True)  # copies of a text are dealt once
             chosen = np.sort(first[sizes[first] > 0])
@@ -73,18 +83,16 @@ def _deal_shingles(size: int, buckets: int):
             kept = np.zeros(len(keys), dtype=bool)
             kept[chosen] = True
             mine = shingles[np.repeat(kept, sizes)]
-            bucket = (mine % np.uint64(buckets)).astype(np.uint16)
+            bucket = (mine % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")  # owners stay in order within a bucket
             rest, owner = (mine // np.uint64(buckets) & _REST)[order], owner[order]
             ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-            for b in range(buckets):
+            for b in np.flatnonzero(np.diff(ends, prepend=0)):
                 low, high = (ends[b - 1] if b else 0), ends[b]
-                if high > low:
-                    new = np.concatenate(([True], owner[low + 1:high] != owner[low:high - 1]))
-                    here = chosen[owner[low:high][new]]
-                    counts = np.diff(np.append(np.flatnonzero(new), high - low)).astype(np.int32)
-                    rows.append((b, _packed(rest[low:high]), counts.tobytes(),
-                                 keys[here].tobytes(), sizes[here].astype(np.int32).tobytes(), None))
+                new = np.concatenate(([True], owner[low + 1:high] != owner[low:high - 1]))
+                here = chosen[owner[low:high][new]]
+                counts = np.diff(np.append(np.flatnonzero(new), high - low))
+                rows.append((int(b), _packed(rest[low:high]), _planes(counts), keys[here].tobytes(), _planes(sizes[here]), None))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary(),
                                                             pa.binary(), pa.list_(pa.int64())))],
@@ -118,10 +126,10 @@ def _keep_shared(parts: int):
             if not token.is_valid:
                 rows.append((None, None, None, key.as_py(), size.as_py(), ids.as_py()))
                 continue
-            count = np.frombuffer(count.as_buffer(), dtype=np.int32)
+            count = _from_planes(count)
             tokens.append(_unpacked(token.as_py()))
             owners.append(np.repeat(np.frombuffer(key.as_buffer(), dtype=np.int64), count))
-            sizes.append(np.repeat(np.frombuffer(size.as_buffer(), dtype=np.int32), count))
+            sizes.append(np.repeat(_from_planes(size), count))
         if tokens:
             tokens, owners, sizes = map(np.concatenate, (tokens, owners, sizes))
             again = _may_repeat(tokens)
@@ -134,17 +142,15 @@ def _keep_shared(parts: int):
             _, group, df = np.unique(tokens, return_inverse=True, return_counts=True)
             df = df[group]
             tokens, owners, sizes, df = tokens[df > 1], owners[df > 1], sizes[df > 1], df[df > 1]
-            level = np.minimum(255, np.log2(np.maximum(df, 1)) * 8).astype(np.uint64)
-            ranks = level << np.uint64(_REST_BITS + _BUCKET_BITS) | np.uint64(bucket) << np.uint64(_REST_BITS) | tokens
+            level = np.minimum(255, np.log2(np.maximum(df, 1)) * 8).astype(np.uint8)
             part = owners % parts
             order = np.lexsort((owners, part))
-            ranks, owners, sizes, part = ranks[order], owners[order], sizes[order], part[order]
+            tokens, level, owners, sizes, part = tokens[order], level[order], owners[order], sizes[order], part[order]
             for p in np.unique(part):
                 lo, hi = np.searchsorted(part, [p, p + 1])
                 key, first, count = np.unique(owners[lo:hi], return_index=True, return_counts=True)
-                mine = ranks[lo:hi]
-                rows.append((int(p), _packed(mine & _REST) + (mine >> np.uint64(_REST_BITS + _BUCKET_BITS)).astype(np.uint8).tobytes(),
-                             count.astype(np.int32).tobytes(), key.tobytes(), sizes[lo:hi][first].tobytes(), None))
+                rows.append((int(p), _packed(tokens[lo:hi]) + level[lo:hi].tobytes(), _planes(count), key.tobytes(),
+                             _planes(sizes[lo:hi][first]), None))
         columns = list(zip(*rows)) or [[]] * 6
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary(), pa.binary(),
                                                                   pa.binary(), pa.list_(pa.int64())))]
@@ -154,20 +160,19 @@ def _keep_shared(parts: int):
     return keep
 
 
-def _gather_sets(percent: int):
+def _gather_sets(percent: int, buckets: int):
     """Of one part of the texts: the ordered shared shingles of those that can have a partner."""
 
     def gather(table: pa.Table) -> pa.Table:
         ranks, keys, sizes = [], [], []
         for bucket, packed, count, key, size in zip(*(table.column(c) for c in
                                                       ("bucket", "ranks", "counts", "keys", "sizes"))):
-            count = np.frombuffer(count.as_buffer(), dtype=np.int32)
+            count = _from_planes(count)
             packed, n = packed.as_py(), int(count.sum())
             level = np.frombuffer(packed[5 * n:], dtype=np.uint8).astype(np.uint64)
-            ranks.append(level << np.uint64(_REST_BITS + _BUCKET_BITS)
-                         | np.uint64(bucket.as_py()) << np.uint64(_REST_BITS) | _unpacked(packed[:5 * n]))
+            ranks.append(level << _HASH_BITS | _unpacked(packed[:5 * n]) * np.uint64(buckets) + np.uint64(bucket.as_py()))
             keys.append(np.repeat(np.frombuffer(key.as_buffer(), dtype=np.int64), count))
-            sizes.append(np.repeat(np.frombuffer(size.as_buffer(), dtype=np.int32), count))
+            sizes.append(np.repeat(_from_planes(size), count))
         ranks, keys, sizes = map(np.concatenate, (ranks, keys, sizes))
         order = np.lexsort((ranks, keys))
         ranks, keys, sizes = ranks[order].astype(np.int64), keys[order], sizes[order].astype(np.int64)
@@ -274,13 +279,13 @@ def similar_documents(docs: DataFrame, percent: int = 75, shingle_words: int = 5
     setting bounds the memory of a task.
     """
     spark = docs.sparkSession
-    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), (1 << _BUCKET_BITS) - 1)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     dealt = source.mapInArrow(_deal_shingles(shingle_words, buckets), _DEALT)
     shared = stored(dealt.groupBy("bucket").applyInArrow(_keep_shared(buckets), _SHARED + ", bucket int"), "shared-shingles")
     members = shared.where("part is null").mapInArrow(_members, "doc_id long, n_shingles long, key long")
     sets = stored(shared.where("part is not null").drop("doc_ids").groupBy("part")
-                  .applyInArrow(_gather_sets(percent), "key long, n long, leading long, ranks array<bigint>"), "shingle-sets")
+                  .applyInArrow(_gather_sets(percent, buckets), "key long, n long, leading long, ranks array<bigint>"), "shingle-sets")
     leading = sets.select("key", F.explode(F.slice("ranks", F.lit(1), F.col("leading").cast("int"))).alias("rank"))
     hubs = leading.groupBy("rank").agg(F.min("key").alias("hub"))
     clusters = connected_components(leading.join(hubs, "rank").select(F.col("key").alias("a"), F.col("hub").alias("b")),
@@ -324,7 +329,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for keys, sizes, ids in zip(batch.column("keys"), batch.column("sizes"), batch.column("doc_ids")):
             yield pa.RecordBatch.from_arrays(
-                [ids.values.cast(pa.int64()), pa.array(np.frombuffer(sizes.as_buffer(), dtype=np.int32).astype(np.int64)),
+                [ids.values.cast(pa.int64()), pa.array(_from_planes(sizes).astype(np.int64)),
                  pa.array(np.frombuffer(keys.as_buffer(), dtype=np.int64))], names=["doc_id", "n_shingles", "key"])
 
 

@@ -18,8 +18,10 @@ _WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Separators that ``str.split`` takes for white space and Unicode doesn't.
 _CONTROLS = re.compile("[\x1c-\x1f]")
 
-#: Words that a worker remembers; once there are so many, rarer ones are encoded again.
-REMEMBERED = 1_000_000
+#: Bytes of words and ids that a worker remembers.  Beyond that it forgets them all; the common ones soon return.
+REMEMBERED = 24 << 20
+#: What an entry of the memory takes besides its word and its value.
+_ENTRY = 150
 
 
 class WordEncoder:
@@ -40,6 +42,7 @@ class WordEncoder:
         self.tails: dict[str, list[int]] = {"": []}
         self.ids_of: dict[str, bytes] = {}
         self.count_of: dict[str, int] = {}
+        self.remembered = 0
 
     @classmethod
     def load(cls, path: str) -> "WordEncoder":
@@ -91,8 +94,14 @@ class WordEncoder:
             new = value(ids)
             for values, at in missing[word]:
                 values[at] = new
-            if len(known) < REMEMBERED:
+            size = _ENTRY + 4 * len(word) + 4 * len(ids)
+            if self.remembered + size > REMEMBERED:
+                self.ids_of.clear()
+                self.count_of.clear()
+                self.remembered = 0
+            if size < REMEMBERED // 64:  # one very long word would push out thousands
                 known[word] = new
+                self.remembered += size
         return found
 
     def ids(self, texts: list[str]) -> list[bytes]:
