@@ -33,7 +33,7 @@ ao com da do em foi mas na os seu uma
 dat een het maar met niet op te van voor zijn""".split())
 
 #: Elements whose content is never shown as text.
-_HIDDEN = "script|style|noscript|template|svg|iframe|object|textarea|select|head|math|canvas|video|audio"
+_HIDDEN = "script|style|noscript|template|svg|iframe|object|textarea|select|head|canvas|video|audio|annotation-xml|annotation"
 _TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*+>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-z][^>]*+>|<[!?/][^>]*+>""", re.I | re.S | re.X)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|style)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\b(hidden)\b(?!\s*=)""", re.I)
@@ -48,6 +48,10 @@ BOILERPLATE_NAMES = frozenset("""ad ads advert advertisement advertising banner
 consent contentinfo cookie cookies copyright disqus footer gdpr login menu modal nav navbar navigation newsletter notice
 notices pagination popup promo promotion related replies reply search share sharing sidebar signup social sponsor sponsored
 subscribe toolbar widget widgets""".split())
+#: First words of a name that says something about the layout around an element, like ``has-sidebar``.
+LAYOUT_WORDS = frozenset("has no with without not hide show".split())
+#: Names of elements that hold the text of a page, whatever else their other names say about its layout.
+CONTENT_NAMES = frozenset("article body content entry main page post story text".split())
 
 #: Words of a block that is long enough to be decided by its stop words.
 LONG_WORDS = 15
@@ -136,19 +140,33 @@ def _is_boilerplate(tag: str, attributes: str, article: int) -> bool:
         value = "".join(values).lower()
         if hidden or name.lower() == "style" and re.search(r"display\s*:\s*none", value):
             return True
-        names = set(re.split("[^a-z]+", value))
-        if name.lower() != "style" and tag not in ("body", "html") and (
-                names & BOILERPLATE_NAMES or "header" in names and not article):
+        if name.lower() != "style" and tag not in ("body", "html") and _names_boilerplate(value.split(), article):
             return True
     return False
 
 
+def _names_boilerplate(names: list[str], article: int) -> bool:
+    """Whether the names of an element, like ``post sidebar-left``, mark it as boilerplate."""
+    unwanted = BOILERPLATE_NAMES if article else BOILERPLATE_NAMES | {"header"}
+    if not unwanted.isdisjoint(names):
+        return True
+    parts = [re.split("[^a-z]+", name) for name in names] if CONTENT_NAMES.isdisjoint(names) else ()
+    return any(part[0] not in LAYOUT_WORDS and not unwanted.isdisjoint(part) for part in parts)
+
+
+def _main_region(found: list[_Block]) -> list[_Block]:
+    """The blocks inside articles or those outside, whichever have more words in long blocks; articles if neither has."""
+    words = [sum(b.words for b in found if b.good is not False and bool(b.article) == inside) for inside in (True, False)]
+    return [b for b in found if bool(b.article) == (words[0] >= words[1])]
+
+
 def main_text(page: str) -> str:
     """The text blocks of a page's article, joined by line feeds."""
     found = blocks(page)
-    if any(b.article for b in found):  # what stands beside an article does not belong to it
-        found = [b for b in found if b.article]
-    elif sum(b.stops for b in found) < STOP_SHARE * sum(b.words for b in found):  # in a language without known stop words
+    if any(b.article for b in found):  # an article and what stands beside it don't belong together
+        found = _main_region(found)
+    in_article = any(b.article for b in found)
+    if not in_article and sum(b.stops for b in found) < STOP_SHARE * sum(b.words for b in found):  # a language without known stop words
         for block in found:
             if block.words and _SENTENCE.search(block.text):
                 block.good = True

@@ -25,6 +25,31 @@ def test_text_in_other_languages_is_kept_without_an_article(text):
     assert main_text(page) == text
 
 
+STORY = ("The town council met on Monday to decide what will become of the old bridge, and it took them until late in the evening. "
+         "In the end they agreed that it is to be repaired before the winter.")
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<div class='content has-sidebar'><p>{STORY}</p></div>", STORY),
+    (f"<article class='post no-comments'><p>{STORY}</p></article>", STORY),
+    (f"<div class='post sidebar-left'><p>{STORY}</p></div><div class='site-footer'><p>{STORY}</p></div>", STORY),
+    (f"<div class='comments-area'><p>{STORY}</p></div><div><p>{STORY}</p></div>", STORY),
+    (f"<div id='story'><p>{STORY}</p></div><article><h3>More</h3><p>A teaser.</p></article>", STORY),
+    (f"<article><p>{STORY}</p></article><div><p>Some short text beside it.</p></div>", STORY),
+    (f"<article><p>{STORY} Its length is <math><mi>l</mi><mo>=</mo><mn>40</mn><annotation encoding='tex'>l=40</annotation></math> feet.</p></article>",
+     f"{STORY} Its length is l=40 feet."),
+    ("", ""), ("<article></article>", ""), ("<p>Hi", "")])
+def test_containers_and_formulas(page, text):
+    assert main_text(f"<nav><a href='/'>Home</a></nav>{page}<footer>Contact</footer>") == text
+
+
+def test_extraction_ignores_other_columns(spark):
+    pages = spark.createDataFrame([(1, "u", f"<article><p>{STORY}</p></article>", "x", 3), (1, "u", None, "x", 3), (None, None, "", None, None)],
+                                  "page_id long, url string, html string, text string, n_chars int")
+    assert sorted(extract_text(pages).select("text", "n_chars").collect()) == [("", 0), ("", 0), (STORY, len(STORY))]
+    assert extract_text(pages.limit(0)).count() == 0
+
+
 def test_archives_return_every_page(spark):
     rows = [(1, "http://a/1", "<p>é</p>"), (2, "http://a/2", "<p>é</p>"), (3, None, None), (4, "http://a/4", ""), (None, "u", "x" * 3_000_000),
             (5, "http://a/5", "<p>é</p>")]
@@ -85,6 +110,29 @@ def test_neighbours_match_all_inner_products(spark):
     assert nearest_neighbours(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_one_long_vector_hides_no_neighbours(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(40, 32))[rng.integers(0, 40, 3000)] + 0.7 * rng.normal(size=(3000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[7] *= 100
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), count=10).collect()
+    hits = 0
+    for q in range(0, 3000, 20):
+        scores = x @ x[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10].tolist()) & {r["vec_id"] for r in found if r["query_id"] == q})
+    assert len(found) == 1500 and hits >= 0.9 * 1500
+
+
+def test_ties_go_to_the_smallest_ids(spark):
+    # Every vector has the same product with the first one.
+    rows = [(i, [1.0, *np.roll([float(i % 7), 3.0, 0.0, 0.0, float(i)], i % 5).tolist()]) for i in range(1, 2000)]
+    vectors = spark.createDataFrame([(0, [2.0] + [0.0] * 5), *rows], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0"), count=5, probes=16).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(i, 2.0) for i in range(1, 6)]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     words = {"aa": ["kato", "miru", "sano", "teki"], "bb": ["ströf", "grünt", "schalk", "pferd"]}
