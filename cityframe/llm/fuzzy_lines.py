@@ -1,8 +1,10 @@
 """Removing lines that nearly repeat another line of the corpus.
 
-Lines are compared by their words, with A-Z lower-cased and white space ignored.  Edits leave
-most runs of three words as they are, so each distinct line is listed under its runs of smallest
-hash, enough of them that similar lines share one.  Lines that meet under a run become links
+Lines are compared by their words, with A-Z lower-cased and white space ignored.  Each distinct
+line gets a SimHash of its runs of three words, in blocks: two lines are compared if one block is
+equal.  Equal weights would make nearly every bit depend on every run, and lines with a few edits
+would seldom agree on a whole block.  So each block weighs the runs anew, a few much more than
+the others; it stays as it is unless an edit hits one of those few.  Lines that meet become links
 if the edit similarity of their word sequences is high enough.  Of each connected group of
 lines the first occurrence stays, by ``doc_id`` and line number.
 """
@@ -21,8 +23,12 @@ from cityframe.llm.text import mix, text_buffer, text_slices, window_hashes, wor
 
 #: Words of a run.
 RUN = 3
-#: Most runs that a line is listed under.  Lines of up to 33 words need no more to meet every similar line.
-MOST_RUNS = 16
+#: Blocks of a line's SimHash.  More find more similar lines and cost more.
+BLOCKS = 12
+#: Odd numbers that give each block an order of its own.
+_FACTORS = [pow(0x9E3779B97F4A7C15, 2 * k + 1, 2**64) for k in range(64)]
+#: Runs that count in a block: the heaviest ones decide nearly all of its bits.
+_HEAVIEST = 3
 #: Groups of up to so many lines are compared pair by pair, all groups at once.
 _SMALL = 8
 #: Cells in which the words of a line are counted.
@@ -34,21 +40,41 @@ def _edits(words: np.ndarray, similarity: float) -> np.ndarray:
     return np.floor((1 - similarity) * words + 1e-9).astype(np.int64)
 
 
-def listed_runs(words: np.ndarray, offsets: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the runs that each line is listed under, and their lines; ``offsets`` holds where lines begin.
+def simhash_blocks(words: np.ndarray, offsets: np.ndarray, blocks: int = BLOCKS) -> np.ndarray:
+    """The 32-bit blocks of each line's SimHash, a row per line; ``offsets`` holds where lines begin.
 
-    An edit changes at most ``RUN`` runs, so of two lines ``n`` edits apart, the ``RUN * n + 1``
-    runs of smallest hash of each have one in common.
+    Lines of fewer than ``RUN`` words have zeros.
     """
     sizes = np.diff(offsets)
-    hashes, first = window_hashes(mix(words.astype(np.uint64) + np.uint64(1)), np.repeat(np.arange(len(sizes)), sizes), RUN)
-    line = np.searchsorted(offsets, first, side="right") - 1
-    order = np.lexsort((hashes, line))
-    hashes, line = hashes[order], line[order]
-    edits = _edits(np.floor(sizes / similarity + 1e-9), similarity)  # against the longest similar line
-    wanted = np.where(edits > 0, np.minimum(RUN * edits + 1, MOST_RUNS), 0)
-    listed = np.arange(len(line)) - np.searchsorted(line, line) < wanted[line]
-    return hashes[listed].view(np.int64), line[listed]
+    runs, first = window_hashes(mix(words.astype(np.uint64) + np.uint64(1)), np.repeat(np.arange(len(sizes)), sizes), RUN)
+    found = np.zeros((len(sizes), blocks), dtype=np.uint32)
+    lines = np.flatnonzero(sizes >= RUN)
+    if not len(lines):
+        return found
+    n_runs = sizes[lines] - RUN + 1
+    begins = np.cumsum(n_runs) - n_runs
+    for block in range(blocks):
+        # A run's place between 0 and 1 in an order of the block's own; the first ones weigh most.
+        place = (runs * np.uint64(_FACTORS[block]) >> np.uint64(32)).astype(np.uint32)
+        total = np.zeros((len(lines), 32), dtype=np.float32)
+        for k in range(_HEAVIEST):
+            least = np.minimum.reduceat(place, begins)
+            weight = (2.0**32 / (least + 1.0)).astype(np.float32) ** 2
+            signs = np.unpackbits(mix(least.astype(np.uint64) + np.uint64(1)).astype(np.uint32).view(np.uint8).reshape(-1, 4), axis=1)
+            total += (signs * np.float32(2) - np.float32(1)) * weight[:, None]
+            if k + 1 < _HEAVIEST:
+                place[place == np.repeat(least, n_runs)] = 2**32 - 1
+        found[lines, block] = np.packbits(total > 0, axis=1).view(np.uint32).ravel()
+    return found
+
+
+def listed_blocks(words: np.ndarray, offsets: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Block values of the lines that allow an edit, each with the number of its block in the last byte, and their lines."""
+    sizes = np.diff(offsets)
+    lines = np.flatnonzero(_edits(np.floor(sizes / similarity + 1e-9), similarity) > 0)  # against the longest similar line
+    lines = lines[sizes[lines] >= RUN]
+    values = simhash_blocks(words, offsets)[lines].astype(np.int64)
+    return (values << 8 | np.arange(BLOCKS)).ravel(), np.repeat(lines, BLOCKS)
 
 
 def edit_distance(a: Sequence, b: Sequence) -> int:
@@ -116,50 +142,56 @@ def _sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data.tobytes(), dtype=np.uint16), offsets // 2
 
 
-def _deal_runs(similarity: float, buckets: int):
-    """The runs that lines are listed under, dealt into buckets."""
+def _five_bytes(values: np.ndarray) -> bytes:
+    """Block values with their block's number, without their empty upper bytes."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+
+
+def _deal_blocks(similarity: float, buckets: int):
+    """The SimHash blocks of lines, dealt into buckets."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs, line = listed_runs(*_sequences(batch.column("words")), similarity)
+            values, line = listed_blocks(*_sequences(batch.column("words")), similarity)
             keys = batch.column("key").to_numpy()[line]
-            bucket = (mix(runs.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            bucket = (mix(values.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             ends = np.concatenate(([0], np.cumsum(np.bincount(bucket, minlength=buckets))))
             used = np.flatnonzero(np.diff(ends))
             parts = [order[ends[b]:ends[b + 1]] for b in used]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(used.astype(np.int32)), pa.array([runs[p].tobytes() for p in parts], pa.binary()),
-                 pa.array([keys[p].tobytes() for p in parts], pa.binary())], names=["bucket", "run", "key"])
+                [pa.array(used.astype(np.int32)), pa.array([_five_bytes(values[p]) for p in parts], pa.binary()),
+                 pa.array([keys[p].tobytes() for p in parts], pa.binary())], names=["bucket", "value", "key"])
 
     return deal
 
 
 def _meetings(table: pa.Table) -> pa.Table:
-    """The groups of lines that share a run of one bucket, each group once, named by its lines."""
-    run, key = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=np.int64) for c in ("run", "key"))
-    order = np.lexsort((key, run))
-    run, key = run[order], key[order]
-    new = np.concatenate(([True], (run[1:] != run[:-1]) | (key[1:] != key[:-1])))  # a line may hold a run twice
-    run, key = run[new], key[new]
-    begins = np.flatnonzero(np.concatenate(([True], run[1:] != run[:-1])))
-    ends = np.append(begins[1:], len(run))
+    """The groups of lines with an equal block in one bucket, each named by its lines."""
+    packed, key = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=t) for c, t in (("value", np.uint8), ("key", np.int64)))
+    value = np.zeros((len(key), 8), dtype=np.uint8)
+    value[:, :5] = packed.reshape(-1, 5)
+    value = value.view(np.int64).ravel()
+    order = np.lexsort((key, value))
+    value, key = value[order], key[order]
+    begins = np.flatnonzero(np.concatenate(([True], value[1:] != value[:-1])))
+    ends = np.append(begins[1:], len(value))
     names = mix(np.add.reduceat(mix(key.view(np.uint64)), begins)).view(np.int64)
     shared = np.flatnonzero(ends - begins > 1)
-    shared = shared[np.unique(names[shared], return_index=True)[1]]
-    return pa.table({"meeting": pa.array(names[shared]),
+    return pa.table({"meeting": pa.array(names[shared]), "block": pa.array((value[begins[shared]] & 255).astype(np.int32)),
                      "keys": pa.array([key[begins[i]:ends[i]] for i in shared], pa.list_(pa.int64()))})
 
 
 def _link(similarity: float):
     """Links between similar lines of each meeting; rows come ordered by meeting.
 
-    Any two similar lines of a meeting end up connected, directly or through others.
+    Any two similar lines of a meeting end up connected, directly or through others.  Two lines of
+    a small meeting are left to the meeting of their first equal block if that is another one.
     """
 
     def compare(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(parts).combine_chunks()
-        meeting, key = table.column("meeting").to_numpy(), table.column("key").to_numpy()
+        meeting, key, block = (table.column(c).to_numpy() for c in ("meeting", "key", "block"))
         column = table.column("words")
         words, offsets = _sequences(column)
         sizes = np.diff(offsets)
@@ -178,8 +210,10 @@ def _link(similarity: float):
         ends = np.append(begins[1:], len(meeting))
         small = np.repeat(ends - begins <= _SMALL, ends - begins)
         links = [np.zeros((0, 2), dtype=np.int64)]
+        blocks = simhash_blocks(words, offsets)
         for step in range(1, _SMALL):
             a = np.flatnonzero(small[step:] & (meeting[step:] == meeting[:-step]))
+            a = a[(blocks[a] == blocks[a + step]).argmax(axis=1) == block[a]]
             a = a[similar(a, a + step)]
             links.append(np.column_stack((key[a], key[a + step])))
         for begin, end in zip(begins, ends):
@@ -224,7 +258,9 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     lines are alike if the edit distance of their word sequences is at most ``1 - similarity``
     of the longer one.  Lines without words stay.  A null text stays null, an empty one empty.
     Rows that repeat both ``doc_id`` and text are one document and all keep the same lines.
-    Rows with a null ``doc_id`` come first in the order of occurrences.
+    Rows with a null ``doc_id`` come first in the order of occurrences.  A few similar lines can miss
+    each other, the fewer the more they have in common.  The blocks are dealt into
+    ``spark.sql.shuffle.partitions`` hash buckets, so that setting bounds the memory of a task.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text_key = F.xxhash64("text").alias("text_key")
@@ -232,10 +268,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     place = F.struct("doc_id", "text_key", "line")
     firsts = stored(lines.groupBy("key").agg(F.min(place).alias("place"), F.first("words").alias("words")), "first-lines")
     meetings = stored(firsts.select("key", "words")
-                      .mapInArrow(_deal_runs(similarity, buckets), "bucket int, run binary, key binary")
-                      .groupBy("bucket").applyInArrow(_meetings, "meeting long, keys array<long>")
-                      .dropDuplicates(["meeting"]), "line-meetings")
-    links = (meetings.select("meeting", F.explode("keys").alias("key")).join(firsts.select("key", "words"), "key")
+                      .mapInArrow(_deal_blocks(similarity, buckets), "bucket int, value binary, key binary")
+                      .groupBy("bucket").applyInArrow(_meetings, "meeting long, block int, keys array<long>")
+                      .groupBy("meeting").agg(F.min("block").alias("block"), F.first("keys").alias("keys")), "line-meetings")
+    links = (meetings.select("meeting", "block", F.explode("keys").alias("key")).join(firsts.select("key", "words"), "key")
              .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_link(similarity), "a long, b long"))
     groups = connected_components(links, "line-groups")
     # Each group keeps the first place of its lines.  Documents then compare their own lines with those that
