@@ -112,13 +112,14 @@ def fit_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel
 def _predict(model):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages: LanguageModel = model.value
+        stranger = 2 / len(languages.names) - 1  # what a text gets that has nothing in common with those learned from
         for batch in text_slices(batches):
             scores = languages.scores(*text_buffer(batch.column("text")))
             best = scores.argmax(axis=1)
             odds = np.exp(4 * (scores - scores.max(axis=1, keepdims=True)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(np.array(languages.names, dtype=object)[best], pa.string()),
-                 pa.array(1 / odds.sum(axis=1))], names=["row", "lang_pred", "score"])
+                 pa.array(1 / odds.sum(axis=1)), pa.array((scores.max(axis=1) - stranger) / max(1 - stranger, 1e-9) if stranger < 1 else np.ones(len(scores)))], names=["row", "lang_pred", "score", "fit"])
 
     return predict
 
@@ -126,19 +127,21 @@ def _predict(model):
 def identify_languages(docs: DataFrame, model: LanguageModel | None, keep: list[str]) -> DataFrame:
     """The language of each text of ``docs``, next to the columns that ``keep`` names.
 
-    Adds ``lang_pred`` and ``score`` (0 to 1).  A null text or one without letters is ``und`` with
-    score 0, as is every text if ``model`` is None.
+    Adds ``lang_pred``, ``score`` (0 to 1: how clearly it beats the other languages) and ``fit`` (nearly 1
+    for texts like those learned from, nearly 0 for texts in none of several languages).  A null text or
+    one without letters is ``und`` with score 0 and fit -1, as is every text if ``model`` is None.
     """
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if model is None:
-        return docs.select(*keep, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(*keep, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(-1.0).alias("fit"))
     rows = docs.select(F.struct(*[F.col(c) for c in keep], has_letter.alias("_letter")).alias("row"), "text")
     kind = rows.schema["row"].dataType.simpleString()
-    found = rows.mapInArrow(_predict(docs.sparkSession.sparkContext.broadcast(model)), f"row {kind}, lang_pred string, score double")
+    found = rows.mapInArrow(_predict(docs.sparkSession.sparkContext.broadcast(model)), f"row {kind}, lang_pred string, score double, fit double")
     letter = F.col("row._letter")
     return found.select(*[F.col("row").getField(c).alias(c) for c in keep],
                         F.when(letter, F.col("lang_pred")).otherwise("und").alias("lang_pred"),
-                        F.when(letter, F.col("score")).otherwise(0.0).alias("score"))
+                        F.when(letter, F.col("score")).otherwise(0.0).alias("score"),
+                        F.when(letter, F.col("fit")).otherwise(-1.0).alias("fit"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
