@@ -217,7 +217,8 @@ def _link(similarity: float):
             a = a[similar(a, a + step)]
             links.append(np.column_stack((key[a], key[a + step])))
         for begin, end in zip(begins, ends):
-            if end - begin <= _SMALL:
+            earlier = blocks[begin:end, :block[begin]]
+            if end - begin <= _SMALL or (earlier == earlier[0]).all(axis=0).any():  # all of them meet under an earlier block
                 continue
             # Lines linked to one that was compared are compared with the rest in turn.
             rest, linked = np.arange(begin, end), []
