@@ -99,14 +99,20 @@ def edit_distance(a: Sequence, b: Sequence) -> int:
 def _similar(a: bytes, b: bytes, similarity: float) -> bool:
     a, b = np.frombuffer(a, dtype=np.uint16), np.frombuffer(b, dtype=np.uint16)
     longest, n = max(len(a), len(b)), min(len(a), len(b))
-    if n < similarity * longest:
-        return False
+    most = (1 - similarity) * longest + 1e-9
     differ = np.flatnonzero(a[:n] != b[:n])
+    if len(differ) + longest - n <= most:  # replacing these words and adding the rest is enough
+        return True
+    # Words that only one of the two holds need an edit each.
+    _, word = np.unique(np.concatenate((a, b)), return_inverse=True)
+    more = np.bincount(word[:len(a)], minlength=len(word)) - np.bincount(word[len(a):], minlength=len(word))
+    if max(more[more > 0].sum(), -more[more < 0].sum()) > most:
+        return False
     start = int(differ[0]) if len(differ) else n
     a, b, n = a[start:], b[start:], n - start
     differ = np.flatnonzero(a[len(a) - n:][::-1] != b[len(b) - n:][::-1])
     end = int(differ[0]) if len(differ) else n
-    return edit_distance(a[:len(a) - end].tolist(), b[:len(b) - end].tolist()) <= (1 - similarity) * longest + 1e-9
+    return edit_distance(a[:len(a) - end].tolist(), b[:len(b) - end].tolist()) <= most
 
 
 _LINES = "doc_id long, text_key long, line int, key long, words binary"
@@ -198,13 +204,20 @@ def _link(similarity: float):
         cells = np.repeat(np.arange(len(sizes)), sizes) * _CELLS + words % _CELLS
         counts = np.bincount(cells, minlength=len(sizes) * _CELLS).astype(np.int32).reshape(-1, _CELLS)
 
+        edits = _edits(sizes, similarity)
+
         def similar(a, b):
-            # An edit changes the counts by two at most.
-            near = np.abs(counts[a] - counts[b]).sum(axis=1) <= 2 * _edits(np.maximum(sizes[a], sizes[b]), similarity)
-            a = np.broadcast_to(a, near.shape)
-            for i in np.flatnonzero(near):
-                near[i] = _similar(column[int(a[i])].as_py(), column[int(b[i])].as_py(), similarity)
-            return near
+            """Positions in ``b`` of the lines similar to ``a``, which is one line or as many as ``b``."""
+            # An edit changes the length by one and the counts by two at most.
+            most = np.maximum(edits[a], edits[b])
+            near = np.flatnonzero(np.abs(sizes[a] - sizes[b]) <= most)
+            a = a if np.ndim(a) == 0 else a[near]
+            close = np.abs(counts[a] - counts[b[near]]).sum(axis=1) <= 2 * most[near]
+            near, a = near[close], a if np.ndim(a) == 0 else a[close]
+            if not len(near):
+                return near
+            pairs = zip(np.broadcast_to(a, near.shape), b[near])
+            return near[[_similar(column[int(i)].as_py(), column[int(j)].as_py(), similarity) for i, j in pairs]]
 
         begins = np.flatnonzero(np.concatenate(([True], meeting[1:] != meeting[:-1])))[:len(meeting)]
         ends = np.append(begins[1:], len(meeting))
@@ -226,10 +239,11 @@ def _link(similarity: float):
                 if not linked:
                     linked, rest = [rest[0]], rest[1:]
                 line = linked.pop()
-                found = similar(np.array([line]), rest)
-                links.append(np.column_stack((np.full(found.sum(), key[line]), key[rest[found]])))
-                linked.extend(rest[found])
-                rest = rest[~found]
+                found = similar(line, rest)
+                if len(found):
+                    links.append(np.column_stack((np.full(len(found), key[line]), key[rest[found]])))
+                    linked.extend(rest[found])
+                    rest = np.delete(rest, found)
         links = np.concatenate(links)
         return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
