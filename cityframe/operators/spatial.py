@@ -32,9 +32,9 @@ from cityframe.session import cut_lineage
 FEET_CELL = 1200.0
 DEGREE_CELL = 0.005
 
-# Largest index, in stored edge copies, that is broadcast to every executor
+# Largest index, in cells and stored edges, that is broadcast to every executor
 # (about 40 bytes each).  Larger indexes are joined with a shuffle instead.
-BROADCAST_MAX_EDGES = 2_000_000
+BROADCAST_MAX_ENTRIES = 2_000_000
 
 
 def project_zones(zones: DataFrame, proj: LambertConic = NY_LONG_ISLAND_FTUS) -> DataFrame:
@@ -86,17 +86,15 @@ class ZoneIndex:
 
     cells: DataFrame  # cell_x, cell_y, owner, crossed, candidates array<struct<zone_id, leftward, parts>>
     cell_size: float
-    _edge_copies: int | None = None
+    _entries: int | None = None
 
-    def edge_copies(self) -> int:
-        """Number of edges stored in the index (its size bound), measured once."""
-        if self._edge_copies is None:
-            row = self.cells.select(F.sum(F.aggregate(
-                "candidates", F.lit(0).cast("bigint"),
-                lambda acc, c: acc + F.aggregate(c["parts"], F.lit(0).cast("bigint"),
-                                                 lambda a, p: a + F.size(p))))).first()
-            self._edge_copies = int(row[0] or 0)
-        return self._edge_copies
+    def entries(self) -> int:
+        """Cells of the index and edges stored in them (its size bound), measured once."""
+        if self._entries is None:
+            edges = F.aggregate("candidates", F.lit(0).cast("bigint"), lambda n, c: n + F.aggregate(
+                c["parts"], F.lit(0).cast("bigint"), lambda m, part: m + F.size(part)))
+            self._entries = int(self.cells.select(F.sum(edges + 1)).first()[0] or 0)
+        return self._entries
 
 
 def build_zone_index(zones: DataFrame, cell_size: float) -> ZoneIndex:
@@ -196,7 +194,7 @@ def assign_zone(points: DataFrame, index: ZoneIndex, x: str, y: str, out: str,
 
     The row count never changes: each point has exactly one cell and each cell
     one index row.  ``broadcast=None`` broadcasts the index only after checking
-    that it holds at most ``BROADCAST_MAX_EDGES`` edges.
+    that it holds at most ``BROADCAST_MAX_ENTRIES`` cells and edges.
     """
     s = F.lit(index.cell_size)
     cx, cy = f"__{out}_cx", f"__{out}_cy"
@@ -211,7 +209,7 @@ def assign_zone(points: DataFrame, index: ZoneIndex, x: str, y: str, out: str,
                                F.col("crossed").alias(f"{cand}_x"), F.col("owner").alias(f"{cand}_o"),
                                F.col("candidates").alias(cand))
     if broadcast is None:
-        broadcast = index.edge_copies() <= BROADCAST_MAX_EDGES
+        broadcast = index.entries() <= BROADCAST_MAX_ENTRIES
     if broadcast:
         cells = F.broadcast(cells)
     joined = keyed.join(cells, [cx, cy], "left")

@@ -202,24 +202,22 @@ def complaint_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return duplicate_report(read_table(spark, base, "complaints"), "complaint_id")
 
 
-def narrative_words(complaints: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Case-folded narrative words, punctuation stripped and redaction markers (XXXX) left out."""
-    from cityframe.plans.words import folded_tokens
-    return folded_tokens(complaints.where(F.col("narrative").isNotNull()), "narrative", keep, drop_redactions=True)
+def count_narrative_words(complaints: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Frequencies of case-folded narrative words, redaction markers (XXXX) left out."""
+    from cityframe.plans.words import count_folded_words
+    return count_folded_words(complaints.where(F.col("narrative").isNotNull()), "narrative", keys, drop_redactions=True)
 
 
 def narrative_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Word frequencies over all complaint narratives."""
-    from cityframe.plans.words import count_words
-    return count_words(narrative_words(read_table(spark, base, "complaints")))
+    return count_narrative_words(read_table(spark, base, "complaints"))
 
 
 def narrative_top_words_per_product(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The k most frequent narrative words per product (lower-cased), ties by word."""
-    from cityframe.plans.words import count_words
     raw = read_table(spark, base, "complaints").where(F.col("product").isNotNull())
-    words = narrative_words(raw.withColumn("product", F.lower("product")), keep=["product"])
-    ranked = top_k(count_words(words, ["product"]), ["product"], [F.desc("n"), F.asc("word")], k)
+    counts = count_narrative_words(raw.withColumn("product", F.lower("product")), ["product"])
+    ranked = top_k(counts, ["product"], [F.desc("n"), F.asc("word")], k)
     return ranked.select("product", F.col("rank").cast("int").alias("rank"), "word", "n")
 
 

@@ -136,22 +136,27 @@ def projected_points(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- assignment
 
+TRIP_ENDS = ("pickup", "dropoff")
+
+
 def assign_trip_ends(trips: DataFrame, index: ZoneIndex, projected: bool = True,
-                     compat: bool = False) -> DataFrame:
-    """Add ``pickup_zone`` and ``dropoff_zone`` to yellow trips (row count unchanged).
+                     compat: bool = False, ends: tuple[str, ...] = TRIP_ENDS) -> DataFrame:
+    """Add ``pickup_zone`` and ``dropoff_zone``, or one of them, to yellow trips (row count unchanged).
 
-    ``compat=True`` treats zone 0 as no zone, as the original job did.
+    ``compat=True`` treats zone 0 as no zone, as the original job did.  Name only the ``ends``
+    that are needed: each one costs a join and a containment test per trip.
     """
-    out = assign_lonlat(trips, index, "pickup_longitude", "pickup_latitude", "pickup_zone", projected)
-    out = assign_lonlat(out, index, "dropoff_longitude", "dropoff_latitude", "dropoff_zone", projected)
+    for end in ends:
+        trips = assign_lonlat(trips, index, f"{end}_longitude", f"{end}_latitude", f"{end}_zone", projected)
     if compat:
-        out = out.withColumns({c: F.when(F.col(c) != 0, F.col(c)) for c in ("pickup_zone", "dropoff_zone")})
-    return out
+        trips = trips.withColumns({f"{e}_zone": F.when(F.col(f"{e}_zone") != 0, F.col(f"{e}_zone")) for e in ends})
+    return trips
 
 
-def _assigned_yellow(spark: SparkSession, base: str, compat: bool = False) -> tuple[DataFrame, DataFrame]:
+def _assigned_yellow(spark: SparkSession, base: str, compat: bool = False,
+                     ends: tuple[str, ...] = TRIP_ENDS) -> tuple[DataFrame, DataFrame]:
     zones = zone_table(spark, base)
-    trips = assign_trip_ends(read_table(spark, base, "yellow_trips"), zone_index(spark, base), compat=compat)
+    trips = assign_trip_ends(read_table(spark, base, "yellow_trips"), zone_index(spark, base), compat=compat, ends=ends)
     return trips, zones
 
 
@@ -222,7 +227,7 @@ def borough_flow_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 def dropoff_zone_counts(spark: SparkSession, base: str) -> DataFrame:
     """Drop-offs per zone with the share of all drop-offs that found a zone."""
-    trips, _ = _assigned_yellow(spark, base)
+    trips, _ = _assigned_yellow(spark, base, ends=("dropoff",))
     counts = trips.where(F.col("dropoff_zone").isNotNull()).groupBy(
         F.col("dropoff_zone").alias("zone_id")).agg(F.count(F.lit(1)).alias("dropoffs"))
     # One row per zone: the global window sees at most the zone layer's size.
@@ -285,7 +290,7 @@ def top_destinations_per_zone(spark: SparkSession, base: str, k: int = 3) -> Dat
 
 def zone_monthly_pickups(spark: SparkSession, base: str) -> DataFrame:
     """Yellow pickups per zone and calendar month."""
-    trips, _ = _assigned_yellow(spark, base)
+    trips, _ = _assigned_yellow(spark, base, ends=("pickup",))
     return trips.where(F.col("pickup_zone").isNotNull()).groupBy(
         F.col("pickup_zone").alias("zone_id"), month_start(F.col("pickup_datetime")).alias("month")).agg(
         F.count(F.lit(1)).alias("pickups"))
@@ -337,7 +342,7 @@ def approx_trip_distance_quantiles(spark: SparkSession, base: str, accuracy: int
     ``percentile_approx`` keeps a bounded sketch per group and partition, so no
     borough's distances are gathered whole; rank error is at most 1/accuracy.
     """
-    trips, zones = _assigned_yellow(spark, base)
+    trips, zones = _assigned_yellow(spark, base, ends=("pickup",))
     rows = trips.where(F.col("pickup_zone").isNotNull() & F.col("trip_distance").isNotNull())
     named = rows.join(_attrs(zones, "pickup", ["borough"]), "pickup_zone")
     q = F.percentile_approx("trip_distance", [0.5, 0.9], accuracy)

@@ -27,14 +27,18 @@ def count_words(words: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return words.groupBy(*(keys or []), "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def folded_tokens(lines: DataFrame, text: str, keep: list[str] | None = None,
-                  drop_redactions: bool = False) -> DataFrame:
-    """Case-folded tokens stripped of surrounding punctuation; empty results dropped."""
-    t = tokens(lines, text, keep).withColumn("word", casefold_token(F.col("word")))
+def count_folded_words(lines: DataFrame, text: str, keys: list[str] | None = None,
+                       drop_redactions: bool = False) -> DataFrame:
+    """Occurrences ``n`` per case-folded word without surrounding punctuation (and per ``keys``).
+
+    Tokens are counted as written first, so that each distinct one is folded once.  Tokens of
+    punctuation alone are left out.
+    """
+    counts = count_words(tokens(lines, text, keys), keys).withColumn("word", casefold_token(F.col("word")))
     cond: Column = F.col("word") != ""
     if drop_redactions:
         cond = cond & ~F.col("word").rlike(REDACTION)
-    return t.where(cond)
+    return counts.where(cond).groupBy(*(keys or []), "word").agg(F.sum("n").alias("n"))
 
 
 # ---------------------------------------------------------------- published results
@@ -46,7 +50,7 @@ def word_count(spark: SparkSession, base: str) -> DataFrame:
 
 def word_count_casefolded(spark: SparkSession, base: str) -> DataFrame:
     """Word frequencies ignoring case and surrounding punctuation."""
-    return count_words(folded_tokens(read_table(spark, base, "book_lines"), "value"))
+    return count_folded_words(read_table(spark, base, "book_lines"), "value")
 
 
 def word_count_per_file(spark: SparkSession, base: str) -> DataFrame:
