@@ -189,66 +189,87 @@ def _gather_sets(percent: int, buckets: int):
     return gather
 
 
+def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The whole numbers of all ranges, one range after the other."""
+    sizes = ends - begins
+    return np.arange(sizes.sum()) + np.repeat(begins - (np.cumsum(sizes) - sizes), sizes)
+
+
 class PrefixTree:
     """Ordered sets with common beginnings stored once.
 
-    ``rows`` are ascending integer arrays in lexicographic order.  A node is a run of elements
-    that all its sets share after the parent's; it covers the sets ``low`` to ``high``.
+    ``rows`` are ascending integer arrays in lexicographic order, ``sizes`` the full sizes of the
+    sets.  A node is a run of elements that all its sets share after the parent's; it covers the
+    sets ``low`` to ``high``, of which those before ``stop`` end there.  Nodes are numbered by
+    depth, so that a walk takes each level of the tree in one step.
     """
 
     def __init__(self, rows: list[np.ndarray], sizes: np.ndarray):
-        self.nodes = []  # run, low, end of the sets that stop here, high, fewest elements, most after the run, children
-        todo = [(0, len(rows), 0, None)]
-        while todo:
-            low, high, depth, parent = todo.pop()
+        values, places = np.unique(np.concatenate(rows), return_inverse=True)
+        self.rows = rows = np.split(places, np.cumsum([len(r) for r in rows])[:-1])
+        self.sizes, self.held = sizes, np.zeros(len(values), dtype=bool)
+        lengths = np.array([len(r) for r in rows])
+        runs, nodes, todo = [], [], [(0, len(rows), 0)]
+        for low, high, depth in todo:  # grows by the children of each node
             first, last = rows[low], rows[high - 1]
             n = min(len(first), len(last))
             differ = np.flatnonzero(first[depth:n] != last[depth:n])
             end = depth + int(differ[0]) if len(differ) else n
-            longest = max(len(r) for r in rows[low:high]) - end
             at = low
-            while at < high and len(rows[at]) == end:
+            while at < high and lengths[at] == end:
                 at += 1
-            node = (first[depth:end], low, at, high, int(sizes[low:high].min()), longest, [])
-            (self.nodes if parent is None else parent[-1]).append(node)
+            children, stop = len(todo), at
             while at < high:
-                stop = at + 1
-                while stop < high and rows[stop][end] == rows[at][end]:
-                    stop += 1
-                todo.append((at, stop, end, node))
-                at = stop
-
-    def partners(self, row: np.ndarray, size: int, percent: int, skip) -> Iterator[tuple[int, int]]:
-        """Sets that may reach the threshold with ``row``, each with its exact overlap.
-
-        ``skip(low, high)`` says which runs of sets to leave out.
-        """
-        todo = [(node, 0, 0) for node in self.nodes]
-        while todo:
-            (run, low, stop, high, fewest, longest, children), overlap, at = todo.pop()
-            if skip(low, high):
-                continue
-            if len(run):
-                found = np.searchsorted(row[at:], run)
-                inside = found < len(row) - at
-                overlap += int((row[at:][found[inside]] == run[inside]).sum())
-                at += int(np.searchsorted(row[at:], run[-1], side="right"))
-            if overlap + min(longest, len(row) - at) < needed_overlap(size, fewest, percent):
-                continue
-            for i in range(low, stop):
-                yield i, overlap
-            todo += [(child, overlap, at) for child in children]
+                begin = at
+                while at < high and rows[at][end] == rows[begin][end]:
+                    at += 1
+                todo.append((begin, at, end))
+            runs.append(first[depth:end])
+            nodes.append((low, stop, high, sizes[low:high].min(), lengths[low:high].max() - end, children, len(todo)))
+        self.low, self.stop, self.high, self.fewest, self.longest, self.children, self.last_child = np.array(nodes).T
+        self.elements = np.concatenate(runs)
+        self.ends = np.cumsum([len(r) for r in runs])
+        self.begins = np.append(0, self.ends[:-1])
+
+    def partners(self, i: int, percent: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the ``wanted`` sets that reach the threshold with set ``i``, and their exact overlaps."""
+        row, size = self.rows[i], self.sizes[i]
+        before = np.concatenate(([0], np.cumsum(wanted)))
+        self.held[row] = True
+        node, overlap, found = np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64), []
+        while len(node):
+            some = before[self.high[node]] > before[self.low[node]]
+            node, overlap = node[some], overlap[some]
+            begins, ends = self.begins[node], self.ends[node]
+            common = np.concatenate(([0], np.cumsum(self.held[self.elements[_ranges(begins, ends)]])))
+            last = np.cumsum(ends - begins)
+            overlap = overlap + common[last] - common[last - (ends - begins)]
+            # Elements of the row after the node's; only the root can have none of its own.
+            rest = len(row) - np.where(ends > begins, np.searchsorted(row, self.elements[ends - 1], side="right"), 0)
+            near = overlap + np.minimum(self.longest[node], rest) >= needed_overlap(size, self.fewest[node], percent)
+            node, overlap = node[near], overlap[near]
+            here = _ranges(self.low[node], self.stop[node])
+            found.append((here, np.repeat(overlap, self.stop[node] - self.low[node])))
+            overlap = np.repeat(overlap, self.last_child[node] - self.children[node])
+            node = _ranges(self.children[node], self.last_child[node])
+        self.held[row] = False
+        sets, overlap = (np.concatenate(c) for c in zip(*found))
+        good = wanted[sets] & (overlap >= needed_overlap(size, self.sizes[sets], percent))
+        return sets[good], overlap[good]
 
 
 def link_sets(keys: np.ndarray, sizes: np.ndarray, rows: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect exactly the sets which chains of similar sets connect (a spanning forest)."""
+    if not len(rows):
+        return []
     order = sorted(range(len(rows)), key=lambda i: rows[i].astype(">i8").tobytes())
-    rows, sizes, keys = [rows[i] for i in order], sizes[order], keys[order]
-    tree, group, links = PrefixTree(rows, sizes), np.arange(len(rows)), []
-    for i, row in enumerate(rows):
-        size = int(sizes[i])
-        for j, overlap in tree.partners(row, size, percent, lambda low, high: (group[low:high] == group[i]).all()):
-            if group[i] != group[j] and overlap >= needed_overlap(size, int(sizes[j]), percent):
+    keys, tree = keys[order], PrefixTree([rows[i] for i in order], sizes[order].astype(np.int64))
+    group, links = np.arange(len(rows)), []
+    for i in range(len(rows)):
+        wanted = group != group[i]
+        wanted[:i] = False  # compared when it was their turn
+        for j in tree.partners(i, percent, wanted)[0]:
+            if group[i] != group[j]:
                 group[group == group[j]] = group[i]
                 links.append((int(keys[i]), int(keys[j])))
     return links

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from cityframe.llm.similarity_join import similar_documents
+import numpy as np
+
+from cityframe.llm.similarity_join import link_sets, similar_documents
 
 
 def all_pairs(rows, percent=75, size=5):
@@ -79,3 +81,34 @@ def test_a_very_long_text_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, text), (2, text + " end")], "doc_id long, text string")
     assert ordered(tuple(r) for r in similar_documents(docs).collect()) == [(1, 299_996, 1), (2, 299_997, 1)]
     assert similar_documents(docs.limit(0)).collect() == []
+
+
+def _components(n, links):
+    smallest = list(range(n))
+
+    def find(x):
+        while smallest[x] != x:
+            x = smallest[x]
+        return x
+
+    for a, b in links:
+        a, b = find(a), find(b)
+        smallest[max(a, b)] = min(a, b)
+    return [find(x) for x in range(n)]
+
+
+def test_links_connect_what_all_pairs_connect():
+    draw = np.random.default_rng(1)
+    for _ in range(100):
+        n = int(draw.integers(1, 40))
+        bases = [draw.choice(60, draw.integers(1, 30), replace=False) for _ in range(4)]
+        changed = [set(bases[draw.integers(4)].tolist()) ^ set(draw.integers(60, size=draw.integers(5)).tolist()) for _ in range(n)]
+        rows = [np.array(sorted(r or {1}), dtype=np.int64) for r in changed]
+        sizes = np.array([len(r) for r in rows]) + draw.integers(0, 2, size=n)  # some hold an element of their own
+        similar = []
+        for i in range(n):
+            for j in range(i):
+                common = len(np.intersect1d(rows[i], rows[j]))
+                if common * 100 >= 75 * (sizes[i] + sizes[j] - common):
+                    similar.append((i, j))
+        assert _components(n, link_sets(np.arange(n), sizes, rows, 75)) == _components(n, similar)
