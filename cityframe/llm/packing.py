@@ -100,10 +100,9 @@ def _first_id(stage: int) -> int:
 def _tokenise(tokenizer: str, end_id: int, capacity: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, sequences, end = WordEncoder.load(tokenizer), Sequences(capacity, _first_id(0)), end_id.to_bytes(4, "little")
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=8 << 20):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
-                                   encoder.ids(batch.column("text").fill_null("").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.ids(batch.column("text"))):
                 ids += end
                 tokens, start = len(ids) // 4, 0
                 full = [capacity] * (tokens // capacity)

@@ -1,16 +1,24 @@
-"""Token ids of texts with public tokenizer files, word by word with a memory of earlier words.
+"""Token ids of texts with public tokenizer files, word by word, so that repeated words are encoded once.
 
 Both supported kinds of tokenizer never join characters across the start of a run of white
-space, so a text's tokens are those of its words in order.  Most words of a corpus repeat, and
-the library only sees each one when it is new to a worker.
+space, so a text's tokens are those of its words in order.  Ids are looked up for the distinct
+words of many texts at a time.  Counts, and ids where white space belongs to the tokens, come
+from a memory of the words that a worker has met.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from cityframe.llm.text import split_words
+
 #: A run of white space with the word after it.  The class is Unicode's White_Space.
 _SPACE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 _WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
@@ -18,6 +26,9 @@ _WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Separators that ``str.split`` takes for white space and Unicode doesn't.
 _CONTROLS = re.compile("[\x1c-\x1f]")
 
+#: Latin and Cyrillic letters, whose spelling never depends on their neighbours.
+_LETTERS = [c for c in map(chr, [*range(0x41, 0x250), *range(0x400, 0x482)]) if c.isalpha()]
+
 #: Bytes of words and ids that a worker remembers.  Beyond that it forgets them all; the common ones soon return.
 REMEMBERED = 24 << 20
 #: What an entry of the memory takes besides its word and its value.
@@ -37,9 +48,12 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.drops_space = not self._library([" \n"])[0]
-        probes = ["a", "The", "queue", "Zyxwv", "HTML", "re"]
-        self.plain = self.drops_space and self._library(probes) == [self._merge(w) for w in probes]
         self.tails: dict[str, list[int]] = {"": []}
+        self.letters = self._spellings()
+        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([{re.escape(string.punctuation)}]{{0,4}})") if self.letters else None
+        probes = ["a", "The", "queue", "Zyxwv", "HTML", "re", "\xc9t\xe9", "stra\xdfe,", "it'", "end.\"", "Who?!"]
+        if self.plain and self._encode(probes, list) != self._library(probes):
+            self.plain = None
         self.ids_of: dict[str, bytes] = {}
         self.count_of: dict[str, int] = {}
         self.remembered = 0
@@ -59,24 +73,32 @@ class WordEncoder:
     def _library(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _merge(self, word: str) -> list[int]:
-        """Ids of a word of ASCII letters, straight from the vocabulary's merges."""
-        return [t.id for t in self.tokenizer.model.tokenize(word.lower())]
-
-    def _encode(self, words: list[str]) -> dict[str, list[int]]:
-        """Ids of each word.  Plain words, commas and full stops after them included, skip the
-        library's general path where the two agree."""
-        found, others = {}, []
-        for word in words:
-            stem = word.rstrip(".,")
-            if self.plain and stem.isalpha() and stem.isascii():
-                tail = word[len(stem):]
-                if tail not in self.tails:
-                    self.tails[tail] = self._library([tail])[0]
-                found[word] = self._merge(stem) + self.tails[tail]
-            else:
-                others.append(word)
-        found.update(zip(others, self._library(others)))
+    def _spellings(self) -> dict[int, str]:
+        """How the vocabulary spells each letter that the tokenizer keeps in one piece."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if not (self.drops_space and normalizer and splitter):
+            return {}
+        pieces = {ord(c): splitter.pre_tokenize_str(normalizer.normalize_str(c)) for c in _LETTERS}
+        return {c: p[0][0] for c, p in pieces.items() if len(p) == 1}
+
+    def _encode(self, words: list[str], value) -> list:
+        """What ``value`` makes of each word's ids.  Letters, and punctuation after them, skip the library's general path
+        for the vocabulary's merges where the two agree."""
+        if not self.plain:
+            return list(map(value, self._library(words)))
+        found, others, merge = [], [], self.tokenizer.model.tokenize
+        for match in map(self.plain.fullmatch, words):
+            if match is None:
+                others.append(len(found))
+                found.append(None)
+                continue
+            stem, tail = match.groups()
+            if tail not in self.tails:
+                self.tails[tail] = self._library([tail])[0]
+            ids = [t.id for t in merge(stem.translate(self.letters))]
+            found.append(value(ids + self.tails[tail] if tail else ids))
+        for at, ids in zip(others, self._library([words[i] for i in others])):
+            found[at] = value(ids)
         return found
 
     def _look_up(self, texts: list[str], known: dict, value) -> list[list]:
@@ -90,11 +112,10 @@ class WordEncoder:
             for _ in range(values.count(None)):
                 at = values.index(None, at + 1)
                 missing.setdefault(words[at], []).append((values, at))
-        for word, ids in self._encode(list(missing)).items():
-            new = value(ids)
+        for word, (new, length) in zip(missing, self._encode(list(missing), lambda ids: (value(ids), len(ids)))):
             for values, at in missing[word]:
                 values[at] = new
-            size = _ENTRY + 4 * len(word) + 4 * len(ids)
+            size = _ENTRY + 4 * len(word) + 4 * length
             if self.remembered + size > REMEMBERED:
                 self.ids_of.clear()
                 self.count_of.clear()
@@ -104,16 +125,27 @@ class WordEncoder:
                 self.remembered += size
         return found
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as unsigned little-endian 32-bit integers."""
-        found = self._look_up(texts, self.ids_of, lambda ids: struct.pack(f"<{len(ids)}I", *ids))
-        return list(map(b"".join, found))
+    def ids(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as unsigned little-endian 32-bit integers; none for a null."""
+        if not self.drops_space:
+            return list(map(b"".join, self._look_up(texts.fill_null("").to_pylist(), self.ids_of, _packed)))
+        words, first = split_words(texts)
+        coded = words.dictionary_encode()
+        distinct = self._encode(coded.dictionary.to_numpy(zero_copy_only=False).tolist(), _packed)
+        ids = pa.array(distinct, pa.large_binary()).take(coded.indices)
+        bounds = np.concatenate(([0], np.cumsum(pc.binary_length(ids))))[first].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [data[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
 
     def counts(self, texts: list[str]) -> list[int]:
         """The number of ids of each text."""
         return list(map(sum, self._look_up(texts, self.count_of, len)))
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def tokenizer_path(name: str) -> str:
     """A file of the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

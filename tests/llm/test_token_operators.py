@@ -6,11 +6,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from cityframe.llm.packing import cut, pack_documents
 from cityframe.llm.token_counts import count_tokens
-from cityframe.llm.tokens import tokenizer_path
+from cityframe.llm.tokens import _LETTERS, WordEncoder, tokenizer_path
 from cityframe.session import scratch_path
 
 CHARACTERS = [*"abcXYZ 12.,'\n\t", "\x1c", "\x85", "\xa0", " ", "́", "é", "Σ", "中", "<|endoftext|>", "'s"]
@@ -45,6 +46,17 @@ def test_pieces_hold_every_token_once(spark):
     assert pack_documents(docs.limit(0), path, end_id=2).collect() == []
 
 
+def test_words_of_letters_and_punctuation_skip_the_general_path():
+    encoder, rng, general = WordEncoder(tokenizer_path("word_bpe_49k.json")), random.Random(5), []
+    library = encoder._library
+    encoder._library = lambda words: general.extend(words) or library(words)
+    stems = ["".join(rng.choices(_LETTERS, k=rng.randint(1, 12))).replace("İ", "i") for _ in range(3000)]
+    rows = [" ".join(s + rng.choice(["", ",", "?!", "'", '."']) for s in rng.choices(stems, k=50)) for _ in range(200)]
+    got = encoder.ids(pa.array([*rows, None, "<|endoftext|> 3rd it's"]))
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in got] == library([*rows, "", "<|endoftext|> 3rd it's"])
+    assert sorted(set(general)) == sorted(general) and len(general) < 10
+
+
 def test_cuts_add_up_and_leave_small_gaps():
     for n in range(1, 4096):
         pieces = cut(n, 4096)
