@@ -30,7 +30,9 @@ def range_join(values: DataFrame, ranges: DataFrame, keys: Sequence[str], value:
     for k in keys:
         valid = valid.where(F.col(k).isNotNull())
     lo_b, hi_b = F.floor(F.col(low) / w), F.floor(F.col(high) / w)
-    narrow = valid.where(hi_b - lo_b < max_span).withColumn("__bucket", F.explode(F.sequence(lo_b, hi_b)))
+    # Listing a range per bucket makes it several rows, which Spark's size estimate leaves out: without
+    # the hint it would send ranges to every executor, by way of the driver, that are too many for that.
+    narrow = valid.where(hi_b - lo_b < max_span).withColumn("__bucket", F.explode(F.sequence(lo_b, hi_b))).hint("merge")
     wide = valid.where(hi_b - lo_b >= max_span)
     v = values.where(F.col(value).isNotNull())
     in_range = (F.col(value) >= F.col(low)) & (F.col(value) <= F.col(high))

@@ -14,3 +14,14 @@ def test_ranges_of_any_width_match_once(spark):
     expected = [(street, number, id) for street, number in values
                 for name, id, low, high in ranges if name == street and low <= number <= high]
     assert sorted(map(tuple, found.select("street", "number", "id").collect())) == sorted(expected)
+
+
+def test_ranges_listed_per_bucket_are_not_broadcast(spark):
+    """Their estimated size leaves out how many buckets each range is listed in."""
+    values = spark.range(1000).selectExpr("'a' street", "cast(id as int) number")
+    ranges = spark.range(100).selectExpr("'a' street", "id", "cast(id * 10 as int) low", "cast(id * 10 + 900 as int) high")
+    found = range_join(values, ranges, ["street"], "number")
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines()
+             if "Join" in line and "__bucket" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+    assert found.count() == sum(1 for n in range(1000) for low in range(0, 1000, 10) if low <= n <= low + 900)
