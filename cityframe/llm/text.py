@@ -6,6 +6,7 @@ character counts as it is.  All hashes are 64-bit and the same on every machine.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -86,6 +87,27 @@ def split_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), before[offsets - offsets[0]]
 
 
+#: Unicode white space beyond ASCII with ASCII white space after it, in UTF-8.
+_MIXED_SPACE = re.compile(rb"(?:\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)"
+                          rb"(?=[\t-\r ])")
+
+
+def split_before_space(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """A text column cut where runs of white space begin, and where each row's pieces begin (one offset more than rows).
+
+    The pieces of a row add up to its text.  Runs that begin with a character beyond ASCII don't cut it.
+    """
+    data, offsets = text_buffer(column)
+    space = SPACE[data]
+    begins = np.zeros(len(data) + 1, dtype=bool)
+    begins[1:-1] = space[1:] & ~space[:-1]
+    begins[[m.end() for m in _MIXED_SPACE.finditer(data)]] = False
+    begins[offsets] = True
+    cuts = np.flatnonzero(begins)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pieces, np.searchsorted(cuts, offsets)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE,
                window: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One hash per word of all rows, in order, and the word's first and last byte.

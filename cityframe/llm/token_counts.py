@@ -24,8 +24,8 @@ _CACHE = "text_digest binary, tokenizer_digest string, n_tokens long"
 def _encode(tokenizer: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.load(tokenizer)
-        for batch in text_slices(batches):
-            counts = encoder.counts(batch.column("text").to_pylist())
+        for batch in text_slices(batches, max_bytes=8 << 20):
+            counts = encoder.counts(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("text_digest"), pa.array(counts, pa.int64())],
                                              names=["text_digest", "n_tokens"])
 

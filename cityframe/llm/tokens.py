@@ -2,8 +2,7 @@
 
 Both supported kinds of tokenizer never join characters across the start of a run of white
 space, so a text's tokens are those of its words in order.  Ids are looked up for the distinct
-words of many texts at a time.  Counts, and ids where white space belongs to the tokens, come
-from a memory of the words that a worker has met.
+words of many texts at a time.  Where white space belongs to the tokens, a word has that before it.
 """
 
 from __future__ import annotations
@@ -17,23 +16,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cityframe.llm.text import split_words
-
-#: A run of white space with the word after it.  The class is Unicode's White_Space.
-_SPACE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
-_WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-
-#: Separators that ``str.split`` takes for white space and Unicode doesn't.
-_CONTROLS = re.compile("[\x1c-\x1f]")
+from cityframe.llm.text import split_before_space, split_words
 
 #: Latin and Cyrillic letters, whose spelling never depends on their neighbours.
 _LETTERS = [c for c in map(chr, [*range(0x41, 0x250), *range(0x400, 0x482)]) if c.isalpha()]
 
-#: Bytes of words and ids that a worker remembers.  Beyond that it forgets them all; the common ones soon return.
-REMEMBERED = 24 << 20
-#: What an entry of the memory takes besides its word and its value.
-_ENTRY = 150
-
 
 class WordEncoder:
     """Ids of texts, equal to those of the tokenizer on the whole text without added tokens."""
@@ -50,13 +37,15 @@ class WordEncoder:
         self.drops_space = not self._library([" \n"])[0]
         self.tails: dict[str, list[int]] = {"": []}
         self.letters = self._spellings()
-        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([{re.escape(string.punctuation)}]{{0,4}})") if self.letters else None
-        probes = ["a", "The", "queue", "Zyxwv", "HTML", "re", "\xc9t\xe9", "stra\xdfe,", "it'", "end.\"", "Who?!"]
+        stem = f"[{''.join(map(chr, self.letters))}]+"
+        probes = ["a", "The", "queue", "Zyxwv", "iPhone", "HTML", "re", "\xc9t\xe9", "stra\xdfe,", "it'", "end.\"", "Who?!"]
+        if self.letters and not self.drops_space:  # a space belongs to the word after it
+            self.letters[ord(" ")] = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
+            stem = f" ?{stem}"
+            probes += [f" {p}" for p in probes]
+        self.plain = re.compile(f"({stem})([{re.escape(string.punctuation)}]{{0,4}})") if self.letters else None
         if self.plain and self._encode(probes, list) != self._library(probes):
             self.plain = None
-        self.ids_of: dict[str, bytes] = {}
-        self.count_of: dict[str, int] = {}
-        self.remembered = 0
 
     @classmethod
     def load(cls, path: str) -> "WordEncoder":
@@ -65,21 +54,16 @@ class WordEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def _words(self, text: str) -> list[str]:
-        if self.drops_space and not _CONTROLS.search(text):
-            return text.split()
-        return _WORDS.findall(text)
-
     def _library(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _spellings(self) -> dict[int, str]:
         """How the vocabulary spells each letter that the tokenizer keeps in one piece."""
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        if not (self.drops_space and normalizer and splitter):
+        if not splitter:
             return {}
-        pieces = {ord(c): splitter.pre_tokenize_str(normalizer.normalize_str(c)) for c in _LETTERS}
-        return {c: p[0][0] for c, p in pieces.items() if len(p) == 1}
+        pieces = {c: splitter.pre_tokenize_str(normalizer.normalize_str(c) if normalizer else c) for c in _LETTERS}
+        return {ord(c): p[0][0] for c, p in pieces.items() if len(p) == 1}
 
     def _encode(self, words: list[str], value) -> list:
         """What ``value`` makes of each word's ids.  Letters, and punctuation after them, skip the library's general path
@@ -101,45 +85,25 @@ class WordEncoder:
             found[at] = value(ids)
         return found
 
-    def _look_up(self, texts: list[str], known: dict, value) -> list[list]:
-        """The value of each word of each text; words that are new are encoded together."""
-        found, missing = [], {}
-        for text in texts:
-            words = self._words(text)
-            values = list(map(known.get, words))
-            found.append(values)
-            at = -1
-            for _ in range(values.count(None)):
-                at = values.index(None, at + 1)
-                missing.setdefault(words[at], []).append((values, at))
-        for word, (new, length) in zip(missing, self._encode(list(missing), lambda ids: (value(ids), len(ids)))):
-            for values, at in missing[word]:
-                values[at] = new
-            size = _ENTRY + 4 * len(word) + 4 * length
-            if self.remembered + size > REMEMBERED:
-                self.ids_of.clear()
-                self.count_of.clear()
-                self.remembered = 0
-            if size < REMEMBERED // 64:  # one very long word would push out thousands
-                known[word] = new
-                self.remembered += size
-        return found
+    def _words(self, texts: pa.Array, value) -> tuple[list, pa.Array, np.ndarray]:
+        """What ``value`` makes of each distinct word's ids, which of them each word is, and where each text's words begin."""
+        words, first = split_words(texts) if self.drops_space else split_before_space(texts)
+        coded = words.dictionary_encode()
+        return self._encode(coded.dictionary.to_numpy(zero_copy_only=False).tolist(), value), coded.indices, first
 
     def ids(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as unsigned little-endian 32-bit integers; none for a null."""
-        if not self.drops_space:
-            return list(map(b"".join, self._look_up(texts.fill_null("").to_pylist(), self.ids_of, _packed)))
-        words, first = split_words(texts)
-        coded = words.dictionary_encode()
-        distinct = self._encode(coded.dictionary.to_numpy(zero_copy_only=False).tolist(), _packed)
-        ids = pa.array(distinct, pa.large_binary()).take(coded.indices)
+        distinct, words, first = self._words(texts, _packed)
+        ids = pa.array(distinct, pa.large_binary()).take(words)
         bounds = np.concatenate(([0], np.cumsum(pc.binary_length(ids))))[first].tolist()
         data = memoryview(ids.buffers()[2] or b"")
         return [data[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
 
-    def counts(self, texts: list[str]) -> list[int]:
-        """The number of ids of each text."""
-        return list(map(sum, self._look_up(texts, self.count_of, len)))
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """The number of ids of each text; 0 for a null."""
+        distinct, words, first = self._words(texts, len)
+        ids_before = np.concatenate(([0], np.cumsum(np.array(distinct, dtype=np.int64)[words])))
+        return np.diff(ids_before[first])
 
 
 def _packed(ids: list[int]) -> bytes:

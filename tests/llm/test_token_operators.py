@@ -10,7 +10,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from cityframe.llm.packing import cut, pack_documents
-from cityframe.llm.token_counts import count_tokens
+from cityframe.llm.token_counts import _encode, count_tokens
 from cityframe.llm.tokens import _LETTERS, WordEncoder, tokenizer_path
 from cityframe.session import scratch_path
 
@@ -57,6 +57,31 @@ def test_words_of_letters_and_punctuation_skip_the_general_path():
     assert sorted(set(general)) == sorted(general) and len(general) < 10
 
 
+def test_counting_words_of_letters_skips_the_general_path(monkeypatch):
+    path, rng, general = tokenizer_path("byte_bpe_50k.json"), random.Random(6), []
+    encoder = WordEncoder.load(path)
+    library = encoder._library
+    monkeypatch.setattr(encoder, "_library", lambda words: general.extend(words) or library(words))
+    stems = ["".join(rng.choices(_LETTERS, k=rng.randint(1, 12))) for _ in range(3000)]
+    rows = [" ".join(s + rng.choice(["", ",", "?!", "'", '."']) for s in rng.choices(stems, k=50)) for _ in range(200)]
+    batch = pa.RecordBatch.from_arrays([pa.array([b"%d" % i for i in range(200)]), pa.array(rows)], names=["text_digest", "text"])
+    got = pa.Table.from_batches(_encode(path)(iter([batch])))
+    assert got["n_tokens"].to_pylist() == [len(ids) for ids in library(rows)]
+    assert len(general) < 10
+
+
+def test_ids_with_white_space_equal_the_library():
+    encoder, rng = WordEncoder(tokenizer_path("byte_bpe_50k.json")), random.Random(7)
+    spaces = [" ", " ", "\n", "\t", "\r", "\x1c", *map(chr, [0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x202F, 0x205F, 0x3000])]
+    parts = [*spaces, "a", "it's", "\xe0", "\u4e2d", "12", "--", "<|endoftext|>"]
+    rows = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]
+    want = encoder._library([*rows, "", ""])
+    for texts in (pa.array([*rows, None, ""]), pa.array(["cut off", *rows, None, ""], pa.large_string())[1:]):
+        assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder.ids(texts)] == want
+        assert encoder.counts(texts).tolist() == list(map(len, want))
+    assert encoder.ids(pa.array([None, ""])) == [b"", b""] and encoder.counts(pa.array([], pa.string())).tolist() == []
+
+
 def test_cuts_add_up_and_leave_small_gaps():
     for n in range(1, 4096):
         pieces = cut(n, 4096)
